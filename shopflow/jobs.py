@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.plans import analyses, analyses_sql, report
+from shopflow.plans import analyses, analyses_sql, raw_lines, report
 from shopflow.sources.result_csv import read_result_csv, write_result_csv
 from shopflow.sources.tables import fresh_run_dir, read_table
 
@@ -86,3 +86,12 @@ def export_result_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = os.path.join(fresh_run_dir(spark, "export_result_csv"), "04_top_brands.csv")
     write_result_csv(analyses.top_brands(_events(spark, tables_dir)), path)
     return read_result_csv(spark, path, "brand STRING, interaction_count BIGINT")
+
+
+# Raw-line checks.
+def validate_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return raw_lines.validate_raw_lines(read_table(spark, tables_dir, RAW_EVENT_LINES))
+
+
+def file_header_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return raw_lines.file_header_audit(read_table(spark, tables_dir, RAW_EVENT_LINES))
