@@ -11,7 +11,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.plans import analyses, analyses_sql, raw_lines, report
+from shopflow.plans import (
+    activity,
+    analyses,
+    analyses_sql,
+    approximate,
+    buyers,
+    catalog,
+    raw_lines,
+    report,
+    sequences,
+    store,
+    timings,
+    visits,
+)
 from shopflow.sources.result_csv import read_result_csv, write_result_csv
 from shopflow.sources.tables import fresh_run_dir, read_table
 
@@ -95,3 +108,197 @@ def validate_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_header_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_lines.file_header_audit(read_table(spark, tables_dir, RAW_EVENT_LINES))
+
+
+# Activity and quality profiles.
+def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.parse_event_time(_events(spark, tables_dir))
+
+
+def activity_by_day_and_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.activity_by_day_and_type(_events(spark, tables_dir))
+
+
+def daily_activity_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.daily_activity_pivot(_events(spark, tables_dir))
+
+
+def event_time_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.event_time_quality(_events(spark, tables_dir))
+
+
+def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.column_null_profile(_events(spark, tables_dir))
+
+
+def hourly_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.hourly_activity_profile(_events(spark, tables_dir))
+
+
+def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.daily_active_users(_events(spark, tables_dir))
+
+
+def weekday_hour_purchase_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.weekday_hour_purchase_matrix(_events(spark, tables_dir))
+
+
+def dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.dedup_events(_events(spark, tables_dir))
+
+
+# Products, brands, categories and prices.
+def category_code_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.category_code_id_conflicts(_events(spark, tables_dir))
+
+
+def product_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.product_attribute_conflicts(_events(spark, tables_dir))
+
+
+def brand_share_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.brand_share_normalized(_events(spark, tables_dir))
+
+
+def category_level_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.category_level_rollup(_events(spark, tables_dir))
+
+
+def price_stats_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.price_stats_by_category(_events(spark, tables_dir))
+
+
+def price_band_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.price_band_conversion(_events(spark, tables_dir))
+
+
+def product_conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.product_conversion_rates(_events(spark, tables_dir))
+
+
+def top_products_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.top_products_per_category(_events(spark, tables_dir))
+
+
+def top_brands_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.top_brands_per_day(_events(spark, tables_dir))
+
+
+def revenue_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.revenue_by_brand(_events(spark, tables_dir))
+
+
+def revenue_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.revenue_by_day(_events(spark, tables_dir))
+
+
+# Visits.
+def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.session_summary(_events(spark, tables_dir))
+
+
+def session_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.session_length_distribution(_events(spark, tables_dir))
+
+
+def funnel_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.funnel_by_category(_events(spark, tables_dir))
+
+
+def cart_abandonment_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.cart_abandonment_by_day(_events(spark, tables_dir))
+
+
+def time_to_first_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.time_to_first_purchase(_events(spark, tables_dir))
+
+
+def ordered_product_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.ordered_product_funnel(_events(spark, tables_dir))
+
+
+# Buyers and cohorts.
+def repeat_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buyers.repeat_buyers(_events(spark, tables_dir))
+
+
+def new_vs_returning_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buyers.new_vs_returning_buyers(_events(spark, tables_dir))
+
+
+def retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buyers.retention_cohorts(_events(spark, tables_dir))
+
+
+def user_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buyers.user_rfm(_events(spark, tables_dir))
+
+
+# Ordered scans.
+def sessionize_by_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sequences.sessionize_by_gap(_events(spark, tables_dir))
+
+
+def price_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sequences.price_change_history(_events(spark, tables_dir))
+
+
+def product_next_view_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sequences.product_next_view_transitions(_events(spark, tables_dir))
+
+
+# Sketches and samples.
+def approx_daily_unique_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_daily_unique_users(_events(spark, tables_dir))
+
+
+def approx_distinct_buyers_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_distinct_buyers_per_product(_events(spark, tables_dir))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.heavy_hitter_products(_events(spark, tables_dir))
+
+
+def approx_price_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_price_quantiles_by_category(_events(spark, tables_dir))
+
+
+def sampled_activity_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.sampled_activity_estimate(_events(spark, tables_dir))
+
+
+# Timing logs and comparisons.
+def _timing_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, TIMING_LOGS)
+
+
+def best_label_per_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timings.best_label_per_analysis(_timing_logs(spark, tables_dir))
+
+
+def suite_speedup_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timings.suite_speedup_summary(_timing_logs(spark, tables_dir))
+
+
+def timing_log_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timings.timing_log_audit(_timing_logs(spark, tables_dir))
+
+
+def timing_summary_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timings.timing_summary_by_label(_timing_logs(spark, tables_dir))
+
+
+def daily_conversion_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timings.daily_conversion_comparison(_events(spark, tables_dir))
+
+
+# Rewrites of the event table.
+def rebalance_event_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = os.path.join(fresh_run_dir(spark, "rebalance"), "events.parquet")
+    return store.rebalance_event_store(spark, _events(spark, tables_dir), out)
+
+
+def write_events_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = os.path.join(fresh_run_dir(spark, "events_by_day"), "events.parquet")
+    return store.write_events_by_day(spark, _events(spark, tables_dir), out)

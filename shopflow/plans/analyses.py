@@ -86,11 +86,12 @@ ANALYSES = {
 
 # DuckDB statements of the same results over a table named shop_events, used to test the jobs.
 # The day is read only from text of exactly the form 'yyyy-MM-dd HH:mm:ss UTC'.
-EVENT_DAY_DUCKDB = (
-    "CASE WHEN regexp_full_match(event_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} "
+EVENT_TS_DUCKDB = (
+    "(CASE WHEN regexp_full_match(event_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} "
     "[0-9]{2}:[0-9]{2}:[0-9]{2} UTC') "
-    "THEN strftime(try_strptime(left(event_time, 19), '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d') END"
+    "THEN try_strptime(left(event_time, 19), '%Y-%m-%d %H:%M:%S') END)"
 )
+EVENT_DAY_DUCKDB = f"strftime({EVENT_TS_DUCKDB}, '%Y-%m-%d')"
 
 EVENTS_PER_TYPE_DUCKDB = """
 SELECT event_type, count(*) AS event_count
