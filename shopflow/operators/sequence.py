@@ -4,66 +4,90 @@ A plain ``lag`` or running sum over ``Window.partitionBy(key)`` sends every row
 task, so a hot user or product (a crawler, a best seller) becomes one huge task. Here each key's
 rows are also split by a coarse, order-preserving bucket (for example the hour of the event):
 
-1. inside each (key, bucket) the window does the work;
-2. a summary of one row per (key, bucket) carries what the next bucket needs (the last row's
-   values, or a bucket's count); a window over these summaries per key is small, since a key
-   has at most one row per bucket;
+1. inside each (key, bucket) one sort feeds the window functions: the previous row's values
+   and a running count of segment starts, for every row but the bucket's first;
+2. one summary row per (key, bucket) keeps the bucket's first and last values and its count of
+   inner starts; a window over these summaries per key (a key has at most one summary per
+   bucket, so this stays small) decides whether each bucket's first row starts a segment and
+   how many starts come before the bucket;
 3. the summaries are joined back on (key, bucket), which the rows are already partitioned by.
 
 The order columns must be unique within a key (deduplicate first and carry a count), so every
-pass sees the same order.
+window sees the same order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 
-
-def with_bucket(df: DataFrame, bucket: Column) -> DataFrame:
-    """Add the ordering bucket; it must not decrease as the order columns increase."""
-    return df.withColumn(BUCKET, bucket)
+# is_start(prev, cur) -> BOOLEAN Column; prev(c) and cur(c) give the previous and current row's
+# value of carried column c. prev(c) is NULL on a key's first row.
+StartRule = Callable[[Callable[[str], Column], Callable[[str], Column]], Column]
 
 
-def previous_in_order(
-    df: DataFrame, keys: list[str], order: list[str], carry: list[str], prefix: str = "prev_"
+def ordered_segments(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    carry: list[str],
+    bucket: Column,
+    is_start: StartRule,
+    number_col: str = "segment",
+    prev_prefix: str = "prev_",
 ) -> DataFrame:
-    """Add ``prev_<c>`` for each carried column: its value on the previous row of the same key
-    in ``order`` (NULL on a key's first row). ``df`` must have the :data:`BUCKET` column."""
+    """Number the segments of each key's rows in ``order``.
+
+    Adds ``prev_<c>`` for every carried column (the previous row's value within the key, NULL
+    on its first row) and ``number_col``: 1 + the number of rows up to this one, after the
+    key's first, where ``is_start`` holds. ``bucket`` must not decrease as ``order`` increases.
+    """
     part = [*keys, BUCKET]
+    rows = df.withColumn(BUCKET, bucket)
     within = Window.partitionBy(*part).orderBy(*order)
-    rows = df.withColumn("_first", F.row_number().over(within) == 1)
+    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_first", F.row_number().over(within) == 1)
     for c in carry:
         rows = rows.withColumn(f"_lag_{c}", F.lag(c).over(within))
-    last = rows.groupBy(*part).agg(
-        F.max_by(F.struct(*carry), F.struct(*order)).alias("_last")
+    inner = is_start(lambda c: F.col(f"_lag_{c}"), F.col)
+    rows = rows.withColumn("_inner", F.when(F.col("_first"), F.lit(0)).otherwise(inner.cast("int")))
+    rows = rows.withColumn("_inner_run", F.sum("_inner").over(running))
+
+    order_key = F.struct(*order)
+    values = F.struct(*carry)
+    summary = rows.groupBy(*part).agg(
+        F.min_by(values, order_key).alias("_head"),
+        F.max_by(values, order_key).alias("_tail"),
+        F.sum("_inner").alias("_inner_total"),
     )
     by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
-    last = last.select(*part, F.lag("_last").over(by_bucket).alias("_prev_last"))
-    joined = rows.join(last, part, "left")
+    summary = summary.withColumn("_prev_tail", F.lag("_tail").over(by_bucket))
+    head_start = is_start(lambda c: F.col(f"_prev_tail.{c}"), lambda c: F.col(f"_head.{c}"))
+    summary = summary.withColumn(
+        "_head_start", F.when(F.col("_prev_tail").isNull(), F.lit(1)).otherwise(head_start.cast("int"))
+    )
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(
+        *part,
+        "_prev_tail",
+        "_head_start",
+        F.coalesce(F.sum(F.col("_inner_total") + F.col("_head_start")).over(earlier), F.lit(0)).alias(
+            "_before"
+        ),
+    )
+
+    joined = rows.join(summary, part)
     for c in carry:
         joined = joined.withColumn(
-            f"{prefix}{c}",
-            F.when(F.col("_first"), F.col(f"_prev_last.{c}")).otherwise(F.col(f"_lag_{c}")),
+            f"{prev_prefix}{c}",
+            F.when(F.col("_first"), F.col(f"_prev_tail.{c}")).otherwise(F.col(f"_lag_{c}")),
         )
-    return joined.drop("_first", "_prev_last", *[f"_lag_{c}" for c in carry])
-
-
-def running_count(df: DataFrame, keys: list[str], order: list[str], flag: str, out: str) -> DataFrame:
-    """Add ``out``: how many rows of the key up to and including this one have ``flag`` true."""
-    part = [*keys, BUCKET]
-    flag_n = F.col(flag).cast("long")
-    within = Window.partitionBy(*part).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    rows = df.withColumn("_run", F.sum(flag_n).over(within))
-    per_bucket = rows.groupBy(*part).agg(F.sum(flag_n).alias("_n"))
-    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(
-        *part, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
-    )
-    return rows.join(per_bucket, part).withColumn(out, F.col("_before") + F.col("_run")).drop(
-        "_run", "_before"
+    joined = joined.withColumn(
+        number_col, F.col("_before") + F.col("_head_start") + F.col("_inner_run")
     )
+    helpers = ["_first", "_inner", "_inner_run", "_prev_tail", "_head_start", "_before", BUCKET]
+    return joined.drop(*helpers, *[f"_lag_{c}" for c in carry])

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopflow.functions import day_label, event_timestamp, hour_of_day, iso_weekday
 from shopflow.plans.analyses import EVENT_DAY_DUCKDB as _DAY
@@ -87,42 +86,34 @@ def event_time_quality(events: DataFrame, month_start: str = "2024-10-01", month
 def column_null_profile(events: DataFrame) -> DataFrame:
     """Nine rows ``(column_name, null_count, non_null_count, distinct_values)``.
 
-    Distinct counts are exact. Each column is deduplicated on its own (one aggregation over an
-    unpivoted ``(column, value)`` stream), so a column with many distinct values never needs all
-    nine distinct sets in one task. Doubles compare by value with every NaN as one value (Spark
-    normalises NaN in grouping keys).
+    Each column is counted by its own aggregation over a one-column scan (columnar reads make
+    the nine scans cost about one full read), so no row is multiplied by the column count and
+    values keep their type: doubles group by value with every NaN one value and -0.0 equal to
+    0.0 (Spark normalises floating grouping keys). The nine small results are stacked.
     """
     columns = [c for c in EVENT_COLUMNS if c in events.columns]
-    # Values travel as text keyed by column; doubles keep their identity through the cast except
-    # -0.0 and 0.0, which compare equal as values and are folded together first.
-    def as_key(c: str) -> Column:
-        col = F.col(c)
-        if isinstance(events.schema[c].dataType, (T.DoubleType, T.FloatType)):
-            col = F.when(col == 0, F.lit(0.0)).otherwise(col)
-        return col.cast("string")
-
-    long = events.select(
-        F.explode(
-            F.array(
-                *[F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column_name"), as_key(c).alias("v")) for i, c in enumerate(columns)]
+    parts = []
+    for pos, c in enumerate(columns):
+        per_value = events.groupBy(F.col(c).alias("v")).agg(_count().alias("n"))
+        parts.append(
+            per_value.agg(
+                F.lit(pos).alias("pos"),
+                F.lit(c).alias("column_name"),
+                F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+                F.coalesce(F.sum(F.when(F.col("v").isNotNull(), F.col("n"))), F.lit(0)).alias(
+                    "non_null_count"
+                ),
+                _count_if(F.col("v").isNotNull()).alias("distinct_values"),
             )
-        ).alias("p")
-    ).select("p.pos", "p.column_name", "p.v")
-    per_value = long.groupBy("pos", "column_name", "v").agg(_count().alias("n"))
-    return (
-        per_value.groupBy("pos", "column_name")
-        .agg(
-            F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
-            F.sum(F.when(F.col("v").isNotNull(), F.col("n")).otherwise(0)).alias("non_null_count"),
-            _count_if(F.col("v").isNotNull()).alias("distinct_values"),
-        )
-        .orderBy("pos")
-        .select(
-            "column_name",
-            F.col("null_count").cast("bigint"),
-            F.col("non_null_count").cast("bigint"),
-            "distinct_values",
         )
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    return stacked.orderBy("pos").select(
+        "column_name",
+        F.col("null_count").cast("bigint"),
+        F.col("non_null_count").cast("bigint"),
+        "distinct_values",
     )
 
 

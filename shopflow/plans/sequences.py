@@ -6,17 +6,17 @@ visit with a very large share of the rows is still processed by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions import event_timestamp, seconds_between
 from shopflow.plans.analyses import EVENT_TS_DUCKDB as _TS
-from shopflow.operators.sequence import previous_in_order, running_count, with_bucket
+from shopflow.operators.sequence import ordered_segments
 
 GAP_SECONDS = 30 * 60
 
 
-def _hour_bucket(ts_col: str = "ts"):
+def _hour_bucket(ts_col: str = "ts") -> Column:
     return F.date_trunc("hour", F.col(ts_col))
 
 
@@ -28,14 +28,17 @@ def sessionize_by_gap(events: DataFrame, gap_seconds: int = GAP_SECONDS) -> Data
         "user_id", ts.alias("ts")
     )
     # Equal times always share a visit, so one row per (user, time) with its count suffices.
-    moments = with_bucket(rows.groupBy("user_id", "ts").agg(F.count(F.lit(1)).alias("n")), _hour_bucket())
-    keys, order = ["user_id"], ["ts"]
-    moments = previous_in_order(moments, keys, order, ["ts"])
-    starts = moments.withColumn(
-        "_start",
-        F.col("prev_ts").isNull() | (seconds_between(F.col("prev_ts"), F.col("ts")) > gap_seconds),
+    moments = rows.groupBy("user_id", "ts").agg(F.count(F.lit(1)).alias("n"))
+    numbered = ordered_segments(
+        moments,
+        keys=["user_id"],
+        order=["ts"],
+        carry=["ts"],
+        bucket=_hour_bucket(),
+        is_start=lambda prev, cur: prev("ts").isNull()
+        | (seconds_between(prev("ts"), cur("ts")) > gap_seconds),
+        number_col="visit_no",
     )
-    numbered = running_count(starts, keys, order, "_start", "visit_no")
     return numbered.groupBy("user_id", "visit_no").agg(
         F.min("ts").alias("visit_start"),
         F.max("ts").alias("visit_end"),
@@ -50,20 +53,23 @@ def price_change_history(events: DataFrame) -> DataFrame:
     rows = events.where(
         F.col("product_id").isNotNull() & F.col("price").isNotNull() & ts.isNotNull()
     ).select("product_id", ts.alias("ts"), "price")
-    points = with_bucket(
-        rows.groupBy("product_id", "ts", "price").agg(F.count(F.lit(1)).alias("n")), _hour_bucket()
+    points = rows.groupBy("product_id", "ts", "price").agg(F.count(F.lit(1)).alias("n"))
+    numbered = ordered_segments(
+        points,
+        keys=["product_id"],
+        order=["ts", "price"],
+        carry=["price"],
+        bucket=_hour_bucket(),
+        is_start=lambda prev, cur: prev("price").isNull() | (cur("price") != prev("price")),
+        number_col="period",
     )
-    keys, order = ["product_id"], ["ts", "price"]
-    points = previous_in_order(points, keys, order, ["price"])
-    starts = points.withColumn(
-        "_start", F.col("prev_price").isNull() | (F.col("price") != F.col("prev_price"))
-    )
-    numbered = running_count(starts, keys, order, "_start", "period")
     periods = numbered.groupBy("product_id", "period").agg(
         F.min("ts").alias("valid_from"),
         F.max("price").alias("price"),
         F.sum("n").cast("bigint").alias("observations"),
     )
+    # valid_to is the start of period + 1: an equi-join on (product, period), so a product with
+    # many periods spreads over many tasks.
     following = periods.select(
         "product_id",
         (F.col("period") - 1).alias("period"),
@@ -81,8 +87,15 @@ def product_next_view_transitions(events: DataFrame) -> DataFrame:
     rows = events.where(
         F.col("user_session").isNotNull() & F.col("product_id").isNotNull() & ts.isNotNull()
     ).select("user_session", ts.alias("ts"), "product_id")
-    steps = with_bucket(rows.distinct(), _hour_bucket())
-    steps = previous_in_order(steps, ["user_session"], ["ts", "product_id"], ["product_id"])
+    steps = ordered_segments(
+        rows.distinct(),
+        keys=["user_session"],
+        order=["ts", "product_id"],
+        carry=["product_id"],
+        bucket=_hour_bucket(),
+        is_start=lambda prev, cur: prev("product_id").isNull()
+        | (cur("product_id") != prev("product_id")),
+    )
     moves = steps.where(
         F.col("prev_product_id").isNotNull() & (F.col("prev_product_id") != F.col("product_id"))
     )

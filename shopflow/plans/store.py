@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.functions import day_label, event_timestamp
+from shopflow.plans.analyses import EVENT_DAY_DUCKDB
 
 
 def rebalance_event_store(
@@ -46,3 +47,13 @@ def write_events_by_day(
     )
     stored = spark.read.schema(stored_schema).parquet(output_path)
     return stored.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# DuckDB statements of the same results over a table named shop_events, used in tests.
+ALL_EVENT_ROWS_DUCKDB = """
+SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session
+FROM shop_events
+"""
+ROWS_PER_EVENT_DAY_DUCKDB = f"""
+SELECT {EVENT_DAY_DUCKDB} AS event_date, count(*) AS rows FROM shop_events GROUP BY 1
+"""
