@@ -131,3 +131,8 @@ WITH r AS (SELECT DISTINCT user_session, {_TS} AS ts, product_id FROM shop_event
 SELECT from_product, to_product, count(*) AS transitions FROM l
 WHERE from_product IS NOT NULL AND from_product <> to_product GROUP BY 1, 2
 """
+
+# The same visits without their numbers, as a continuously maintained stream publishes them.
+GAP_VISIT_SPANS_DUCKDB = f"""
+SELECT user_id, visit_start, visit_end, events FROM ({GAP_VISITS_DUCKDB})
+"""
