@@ -1,0 +1,87 @@
+"""A Parquet table updated by batches, with a commit log that makes each batch apply once.
+
+Every applied batch writes a complete new version of the table into its own folder and then
+appends one row ``(version, batch_id, path)`` to the commit log. Readers take the newest logged
+version, so a batch that failed before its log row was written left no visible change, and
+retrying it simply writes its version again. A batch id already in the log is skipped, so
+merging the same batch twice changes nothing. Earlier versions stay readable.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("batch_id", T.StringType()),
+        T.StructField("path", T.StringType()),
+    ]
+)
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+        self.log_path = os.path.join(root, "_commits")
+
+    def _log(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+
+    def _head(self) -> tuple[int, str | None, set[str]]:
+        # The commit log has one small row per applied batch.
+        log = self._log().collect()
+        applied = {r.batch_id for r in log}
+        if not log:
+            return 0, None, applied
+        latest = max(log, key=lambda r: r.version)
+        return latest.version, latest.path, applied
+
+    def read(self) -> DataFrame:
+        """The newest committed version (empty before the first batch)."""
+        _, path, _ = self._head()
+        if path is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def is_applied(self, batch_id: str) -> bool:
+        return batch_id in self._head()[2]
+
+    def apply(self, batch_id: str, merge) -> bool:
+        """Write ``merge(current) -> DataFrame`` as the next version unless ``batch_id`` was
+        already applied. Returns whether the batch was applied now."""
+        version, _, applied = self._head()
+        if batch_id in applied:
+            return False
+        current = self.read()
+        target = os.path.join(self.root, f"v{version + 1:08d}-{uuid.uuid4().hex[:8]}")
+        merge(current).select(*[f.name for f in self.schema]).write.mode("overwrite").parquet(target)
+        commit = self.spark.createDataFrame([(version + 1, batch_id, target)], LOG_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(self.log_path)
+        return True
+
+
+def full_outer_merge(current: DataFrame, batch: DataFrame, keys: list[str], combine: dict) -> DataFrame:
+    """Insert-or-update by ``keys``: ``combine[c](old, new)`` gives column ``c`` of a key present
+    on both sides; a key on one side only keeps that side's values."""
+    old, new = current.alias("old"), batch.alias("new")
+    cond = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
+    joined = old.join(new, cond, "full_outer")
+    cols = [F.coalesce(F.col(f"old.{k}"), F.col(f"new.{k}")).alias(k) for k in keys]
+    for c, fn in combine.items():
+        o, n = F.col(f"old.{c}"), F.col(f"new.{c}")
+        cols.append(
+            F.when(o.isNull(), n).when(n.isNull(), o).otherwise(fn(o, n)).alias(c)
+        )
+    return joined.select(*cols)
