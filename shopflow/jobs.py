@@ -18,6 +18,7 @@ from shopflow.plans import (
     approximate,
     buyers,
     catalog,
+    graph,
     raw_lines,
     report,
     sequences,
@@ -302,3 +303,12 @@ def rebalance_event_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_events_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = os.path.join(fresh_run_dir(spark, "events_by_day"), "events.parquet")
     return store.write_events_by_day(spark, _events(spark, tables_dir), out)
+
+
+# Product graph and item sets.
+def product_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.product_pagerank(spark, _events(spark, tables_dir))
+
+
+def frequent_purchase_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.frequent_purchase_itemsets(_events(spark, tables_dir))
