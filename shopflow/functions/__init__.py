@@ -7,6 +7,7 @@ from shopflow.functions.event_time import (
     iso_weekday,
     parse_event_time,
     seconds_between,
+    utc_instant,
 )
 
 __all__ = [
@@ -16,4 +17,5 @@ __all__ = [
     "iso_weekday",
     "parse_event_time",
     "seconds_between",
+    "utc_instant",
 ]

@@ -71,3 +71,10 @@ def iso_weekday(ts: Column) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end`` (negative when ``end`` is earlier)."""
     return F.timestamp_diff("SECOND", start, end)
+
+
+def utc_instant(ts: Column) -> Column:
+    """The instant (zoned TIMESTAMP) of a UTC wall-clock TIMESTAMP_NTZ, independent of the
+    session time zone; event-time watermarks need this type."""
+    epoch = F.lit(_EPOCH_NTZ).cast(T.TimestampNTZType())
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ts))
