@@ -19,6 +19,7 @@ from shopflow.plans import (
     buyers,
     catalog,
     graph,
+    models,
     raw_lines,
     report,
     sequences,
@@ -312,3 +313,20 @@ def product_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frequent_purchase_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.frequent_purchase_itemsets(_events(spark, tables_dir))
+
+
+# Learned analyses.
+def user_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.user_segments_kmeans(_events(spark, tables_dir))
+
+
+def session_purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.session_purchase_propensity(_events(spark, tables_dir))
+
+
+def daily_purchase_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.daily_purchase_forecast(_events(spark, tables_dir))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.product_recommendations(_events(spark, tables_dir))
