@@ -46,19 +46,23 @@ def ingest(
     spark: SparkSession,
     input_path: str,
     output_path: str,
-    num_partitions: int | None = 16,
+    num_partitions: int | None = None,
 ) -> int:
     """Ingest the raw CSV files at ``input_path`` into Parquet at ``output_path``.
 
-    ``num_partitions`` files are written after a round-robin rebalance (one gzip file is one
-    task, so a single large file otherwise becomes a single output file); pass ``None`` to write
-    one file set per input split without a shuffle, the better choice when many files land.
-    Returns the number of rows in the written table.
+    With ``num_partitions`` the rows are rebalanced round-robin into that many output files.
+    By default the scan's own splits are kept (no shuffle) unless there are fewer of them than
+    the cluster's default parallelism: a gzip file cannot be split, so a few large files would
+    otherwise be decoded and written by a few tasks. Returns the number of rows written.
     """
     check_output_location(input_path, output_path)
     raw = read_raw_events(spark, input_path)
-    if num_partitions is not None:
+    target = num_partitions
+    if target is None:
+        parallelism = spark.sparkContext.defaultParallelism
+        target = parallelism if raw.rdd.getNumPartitions() < parallelism else None
+    if target is not None:
         # Rebalance before parsing so that the parsing runs on all partitions.
-        raw = raw.repartition(num_partitions)
+        raw = raw.repartition(target)
     typed_events(raw).write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path).count()

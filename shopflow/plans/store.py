@@ -23,21 +23,23 @@ def rebalance_event_store(
 
 
 def write_events_by_day(
-    spark: SparkSession, events: DataFrame, output_path: str, files_per_day: int = 8
+    spark: SparkSession, events: DataFrame, output_path: str, num_files: int | None = None
 ) -> DataFrame:
     """Store ``events`` partitioned by ``event_date`` (UTC day of the time text, NULL when the
     text does not parse, stored in Spark's default partition) and return ``(event_date, rows)``
     per stored partition.
 
-    Rows are spread over ``files_per_day`` tasks per day by a hash of the row, so a day holding
-    a large share of the data is written by several tasks while each task writes few folders.
-    The whole store is replaced. Day filters on the stored table prune other days' folders.
+    Rows are range-partitioned on (event_date, row hash) into ``num_files`` tasks (by default
+    as many as the scan has splits, so file sizes follow the input's): a day holding a large
+    share of the data spans many tasks, small days share one, and each task writes files for
+    one or two days. The whole store is replaced. Day filters on the stored table prune other
+    days' folders.
     """
-    day = day_label(event_timestamp(events))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in events.columns]), F.lit(files_per_day))
-    dated = events.withColumn("event_date", day)
+    n = num_files or max(1, events.rdd.getNumPartitions())
+    dated = events.withColumn("event_date", day_label(event_timestamp(events)))
+    spread = F.xxhash64(*[F.col(c) for c in events.columns])
     (
-        dated.repartition(F.col("event_date"), salt)
+        dated.repartitionByRange(n, F.col("event_date").asc_nulls_first(), spread)
         .write.mode("overwrite")
         .partitionBy("event_date")
         .parquet(output_path)
