@@ -67,7 +67,7 @@ def test_result_csv_keeps_text_exactly(spark, scratch):
     assert rows(read_result_csv(spark, path, df.schema)) == data
 
 
-def test_compare_measurements_fixture(spark, scratch):
+def test_compare_measurements_lines_up_labels(spark, scratch):
     # Made-up timing logs: two labels present and one path missing.
     old = os.path.join(scratch, "old.csv")
     new = os.path.join(scratch, "new.csv")
