@@ -1,15 +1,15 @@
 """Buyer and user cohort analyses over purchase days.
 
-Work is first reduced to one row per (user, day), then aggregated per user or per day. A user's
-first day is a per-user aggregate joined back on ``user_id``; adaptive execution splits a hot
-user's partition of that join.
+Work is first reduced to one row per (user, day) by a partially aggregated distinct, so a hot
+user contributes at most one row per day from then on. A user's first day is a window minimum
+over those rows, which needs no second scan or join.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions import day_label, event_timestamp
@@ -44,8 +44,7 @@ def repeat_buyers(events: DataFrame) -> DataFrame:
 def new_vs_returning_buyers(events: DataFrame) -> DataFrame:
     """Per purchase day: buyers whose first purchase day it is, and buyers who bought before."""
     days = _timed_purchases(events).distinct()
-    first = days.groupBy("user_id").agg(F.min("day").alias("first_day"))
-    joined = days.join(first, "user_id")
+    joined = days.withColumn("first_day", F.min("day").over(Window.partitionBy("user_id")))
     out = joined.groupBy("day").agg(
         F.count(F.when(F.col("day") == F.col("first_day"), 1)).alias("new_buyers"),
         F.count(F.when(F.col("day") > F.col("first_day"), 1)).alias("returning_buyers"),
@@ -61,13 +60,15 @@ def retention_cohorts(events: DataFrame) -> DataFrame:
         .select("user_id", F.to_date(ts).alias("day"))
         .distinct()
     )
-    first = days.groupBy("user_id").agg(F.min("day").alias("cohort"))
-    activity = days.join(first, "user_id").select(
-        "cohort", F.datediff(F.col("day"), F.col("cohort")).alias("day_offset"), "user_id"
-    )
+    activity = days.select(
+        "user_id", "day", F.min("day").over(Window.partitionBy("user_id")).alias("cohort")
+    ).select("cohort", F.datediff(F.col("day"), F.col("cohort")).alias("day_offset"))
     active = activity.groupBy("cohort", "day_offset").agg(_count().alias("active_users"))
-    sizes = first.groupBy("cohort").agg(_count().alias("cohort_size"))
-    return active.join(sizes, "cohort").select(
+    # Every user of a cohort is active on the cohort day, so offset 0 gives the cohort size.
+    size = F.max(F.when(F.col("day_offset") == 0, F.col("active_users"))).over(
+        Window.partitionBy("cohort")
+    )
+    return active.withColumn("cohort_size", size).select(
         day_label(F.col("cohort")).alias("cohort_date"),
         F.col("day_offset").cast("int"),
         "active_users",

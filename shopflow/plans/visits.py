@@ -120,33 +120,27 @@ def ordered_product_funnel(events: DataFrame) -> DataFrame:
     """Per product: visits that viewed it, then carted it at or after a view, then bought it at
     or after such a cart.
 
-    Per (product, visit) it finds the earliest view, then the earliest cart at or after it,
-    then whether the latest purchase is at or after that cart. The joins are on (product, visit) keys, so a hot product is
-    spread over its visits.
+    Per (product, visit): the earliest view, the earliest cart at or after it, and whether a
+    purchase is at or after that cart. Rows are exchanged once on (product, visit); the two
+    window minimums and the per-visit aggregate reuse that partitioning, so a hot product is
+    spread over its visits and no second scan or join is needed.
     """
     ts = event_timestamp(events)
     rows = events.where(
-        F.col("user_session").isNotNull() & F.col("product_id").isNotNull() & ts.isNotNull()
+        F.col("user_session").isNotNull()
+        & F.col("product_id").isNotNull()
+        & ts.isNotNull()
+        & F.col("event_type").isin("view", "cart", "purchase")
     ).select("product_id", "user_session", "event_type", ts.alias("ts"))
-    rows = rows.where(F.col("event_type").isin("view", "cart", "purchase"))
-    keys = ["product_id", "user_session"]
-    per_visit = rows.groupBy(*keys).agg(_min_time_if(_is_type("view")).alias("first_view"))
-    viewed = per_visit.where(F.col("first_view").isNotNull())
-    carts = rows.where(_is_type("cart")).join(viewed, keys).where(F.col("ts") >= F.col("first_view"))
-    first_cart = carts.groupBy(*keys).agg(F.min("ts").alias("first_cart"))
-    last_purchase = rows.where(_is_type("purchase")).groupBy(*keys).agg(
-        F.max("ts").alias("last_purchase")
-    )
-    flags = (
-        viewed.join(first_cart, keys, "left")
-        .join(last_purchase, keys, "left")
-        .select(
-            "product_id",
-            F.col("first_cart").isNotNull().alias("carted"),
-            (F.col("first_cart").isNotNull() & (F.col("last_purchase") >= F.col("first_cart"))).alias(
-                "bought"
-            ),
-        )
+    visit = Window.partitionBy("product_id", "user_session")
+    rows = rows.withColumn("first_view", F.min(F.when(_is_type("view"), F.col("ts"))).over(visit))
+    rows = rows.where(F.col("first_view").isNotNull())
+    valid_cart = _is_type("cart") & (F.col("ts") >= F.col("first_view"))
+    rows = rows.withColumn("first_cart", F.min(F.when(valid_cart, F.col("ts"))).over(visit))
+    bought = _is_type("purchase") & (F.col("ts") >= F.col("first_cart"))
+    flags = rows.groupBy("product_id", "user_session").agg(
+        F.max(F.col("first_cart").isNotNull()).alias("carted"),
+        F.coalesce(F.bool_or(bought), F.lit(False)).alias("bought"),
     )
     return flags.groupBy("product_id").agg(
         _count().alias("viewed_sessions"),
