@@ -4,16 +4,13 @@ A plain ``lag`` or running sum over ``Window.partitionBy(key)`` sends every row
 task, so a hot user or product (a crawler, a best seller) becomes one huge task. Here each key's
 rows are also split by a coarse, order-preserving bucket (for example the hour of the event):
 
-1. inside each (key, bucket) one sort feeds the window functions: the previous row's values
-   and a running count of segment starts, for every row but the bucket's first;
-2. one summary row per (key, bucket) keeps the bucket's first and last values and its count of
-   inner starts; a window over these summaries per key (a key has at most one summary per
-   bucket, so this stays small) decides whether each bucket's first row starts a segment and
-   how many starts come before the bucket;
+1. the rows are exchanged once on (key, bucket); rows with equal order values are merged with a
+   count, and one sort feeds all window functions: the previous row's values and a running
+   count of segment starts, plus each bucket's first and last values and its total of starts;
+2. the first row of each bucket carries that summary; a window over these summary rows per key
+   (a key has at most one per bucket, so this stays small) decides whether each bucket's first
+   row starts a segment and how many starts come before the bucket;
 3. the summaries are joined back on (key, bucket), which the rows are already partitioned by.
-
-The order columns must be unique within a key (deduplicate first and carry a count), so every
-window sees the same order.
 """
 
 from __future__ import annotations
@@ -34,35 +31,51 @@ def ordered_segments(
     df: DataFrame,
     keys: list[str],
     order: list[str],
-    carry: list[str],
     bucket: Column,
     is_start: StartRule,
+    carry: list[str] | None = None,
     number_col: str = "segment",
+    weight_col: str = "n",
     prev_prefix: str = "prev_",
 ) -> DataFrame:
     """Number the segments of each key's rows in ``order``.
 
-    Adds ``prev_<c>`` for every carried column (the previous row's value within the key, NULL
-    on its first row) and ``number_col``: 1 + the number of rows up to this one, after the
-    key's first, where ``is_start`` holds. ``bucket`` must not decrease as ``order`` increases.
+    Returns one row per distinct (keys, order) with ``weight_col`` (how many input rows it
+    stands for), ``prev_<c>`` for each carried column (its value on the previous distinct row of
+    the key, NULL on the key's first) and ``number_col``: 1 + the number of distinct rows up to
+    this one, after the key's first, where ``is_start`` holds. Carried columns must be among
+    ``order``; ``bucket`` must not decrease as ``order`` increases. Keys must not be NULL.
     """
+    carry = list(carry or order)
     part = [*keys, BUCKET]
-    rows = df.withColumn(BUCKET, bucket)
+    rows = (
+        df.select(*keys, *order)
+        .withColumn(BUCKET, bucket)
+        .repartition(*[F.col(c) for c in part])
+        .groupBy(*part, *order)
+        .agg(F.count(F.lit(1)).alias(weight_col))
+    )
     within = Window.partitionBy(*part).orderBy(*order)
+    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_first", F.row_number().over(within) == 1)
     for c in carry:
-        rows = rows.withColumn(f"_lag_{c}", F.lag(c).over(within))
+        rows = (
+            rows.withColumn(f"_lag_{c}", F.lag(c).over(within))
+            .withColumn(f"_head_{c}", F.first(c).over(whole))
+            .withColumn(f"_tail_{c}", F.last(c).over(whole))
+        )
     inner = is_start(lambda c: F.col(f"_lag_{c}"), F.col)
     rows = rows.withColumn("_inner", F.when(F.col("_first"), F.lit(0)).otherwise(inner.cast("int")))
-    rows = rows.withColumn("_inner_run", F.sum("_inner").over(running))
+    rows = rows.withColumn("_inner_run", F.sum("_inner").over(running)).withColumn(
+        "_inner_total", F.sum("_inner").over(whole)
+    )
 
-    order_key = F.struct(*order)
-    values = F.struct(*carry)
-    summary = rows.groupBy(*part).agg(
-        F.min_by(values, order_key).alias("_head"),
-        F.max_by(values, order_key).alias("_tail"),
-        F.sum("_inner").alias("_inner_total"),
+    summary = rows.where(F.col("_first")).select(
+        *part,
+        F.struct(*[F.col(f"_head_{c}").alias(c) for c in carry]).alias("_head"),
+        F.struct(*[F.col(f"_tail_{c}").alias(c) for c in carry]).alias("_tail"),
+        "_inner_total",
     )
     by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
     summary = summary.withColumn("_prev_tail", F.lag("_tail").over(by_bucket))
@@ -89,5 +102,4 @@ def ordered_segments(
     joined = joined.withColumn(
         number_col, F.col("_before") + F.col("_head_start") + F.col("_inner_run")
     )
-    helpers = ["_first", "_inner", "_inner_run", "_prev_tail", "_head_start", "_before", BUCKET]
-    return joined.drop(*helpers, *[f"_lag_{c}" for c in carry])
+    return joined.select(*keys, *order, weight_col, *[f"{prev_prefix}{c}" for c in carry], number_col)

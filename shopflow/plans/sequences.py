@@ -27,13 +27,11 @@ def sessionize_by_gap(events: DataFrame, gap_seconds: int = GAP_SECONDS) -> Data
     rows = events.where(F.col("user_id").isNotNull() & ts.isNotNull()).select(
         "user_id", ts.alias("ts")
     )
-    # Equal times always share a visit, so one row per (user, time) with its count suffices.
-    moments = rows.groupBy("user_id", "ts").agg(F.count(F.lit(1)).alias("n"))
+    # Equal times always share a visit: the scan works on one row per (user, time) with a count.
     numbered = ordered_segments(
-        moments,
+        rows,
         keys=["user_id"],
         order=["ts"],
-        carry=["ts"],
         bucket=_hour_bucket(),
         is_start=lambda prev, cur: prev("ts").isNull()
         | (seconds_between(prev("ts"), cur("ts")) > gap_seconds),
@@ -53,9 +51,8 @@ def price_change_history(events: DataFrame) -> DataFrame:
     rows = events.where(
         F.col("product_id").isNotNull() & F.col("price").isNotNull() & ts.isNotNull()
     ).select("product_id", ts.alias("ts"), "price")
-    points = rows.groupBy("product_id", "ts", "price").agg(F.count(F.lit(1)).alias("n"))
     numbered = ordered_segments(
-        points,
+        rows,
         keys=["product_id"],
         order=["ts", "price"],
         carry=["price"],
@@ -88,7 +85,7 @@ def product_next_view_transitions(events: DataFrame) -> DataFrame:
         F.col("user_session").isNotNull() & F.col("product_id").isNotNull() & ts.isNotNull()
     ).select("user_session", ts.alias("ts"), "product_id")
     steps = ordered_segments(
-        rows.distinct(),
+        rows,
         keys=["user_session"],
         order=["ts", "product_id"],
         carry=["product_id"],
