@@ -30,10 +30,13 @@ def shared_work_dir(spark: SparkSession) -> str:
     machine-local folder is not visible to executors.
     """
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if configured:
-        return configured
     sc = spark.sparkContext
     current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    if configured:
+        if not current:
+            # DataFrame.checkpoint() writes under the SparkContext's folder.
+            sc.setCheckpointDir(configured)
+        return configured
     if current:
         return current
     if not sc.master.startswith("local"):

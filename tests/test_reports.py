@@ -96,3 +96,16 @@ def test_compare_rejects_duplicate_cell_and_all_missing(spark, scratch):
 
 def test_raw_schema_has_nine_columns():
     assert len(RAW_EVENT_SCHEMA.fields) == 9
+
+
+def test_sql_form_leaves_no_view_and_keeps_existing_names(spark, data_dir, scratch):
+    events = _events(spark, data_dir)
+    decoy = spark.createDataFrame([("x", 1)], "event_type STRING, n BIGINT")
+    decoy.createOrReplaceTempView("events")
+    try:
+        before = {t.name for t in spark.catalog.listTables()}
+        report.analysis_report_sql(spark, events, scratch)
+        assert {t.name for t in spark.catalog.listTables()} == before
+        assert rows(spark.table("events")) == [("x", 1)]
+    finally:
+        spark.catalog.dropTempView("events")
