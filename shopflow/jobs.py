@@ -330,3 +330,7 @@ def daily_purchase_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.product_recommendations(_events(spark, tables_dir))
+
+
+def suite_comparison_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timings.suite_comparison_table(_timing_logs(spark, tables_dir))

@@ -12,16 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _keys(key: str | list[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
 def pivot_measurements(
-    long: DataFrame, key: str, label_column: str, value: str, labels: list[str]
+    long: DataFrame, key: str | list[str], label_column: str, value: str, labels: list[str]
 ) -> DataFrame:
-    """One row per ``key``, one column per label (sorted), NULL where a label lacks the key."""
+    """One row per key, one column per label (sorted), NULL where a label lacks the key."""
     ordered = sorted(labels)
     cell = F.when(
         F.count(F.lit(1)) > 1,
-        F.raise_error(F.lit(f"duplicate {value} for one {key} and {label_column}")),
+        F.raise_error(F.lit(f"duplicate {value} for one {', '.join(_keys(key))} and {label_column}")),
     ).otherwise(F.max(value))
-    return long.groupBy(key).pivot(label_column, ordered).agg(cell.cast("double"))
+    return long.groupBy(*_keys(key)).pivot(label_column, ordered).agg(cell.cast("double"))
 
 
 def add_ratios(wide: DataFrame, ratios: dict[str, tuple[str, str]]) -> DataFrame:
@@ -36,14 +40,14 @@ def add_ratios(wide: DataFrame, ratios: dict[str, tuple[str, str]]) -> DataFrame
 
 def compare_measurements(
     frames: dict[str, DataFrame],
-    key: str,
+    key: str | list[str],
     value: str,
     ratios: dict[str, tuple[str, str]] | None = None,
     label_column: str = "label",
 ) -> DataFrame:
-    """Tagged union, pivot by label and ratio columns, ordered by ``key``."""
+    """Tagged union, pivot by label and ratio columns, ordered by the key column(s)."""
     from shopflow.sources.labelled import tagged_union
 
     long = tagged_union(frames, label_column)
     wide = pivot_measurements(long, key, label_column, value, list(frames))
-    return add_ratios(wide, ratios or {}).orderBy(key)
+    return add_ratios(wide, ratios or {}).orderBy(*_keys(key))

@@ -16,7 +16,18 @@ from shopflow.schema import TIMING_SCHEMA
 from shopflow.sources.labelled import read_labelled_csv, tagged_union
 
 LOCAL_DATAFRAME = "local - dataframe"
+LOCAL_SQL = "local - sql"
 CLUSTER_DATAFRAME = "cluster - dataframe"
+CLUSTER_SQL = "cluster - sql"
+
+# The standard ratios between the four implementation labels: local over cluster time per form,
+# and DataFrame over SQL time per environment.
+TIMING_RATIOS = {
+    "speedup_local_to_cluster_df": (LOCAL_DATAFRAME, CLUSTER_DATAFRAME),
+    "speedup_local_to_cluster_sql": (LOCAL_SQL, CLUSTER_SQL),
+    "ratio_local_df_to_sql": (LOCAL_DATAFRAME, LOCAL_SQL),
+    "ratio_cluster_df_to_sql": (CLUSTER_DATAFRAME, CLUSTER_SQL),
+}
 
 
 def load_labelled_timings(spark: SparkSession, sources: dict[str, str]) -> DataFrame:
@@ -26,6 +37,28 @@ def load_labelled_timings(spark: SparkSession, sources: dict[str, str]) -> DataF
     )
 
 
+def compare_timing_logs(
+    spark: SparkSession, sources: dict[str, str], ratios: dict[str, tuple[str, str]] | None = None
+) -> DataFrame:
+    """One row per analysis, one seconds column per label whose log exists (sorted), then the
+    ratios (:data:`TIMING_RATIOS` by default) whose two labels are both present. Missing logs are
+    skipped with a warning; a duplicate analysis within one log raises."""
+    frames = read_labelled_csv(spark, sources, TIMING_SCHEMA)
+    return compare_measurements(frames, "analysis", "seconds", TIMING_RATIOS if ratios is None else ratios)
+
+
+def suite_comparison_table(logs: DataFrame) -> DataFrame:
+    """Per (suite_id, analysis): seconds of each label's counted run side by side, with the
+    standard ratios; one column per label present in the logs."""
+    counted = latest_runs(logs)
+    labels = [LOCAL_DATAFRAME, LOCAL_SQL, CLUSTER_DATAFRAME, CLUSTER_SQL]
+    frames = {
+        label: counted.where(F.col("label") == label).select("suite_id", "analysis", "seconds")
+        for label in labels
+    }
+    return compare_measurements(frames, ["suite_id", "analysis"], "seconds", TIMING_RATIOS)
+
+
 def latest_runs(logs: DataFrame) -> DataFrame:
     """Rows of the counted run of every (suite_id, label): the run whose latest row is latest,
     ties to the larger run_id.
@@ -173,3 +206,15 @@ SELECT event_date, nullif(cart, 0) AS cart, nullif(purchase, 0) AS purchase, nul
   nullif(purchase, 0) / nullif(view, 0) AS purchase_per_view, nullif(purchase, 0) / nullif(cart, 0) AS purchase_per_cart
 FROM w ORDER BY event_date
 """
+SUITE_COMPARISON_DUCKDB = f"""
+SELECT suite_id, analysis,
+  max(seconds) FILTER (WHERE label = 'cluster - dataframe') AS "cluster - dataframe",
+  max(seconds) FILTER (WHERE label = 'cluster - sql') AS "cluster - sql",
+  max(seconds) FILTER (WHERE label = 'local - dataframe') AS "local - dataframe",
+  max(seconds) FILTER (WHERE label = 'local - sql') AS "local - sql",
+  CASE WHEN "cluster - dataframe" <> 0 THEN "local - dataframe" / "cluster - dataframe" END AS speedup_local_to_cluster_df,
+  CASE WHEN "cluster - sql" <> 0 THEN "local - sql" / "cluster - sql" END AS speedup_local_to_cluster_sql,
+  CASE WHEN "local - sql" <> 0 THEN "local - dataframe" / "local - sql" END AS ratio_local_df_to_sql,
+  CASE WHEN "cluster - sql" <> 0 THEN "cluster - dataframe" / "cluster - sql" END AS ratio_cluster_df_to_sql
+FROM {_COUNTED_ROWS} GROUP BY 1, 2 ORDER BY 1, 2
+"""

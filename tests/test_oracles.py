@@ -65,3 +65,11 @@ def test_matches_duckdb(spark, data_dir, sf, job, sql):
 def test_matches_duckdb_in_order(spark, data_dir, sf, job, sql):
     tables = os.path.join(data_dir, sf)
     assert_same(rows(job(spark, tables)), duck(tables, sql), ordered=True)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_suite_comparison_table(spark, data_dir, sf):
+    tables = os.path.join(data_dir, sf)
+    got = jobs.suite_comparison_table(spark, tables)
+    assert got.columns[2:6] == ["cluster - dataframe", "cluster - sql", "local - dataframe", "local - sql"]
+    assert_same(rows(got), duck(tables, timings.SUITE_COMPARISON_DUCKDB), ordered=True)

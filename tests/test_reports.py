@@ -109,3 +109,20 @@ def test_sql_form_leaves_no_view_and_keeps_existing_names(spark, data_dir, scrat
         assert rows(spark.table("events")) == [("x", 1)]
     finally:
         spark.catalog.dropTempView("events")
+
+
+def test_compare_timing_logs_adds_standard_ratios(spark, scratch):
+    from shopflow.plans.timings import compare_timing_logs
+
+    # Made-up timing logs for three of the four labels.
+    logs = {"local - dataframe": [("a", 2.0), ("b", 3.0)], "local - sql": [("a", 1.0)], "cluster - dataframe": [("a", 4.0), ("b", 0.0)]}
+    sources = {}
+    for i, (label, data) in enumerate(logs.items()):
+        sources[label] = os.path.join(scratch, f"{i}.csv")
+        write_result_csv(spark.createDataFrame(data, "analysis STRING, seconds DOUBLE"), sources[label])
+    sources["cluster - sql"] = os.path.join(scratch, "missing.csv")
+    with pytest.warns(MissingSourceWarning):
+        wide = compare_timing_logs(spark, sources)
+    assert wide.columns == ["analysis", "cluster - dataframe", "local - dataframe", "local - sql",
+                            "speedup_local_to_cluster_df", "ratio_local_df_to_sql"]
+    assert rows(wide) == [("a", 4.0, 2.0, 1.0, 0.5, 2.0), ("b", 0.0, 3.0, None, None, None)]
