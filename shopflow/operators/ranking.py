@@ -21,16 +21,26 @@ def count_by(df: DataFrame, key: str | Column, alias: str, key_name: str | None
     return df.groupBy(key_col).agg(F.count(F.lit(1)).alias(alias))
 
 
+def sort_aggregated(rows: DataFrame, *order: Column) -> DataFrame:
+    """Globally sort an aggregated result (one row per group) in a single partition.
+
+    The final aggregation still runs on all shuffle partitions; only its output, one row per
+    group, moves to one partition, so the sort needs no range-partitioning sample job.
+    """
+    return rows.repartition(1).orderBy(*order)
+
+
 def order_by_count(counts: DataFrame, count_col: str, key: str) -> DataFrame:
-    """Highest count first, ties by key ascending with NULL last."""
-    return counts.orderBy(F.col(count_col).desc(), F.col(key).asc_nulls_last())
+    """Highest count first, ties by key ascending with NULL last (aggregated rows only)."""
+    return sort_aggregated(counts, F.col(count_col).desc(), F.col(key).asc_nulls_last())
 
 
 def top_k(counts: DataFrame, count_col: str, key: str, k: int) -> DataFrame:
-    """At most ``k`` rows of :func:`order_by_count`; rows tied at the cutoff beyond ``k`` are cut."""
+    """At most ``k`` rows in :func:`order_by_count` order; rows tied at the cutoff beyond ``k``
+    are cut. Planned as a per-partition top-k merged once (``TakeOrderedAndProject``)."""
     if k < 0:
         raise ValueError("k must be non-negative")
-    return order_by_count(counts, count_col, key).limit(k)
+    return counts.orderBy(F.col(count_col).desc(), F.col(key).asc_nulls_last()).limit(k)
 
 
 def top_k_per_group(

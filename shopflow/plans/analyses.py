@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions import day_label, event_timestamp
-from shopflow.operators.ranking import count_by, order_by_count, top_k
+from shopflow.operators.ranking import count_by, order_by_count, sort_aggregated, top_k
 
 PURCHASE = "purchase"
 
@@ -69,7 +69,7 @@ def daily_purchase_trend(events: DataFrame) -> DataFrame:
     per_day = purchases.groupBy(F.to_date(event_timestamp(events)).alias("day")).agg(
         F.count(F.lit(1)).alias("purchase_count")
     )
-    return per_day.orderBy(F.col("day").asc_nulls_first()).select(
+    return sort_aggregated(per_day, F.col("day").asc_nulls_first()).select(
         day_label(F.col("day")).alias("event_date"), "purchase_count"
     )
 

@@ -13,10 +13,15 @@ from pyspark.sql import types as T
 
 from shopflow.functions.event_time import EXACT_TIME_LENGTH, EXACT_TIME_PATTERN
 
+# The REPARTITION(1) hints move the aggregated rows (one per type or day) to one partition, so
+# the final sort needs no range-partitioning sample; the aggregation itself stays parallel.
 EVENTS_PER_TYPE_SQL = """
-SELECT event_type, count(*) AS event_count
-FROM {events}
-GROUP BY event_type
+SELECT /*+ REPARTITION(1) */ event_type, event_count
+FROM (
+  SELECT event_type, count(*) AS event_count
+  FROM {events}
+  GROUP BY event_type
+)
 ORDER BY event_count DESC, event_type ASC NULLS LAST
 """
 
@@ -49,7 +54,7 @@ LIMIT :k
 
 # {event_day} is one of the two day expressions below, chosen by the stored type of event_time.
 DAILY_PURCHASES_SQL = """
-SELECT CAST(day AS STRING) AS event_date, purchase_count
+SELECT /*+ REPARTITION(1) */ CAST(day AS STRING) AS event_date, purchase_count
 FROM (
   SELECT {event_day} AS day, count(*) AS purchase_count
   FROM {events}
