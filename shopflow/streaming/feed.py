@@ -1,21 +1,45 @@
 """Continuously maintained analyses of the event feed (a folder receiving Parquet files).
 
-Aggregations run in complete output mode: the state holds one row per group (event type, day,
-hour and product, or visit), late rows update groups already published, and each micro-batch
-replaces the published table with the full current result. Nothing is dropped for lateness.
-Re-running a micro-batch after a failure rewrites the same table, so publishing is idempotent.
+By default aggregations run in complete output mode: the state holds one row per group (event
+type, day, hour and product, or visit), late rows update groups already published, and each
+micro-batch replaces the published table with the full current result. Nothing is dropped for
+lateness. Re-running a micro-batch after a failure rewrites the same table, so publishing is
+idempotent. The hourly ranking and the visits also offer a watermark mode for endless feeds:
+finished groups are appended once and leave the state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shopflow.functions import day_label, parse_event_time
+from shopflow.functions import day_label, parse_event_time, utc_instant
 from shopflow.operators.ranking import top_k_per_group
 from shopflow.schema import RAW_EVENT_SCHEMA
 
 
+TOP_PRODUCTS_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("window_end", T.TimestampNTZType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("purchases", T.LongType()),
+    ]
+)
+VISITS_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("visit_start", T.TimestampNTZType()),
+        T.StructField("visit_end", T.TimestampNTZType()),
+        T.StructField("events", T.LongType()),
+    ]
+)
+
+
 def read_feed(spark: SparkSession, feed_path: str, files_per_batch: int | None = None) -> DataFrame:
     """The event feed as a stream: Parquet files landing in ``feed_path``, oldest first."""
     reader = spark.readStream.schema(RAW_EVENT_SCHEMA)
@@ -74,6 +98,11 @@ def stream_daily_purchase_trend(
     return spark.read.parquet(output_path)
 
 
+def _to_utc_wall_clock(instant: Column) -> Column:
+    epoch = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
 def stream_hourly_top_products(
     spark: SparkSession,
     feed_path: str,
@@ -81,32 +110,46 @@ def stream_hourly_top_products(
     checkpoint_path: str,
     k: int = 3,
     files_per_batch: int | None = 1,
+    watermark_delay: str | None = None,
 ) -> DataFrame:
-    """Top ``k`` purchased products per UTC hour window, ties by product id; late rows count.
+    """Top ``k`` purchased products per UTC hour window, ties by product id.
 
-    The stream keeps purchase counts per (hour, product); ranking happens on each batch's
-    complete result, where window functions are available.
+    Without ``watermark_delay`` (the default) the stream keeps purchase counts per (hour,
+    product) for the whole feed, so late rows always count, and each batch republishes the full
+    ranking. With a delay such as ``"2 days"``, an hour is ranked and appended once the
+    watermark passes its end and its state is dropped, which bounds the state for an endless
+    feed; rows later than the delay are then not counted.
     """
     feed = read_feed(spark, feed_path, files_per_batch)
     ts = parse_event_time(F.col("event_time"))
     purchases = feed.where(
         (F.col("event_type") == "purchase") & F.col("product_id").isNotNull() & ts.isNotNull()
-    ).select(ts.alias("ts"), "product_id")
-    counts = purchases.groupBy(F.window("ts", "1 hour").alias("w"), "product_id").agg(
+    ).select(utc_instant(ts).alias("at"), "product_id")
+    if watermark_delay is not None:
+        purchases = purchases.withWatermark("at", watermark_delay)
+    counts = purchases.groupBy(F.window("at", "1 hour").alias("w"), "product_id").agg(
         F.count(F.lit(1)).alias("purchases")
     )
 
-    def publish(batch: DataFrame, _epoch: int) -> None:
+    def ranked(batch: DataFrame) -> DataFrame:
         flat = batch.select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "product_id", "purchases"
+            _to_utc_wall_clock(F.col("w.start")).alias("window_start"),
+            _to_utc_wall_clock(F.col("w.end")).alias("window_end"),
+            "product_id",
+            "purchases",
         )
-        ranked = top_k_per_group(flat, ["window_start", "window_end"], "purchases", "product_id", k)
-        ranked.select(
-            "window_start", "window_end", F.col("rank").cast("int"), "product_id", "purchases"
-        ).write.mode("overwrite").parquet(output_path)
+        top = top_k_per_group(flat, ["window_start", "window_end"], "purchases", "product_id", k)
+        return top.select("window_start", "window_end", F.col("rank").cast("int"), "product_id", "purchases")
 
-    _run(counts, publish, checkpoint_path)
-    return spark.read.parquet(output_path)
+    if watermark_delay is None:
+        _run(counts, lambda batch, _epoch: ranked(batch).write.mode("overwrite").parquet(output_path), checkpoint_path)
+    else:
+        # Finalised hours arrive once each; a retried batch rewrites its own folder.
+        def append(batch: DataFrame, epoch: int) -> None:
+            ranked(batch).write.mode("overwrite").parquet(os.path.join(output_path, f"batch={epoch}"))
+
+        _run(counts, append, checkpoint_path, mode="append")
+    return spark.read.schema(TOP_PRODUCTS_SCHEMA).parquet(output_path).select(*TOP_PRODUCTS_SCHEMA.names)
 
 
 def stream_session_windows(
@@ -116,23 +159,37 @@ def stream_session_windows(
     checkpoint_path: str,
     gap: str = "30 minutes",
     files_per_batch: int | None = 1,
+    watermark_delay: str | None = None,
 ) -> DataFrame:
     """Visits per user from event times with an inactivity ``gap`` (events exactly the gap
-    apart share a visit); late rows can extend or merge visits already published."""
+    apart share a visit).
+
+    Without ``watermark_delay`` (the default) every visit stays in the state, late rows can
+    extend or merge visits already published, and each batch republishes all visits. With a
+    delay, a visit is appended once the watermark passes its end and its state is dropped,
+    which bounds the state for an endless feed; rows later than the delay are then not counted.
+    """
     feed = read_feed(spark, feed_path, files_per_batch)
     ts = parse_event_time(F.col("event_time"))
-    timed = feed.where(F.col("user_id").isNotNull() & ts.isNotNull()).select("user_id", ts.alias("ts"))
-    visits = timed.groupBy("user_id", F.session_window("ts", gap).alias("s")).agg(
-        F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"), F.count(F.lit(1)).alias("events")
+    timed = feed.where(F.col("user_id").isNotNull() & ts.isNotNull()).select(
+        "user_id", ts.alias("ts"), utc_instant(ts).alias("at")
     )
-
-    def publish(batch: DataFrame, _epoch: int) -> None:
-        batch.select("user_id", "visit_start", "visit_end", "events").write.mode("overwrite").parquet(
-            output_path
+    if watermark_delay is not None:
+        timed = timed.withWatermark("at", watermark_delay)
+    visits = timed.groupBy("user_id", F.session_window("at", gap).alias("s")).agg(
+        F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"), F.count(F.lit(1)).alias("events")
+    ).select("user_id", "visit_start", "visit_end", "events")
+
+    if watermark_delay is None:
+        _run(visits, _publish(output_path), checkpoint_path)
+    else:
+        _run(
+            visits,
+            lambda batch, epoch: batch.write.mode("overwrite").parquet(os.path.join(output_path, f"batch={epoch}")),
+            checkpoint_path,
+            mode="append",
         )
-
-    _run(visits, publish, checkpoint_path)
-    return spark.read.parquet(output_path)
+    return spark.read.schema(VISITS_SCHEMA).parquet(output_path).select(*VISITS_SCHEMA.names)
 
 
 # DuckDB statements of the final results over a table named shop_events, used in tests.
