@@ -1,8 +1,8 @@
 """Product graph analyses: importance of products in the graph of visitor moves, and sets of
 products carted or bought together.
 
-PageRank iterates a join and an aggregation over the edge table and checkpoints each
-iteration's ranks into the session's shared checkpoint folder. Frequent item sets use Spark ML's FP-Growth, which
+PageRank iterates a join and an aggregation over the edge table, chaining several steps per
+Spark job and checkpointing the rank vector between jobs into the session's shared folder. Frequent item sets use Spark ML's FP-Growth, which
 distributes conditional pattern bases by item instead of listing every subset of each basket.
 """
 
@@ -25,67 +25,64 @@ def pagerank(
     edges: DataFrame,
     damping: float = DAMPING,
     relative_error: float = 1e-3,
-    max_iterations: int = 500,
+    max_iterations: int = 1000,
+    iterations_per_job: int = 10,
 ) -> DataFrame:
     """``(product_id, rank)`` of a weighted directed graph given as ``(src, dst, weight)``.
 
     rank(v) = (1 - d) / N + d * (sum over u->v of rank(u) * w(u, v) / W(u) + D / N), where W(u) is
     u's total out-weight and D the total rank of nodes without out-edges. Ranks sum to 1.
 
-    The update is a contraction by ``d`` in L1, so after a step that changed the ranks by c in
-    L1 the distance to the fixed point is at most c * d / (1 - d). Every rank is at least
-    (1 - d) / N, so iterating until that bound is below ``relative_error * (1 - d) / N``
-    guarantees each rank within ``relative_error`` of the fixed point.
+    The job iterates x(v) <- (1 - d) / N + d * sum over u->v of x(u) * w(u, v) / W(u), which lets
+    the rank of dangling nodes leak away; because that rank is redistributed uniformly, just like
+    the teleport, the PageRank is exactly x / sum(x) at the fixed point. Each step reads the
+    previous vector once (a join with the edge table plus a zero-weight self edge per node, then
+    a sum per destination), so ``iterations_per_job`` steps are chained in one plan and then
+    checkpointed into the shared checkpoint folder.
 
-    Each iteration joins the edge table with the previous ranks and aggregates by destination;
-    the new ranks are checkpointed into the shared checkpoint folder, which keeps every
-    iteration's plan small and lets a lost executor recompute one iteration at most. The total
-    rank of dangling nodes and the change are one small aggregate per iteration.
+    x's update is a contraction by ``d`` in L1: after a step that changed x by c, x is within
+    e = c * d / (1 - d) of its fixed point. Every x(v) is at least (1 - d) / N and sum(x) at
+    least 1 - d, so stopping once e <= ``relative_error`` * (1 - d) / (N + 1) keeps every rank
+    within ``relative_error`` (relative) of the exact PageRank.
     """
     shared_work_dir(spark)  # makes sure a checkpoint folder is set
     edges = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    transitions = edges.join(out_weight, "src").select(
-        "src", "dst", (F.col("weight") / F.col("out_w")).alias("p")
-    ).checkpoint()
-    nodes = (
-        edges.select(F.col("src").alias("node"))
-        .union(edges.select(F.col("dst").alias("node")))
-        .distinct()
-        .join(out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-    ).checkpoint()
+    moves = edges.join(out_weight, "src").select(
+        "src", "dst", (F.col("weight") / F.col("out_w")).alias("p"), F.lit(False).alias("self")
+    )
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
+    selfs = nodes.select(
+        F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("self")
+    )
+    transitions = moves.unionByName(selfs).checkpoint()
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "product_id BIGINT, rank DOUBLE")
-    threshold = relative_error * (1 - damping) / n * (1 - damping) / damping
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for _ in range(max_iterations):
-        inflow = (
-            transitions.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
+    base = F.lit((1 - damping) / n)
+    threshold = relative_error * (1 - damping) / (n + 1) * (1 - damping) / damping
+
+    def step(x: DataFrame) -> DataFrame:
+        messages = transitions.join(x.select(F.col("node").alias("src"), "x"), "src")
+        return messages.groupBy(F.col("dst").alias("node")).agg(
+            (base + F.lit(damping) * F.sum(F.col("x") * F.col("p"))).alias("x"),
+            F.max(F.when(F.col("self"), F.col("x"))).alias("old"),
         )
-        base = F.lit((1 - damping) / n + damping * dangling / n)
-        new = (
-            ranks.select("node", "has_out", F.col("rank").alias("old"))
-            .join(inflow, "node", "left")
-            .select(
-                "node",
-                "has_out",
-                "old",
-                (base + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
-            )
-        ).checkpoint()
-        stats = new.agg(
-            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("change"),
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
-        ).first()
-        ranks, dangling = new.select("node", "has_out", "rank"), stats["dangling"]
-        if stats["change"] <= threshold:
+
+    x = nodes.select("node", F.lit(1.0 / n).alias("x"))
+    done = 0
+    while done < max_iterations:
+        for _ in range(min(iterations_per_job, max_iterations - done)):
+            x = step(x.select("node", "x"))
+            done += 1
+        x = x.checkpoint()
+        change = x.agg(F.sum(F.abs(F.col("x") - F.col("old")))).first()[0]
+        if change <= threshold:
             break
-    return ranks.select(F.col("node").alias("product_id"), "rank")
+    total = x.agg(F.sum("x").alias("total"))
+    return x.crossJoin(F.broadcast(total)).select(
+        F.col("node").alias("product_id"), (F.col("x") / F.col("total")).alias("rank")
+    )
 
 
 def product_pagerank(spark: SparkSession, events: DataFrame, damping: float = DAMPING) -> DataFrame:
