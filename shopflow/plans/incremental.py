@@ -1,11 +1,11 @@
 """Incremental ingest: each landed raw file is ingested exactly once, over any number of runs.
 
 A run lists the landed CSV files, drops those whose name is already in the ingested-files log,
-ingests the rest into a new batch folder of the event table and only then appends the files'
-names with the batch id to the log. A run stopped before its log rows are written leaves an
-uncommitted batch folder (``batch_id=<id>``) that readers ignore; the next run ingests those files again into a new
-batch. Rows of committed batches are never rewritten, and a file name that lands again later is
-skipped.
+ingests the rest into a new batch folder (``batch_id=<id>``) of the event table and only then
+appends the files' names with the batch id to the log. A run stopped before its log rows are
+written leaves an uncommitted batch folder that readers ignore; the next run ingests those files
+again into a new batch. Rows of committed batches are never rewritten, and a file name that
+lands again later is skipped.
 """
 
 from __future__ import annotations
