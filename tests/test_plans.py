@@ -1,6 +1,7 @@
 """Physical plans: filters and columns reach the scan, top-k avoids a global sort, no Python."""
 
 import os
+import re
 
 import pytest
 
@@ -44,3 +45,32 @@ def test_ordered_scan_does_not_partition_by_key_alone(spark, tables):
     # the row-level window is partitioned by user and hour bucket, never by user alone
     assert "hashpartitioning(user_id" in plan
     assert "Window [row_number()" not in plan or "_bucket" in plan
+
+
+READS = {
+    "activity_distribution": {"event_type"},
+    "top_categories": {"category_code"},
+    "top_brands": {"brand"},
+    "daily_purchase_trend": {"event_type", "event_time"},
+    "hourly_activity_profile": {"event_time", "event_type", "user_id"},
+    "daily_active_users": {"event_time", "event_type", "user_id"},
+    "category_code_id_conflicts": {"category_code", "category_id"},
+    "price_stats_by_category": {"category_code", "price"},
+    "revenue_by_brand": {"event_type", "brand", "price"},
+    "session_length_distribution": {"user_session"},
+    "sessionize_by_gap": {"event_time", "user_id"},
+    "price_change_history": {"event_time", "product_id", "price"},
+    "repeat_buyers": {"event_time", "event_type", "user_id"},
+    "approx_daily_unique_users": {"event_time", "user_id"},
+    "best_label_per_analysis": {"run_id", "suite_id", "label", "analysis", "seconds", "logged_at"},
+}
+
+
+@pytest.mark.parametrize("name", sorted(READS))
+def test_scans_read_only_needed_columns(spark, tables, name):
+    plan = _plan(getattr(jobs, name)(spark, tables))
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert schemas
+    for schema in schemas:
+        columns = {field.split(":")[0] for field in schema.split(",")}
+        assert columns <= READS[name], (name, columns)
