@@ -48,23 +48,25 @@ class VersionedTable:
         latest = max(log, key=lambda r: r.version)
         return latest.version, latest.path, applied
 
-    def read(self) -> DataFrame:
-        """The newest committed version (empty before the first batch)."""
-        _, path, _ = self._head()
+    def _read_version(self, path: str | None) -> DataFrame:
         if path is None:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(path)
 
+    def read(self) -> DataFrame:
+        """The newest committed version (empty before the first batch)."""
+        return self._read_version(self._head()[1])
+
     def is_applied(self, batch_id: str) -> bool:
         return batch_id in self._head()[2]
 
     def apply(self, batch_id: str, merge) -> bool:
         """Write ``merge(current) -> DataFrame`` as the next version unless ``batch_id`` was
         already applied. Returns whether the batch was applied now."""
-        version, _, applied = self._head()
+        version, path, applied = self._head()
         if batch_id in applied:
             return False
-        current = self.read()
+        current = self._read_version(path)
         target = os.path.join(self.root, f"v{version + 1:08d}-{uuid.uuid4().hex[:8]}")
         merge(current).select(*[f.name for f in self.schema]).write.mode("overwrite").parquet(target)
         commit = self.spark.createDataFrame([(version + 1, batch_id, target)], LOG_SCHEMA)

@@ -1,0 +1,31 @@
+"""Versioned tables: a batch applies once, and a batch that failed before its commit is invisible."""
+
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from shopflow.sources.versioned import VersionedTable, full_outer_merge
+from tests.helpers import rows
+
+
+def _add(current, batch):
+    return full_outer_merge(current, batch, ["k"], {"n": lambda o, n: o + n})
+
+
+def test_apply_once_and_invisible_failures(spark, scratch):
+    schema = "k STRING, n BIGINT"
+    table = VersionedTable(spark, os.path.join(scratch, "t"), spark.createDataFrame([], schema).schema)
+    b1 = spark.createDataFrame([("a", 1), (None, 2)], schema)
+    b2 = spark.createDataFrame([("a", 10), ("b", 5)], schema)
+    assert table.apply("b1", lambda cur: _add(cur, b1))
+    assert not table.apply("b1", lambda cur: _add(cur, b1))
+
+    def failing(cur):
+        return _add(cur, b2).withColumn("n", F.when(F.col("n") > 100, F.col("n")).otherwise(F.raise_error(F.lit("boom"))))
+
+    with pytest.raises(Exception):
+        table.apply("b2", failing)
+    assert sorted(rows(table.read()), key=str) == sorted([("a", 1), (None, 2)], key=str)
+    assert table.apply("b2", lambda cur: _add(cur, b2))
+    assert sorted(rows(table.read()), key=str) == sorted([("a", 11), ("b", 5), (None, 2)], key=str)
