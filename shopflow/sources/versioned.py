@@ -63,6 +63,8 @@ class VersionedTable:
     def apply(self, batch_id: str, merge) -> bool:
         """Write ``merge(current) -> DataFrame`` as the next version unless ``batch_id`` was
         already applied. Returns whether the batch was applied now."""
+        if not isinstance(batch_id, str):
+            raise TypeError("batch_id must be text, so that a repeated batch is recognised")
         version, path, applied = self._head()
         if batch_id in applied:
             return False
