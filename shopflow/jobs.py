@@ -334,3 +334,7 @@ def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def suite_comparison_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timings.suite_comparison_table(_timing_logs(spark, tables_dir))
+
+
+def product_cart_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.product_cart_abandonment(_events(spark, tables_dir))

@@ -200,3 +200,32 @@ SELECT v.product_id, count(*) AS viewed_sessions, count(c.fc) AS carted_sessions
 FROM v LEFT JOIN c USING (product_id, user_session) LEFT JOIN p USING (product_id, user_session)
 GROUP BY 1
 """
+
+
+def product_cart_abandonment(events: DataFrame) -> DataFrame:
+    """Per product: visits that carted it, how many of those never bought it in the visit, and
+    the share abandoned. One row per (product, visit) first, then a count per product."""
+    rows = events.where(
+        F.col("user_session").isNotNull()
+        & F.col("product_id").isNotNull()
+        & F.col("event_type").isin("cart", "purchase")
+    )
+    per_visit = rows.groupBy("product_id", "user_session").agg(
+        F.bool_or(_is_type("cart")).alias("carted"), F.bool_or(_is_type("purchase")).alias("bought")
+    )
+    carted = per_visit.where(F.col("carted"))
+    out = carted.groupBy("product_id").agg(
+        _count().alias("cart_sessions"), _count_if(~F.col("bought")).alias("abandoned_sessions")
+    )
+    return out.withColumn("abandonment_rate", F.col("abandoned_sessions") / F.col("cart_sessions"))
+
+
+PRODUCT_CART_ABANDONMENT_DUCKDB = """
+WITH v AS (SELECT product_id, user_session, bool_or(event_type = 'cart') AS carted,
+             bool_or(event_type = 'purchase') AS bought
+           FROM shop_events WHERE user_session IS NOT NULL AND product_id IS NOT NULL
+             AND event_type IN ('cart', 'purchase') GROUP BY 1, 2)
+SELECT product_id, count(*) AS cart_sessions, count(*) FILTER (WHERE NOT bought) AS abandoned_sessions,
+  count(*) FILTER (WHERE NOT bought) / count(*) AS abandonment_rate
+FROM v WHERE carted GROUP BY 1
+"""

@@ -34,6 +34,7 @@ UNORDERED = [
     (jobs.cart_abandonment_by_day, visits.DAILY_CART_ABANDONMENT_DUCKDB),
     (jobs.time_to_first_purchase, visits.FIRST_VIEW_TO_PURCHASE_DUCKDB),
     (jobs.ordered_product_funnel, visits.ORDERED_FUNNEL_DUCKDB),
+    (jobs.product_cart_abandonment, visits.PRODUCT_CART_ABANDONMENT_DUCKDB),
     (jobs.repeat_buyers, buyers.MULTI_DAY_BUYERS_DUCKDB),
     (jobs.new_vs_returning_buyers, buyers.NEW_AND_RETURNING_BUYERS_DUCKDB),
     (jobs.retention_cohorts, buyers.ACTIVITY_COHORTS_DUCKDB),
