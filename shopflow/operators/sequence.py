@@ -45,6 +45,10 @@ def ordered_segments(
     the key, NULL on the key's first) and ``number_col``: 1 + the number of distinct rows up to
     this one, after the key's first, where ``is_start`` holds. Carried columns must be among
     ``order``; ``bucket`` must not decrease as ``order`` increases. Keys must not be NULL.
+
+    Rows whose first order value is NULL are left out. They are dropped after the first window
+    rather than by the caller: a filter there is not pushed back into the scan, so an expensive
+    order expression (a parsed time) is evaluated once per row instead of twice.
     """
     carry = list(carry or order)
     part = [*keys, BUCKET]
@@ -70,6 +74,9 @@ def ordered_segments(
     rows = rows.withColumn("_inner_run", F.sum("_inner").over(running)).withColumn(
         "_inner_total", F.sum("_inner").over(whole)
     )
+    # NULL first order values sort first and form buckets of their own (their bucket is NULL
+    # too), so dropping them here leaves every other bucket's windows unchanged.
+    rows = rows.where(F.col(order[0]).isNotNull())
 
     summary = rows.where(F.col("_first")).select(
         *part,

@@ -24,9 +24,8 @@ def sessionize_by_gap(events: DataFrame, gap_seconds: int = GAP_SECONDS) -> Data
     """``(user_id, visit_no, visit_start, visit_end, events)``: visits per user, a new one
     starting after more than ``gap_seconds`` without events (exactly the gap continues)."""
     ts = event_timestamp(events)
-    rows = events.where(F.col("user_id").isNotNull() & ts.isNotNull()).select(
-        "user_id", ts.alias("ts")
-    )
+    # Rows without a parseable time are dropped inside the ordered scan (see its notes).
+    rows = events.where(F.col("user_id").isNotNull()).select("user_id", ts.alias("ts"))
     # Equal times always share a visit: the scan works on one row per (user, time) with a count.
     numbered = ordered_segments(
         rows,
@@ -48,9 +47,9 @@ def price_change_history(events: DataFrame) -> DataFrame:
     """``(product_id, valid_from, price, valid_to, observations)``: maximal runs of equal
     price per product in (time, price) order; ``valid_to`` is the next run's start."""
     ts = event_timestamp(events)
-    rows = events.where(
-        F.col("product_id").isNotNull() & F.col("price").isNotNull() & ts.isNotNull()
-    ).select("product_id", ts.alias("ts"), "price")
+    rows = events.where(F.col("product_id").isNotNull() & F.col("price").isNotNull()).select(
+        "product_id", ts.alias("ts"), "price"
+    )
     numbered = ordered_segments(
         rows,
         keys=["product_id"],
@@ -81,9 +80,9 @@ def product_next_view_transitions(events: DataFrame) -> DataFrame:
     """``(from_product, to_product, transitions)``: consecutive different products within a
     visit, over the visit's distinct (time, product) pairs in (time, product) order."""
     ts = event_timestamp(events)
-    rows = events.where(
-        F.col("user_session").isNotNull() & F.col("product_id").isNotNull() & ts.isNotNull()
-    ).select("user_session", ts.alias("ts"), "product_id")
+    rows = events.where(F.col("user_session").isNotNull() & F.col("product_id").isNotNull()).select(
+        "user_session", ts.alias("ts"), "product_id"
+    )
     steps = ordered_segments(
         rows,
         keys=["user_session"],
