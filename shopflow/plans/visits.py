@@ -104,8 +104,10 @@ def cart_abandonment_by_day(events: DataFrame) -> DataFrame:
 
 def time_to_first_purchase(events: DataFrame) -> DataFrame:
     """Per visit with a timed view and a timed purchase: both first times and seconds between."""
-    rows = events.where(F.col("user_session").isNotNull()).withColumn("ts", event_timestamp(events))
-    rows = rows.where(F.col("ts").isNotNull() & F.col("event_type").isin("view", "purchase"))
+    rows = events.where(
+        F.col("user_session").isNotNull() & F.col("event_type").isin("view", "purchase")
+    ).withColumn("ts", event_timestamp(events))
+    # The minimums skip NULL times, so no separate filter (which would parse the text twice).
     per_visit = rows.groupBy("user_session").agg(
         _min_time_if(_is_type("view")).alias("first_view"),
         _min_time_if(_is_type("purchase")).alias("first_purchase"),
@@ -126,10 +128,11 @@ def ordered_product_funnel(events: DataFrame) -> DataFrame:
     spread over its visits and no second scan or join is needed.
     """
     ts = event_timestamp(events)
+    # Rows without a parseable time never satisfy a time comparison and are skipped by the
+    # minimums, so they need no filter of their own (which would parse the text twice).
     rows = events.where(
         F.col("user_session").isNotNull()
         & F.col("product_id").isNotNull()
-        & ts.isNotNull()
         & F.col("event_type").isin("view", "cart", "purchase")
     ).select("product_id", "user_session", "event_type", ts.alias("ts"))
     visit = Window.partitionBy("product_id", "user_session")
