@@ -37,6 +37,7 @@ def ordered_segments(
     number_col: str = "segment",
     weight_col: str = "n",
     prev_prefix: str = "prev_",
+    next_prefix: str | None = None,
 ) -> DataFrame:
     """Number the segments of each key's rows in ``order``.
 
@@ -46,6 +47,9 @@ def ordered_segments(
     this one, after the key's first, where ``is_start`` holds. Carried columns must be among
     ``order``; ``bucket`` must not decrease as ``order`` increases. Keys must not be NULL.
 
+    With ``next_prefix`` (for example ``"next_"``) each carried column also gets the value on the
+    next distinct row of the key (NULL on its last), stitched across buckets the same way.
+
     Rows whose first order value is NULL are left out. They are dropped after the first window
     rather than by the caller: a filter there is not pushed back into the scan, so an expensive
     order expression (a parsed time) is evaluated once per row instead of twice.
@@ -63,12 +67,16 @@ def ordered_segments(
     whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_first", F.row_number().over(within) == 1)
+    if next_prefix is not None:
+        rows = rows.withColumn("_last", F.row_number().over(within) == F.count(F.lit(1)).over(whole))
     for c in carry:
         rows = (
             rows.withColumn(f"_lag_{c}", F.lag(c).over(within))
             .withColumn(f"_head_{c}", F.first(c).over(whole))
             .withColumn(f"_tail_{c}", F.last(c).over(whole))
         )
+        if next_prefix is not None:
+            rows = rows.withColumn(f"_lead_{c}", F.lead(c).over(within))
     inner = is_start(lambda c: F.col(f"_lag_{c}"), F.col)
     rows = rows.withColumn("_inner", F.when(F.col("_first"), F.lit(0)).otherwise(inner.cast("int")))
     rows = rows.withColumn("_inner_run", F.sum("_inner").over(running)).withColumn(
@@ -86,6 +94,8 @@ def ordered_segments(
     )
     by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
     summary = summary.withColumn("_prev_tail", F.lag("_tail").over(by_bucket))
+    if next_prefix is not None:
+        summary = summary.withColumn("_next_head", F.lead("_head").over(by_bucket))
     head_start = is_start(lambda c: F.col(f"_prev_tail.{c}"), lambda c: F.col(f"_head.{c}"))
     summary = summary.withColumn(
         "_head_start", F.when(F.col("_prev_tail").isNull(), F.lit(1)).otherwise(head_start.cast("int"))
@@ -94,6 +104,7 @@ def ordered_segments(
     summary = summary.select(
         *part,
         "_prev_tail",
+        *(["_next_head"] if next_prefix is not None else []),
         "_head_start",
         F.coalesce(F.sum(F.col("_inner_total") + F.col("_head_start")).over(earlier), F.lit(0)).alias(
             "_before"
@@ -106,7 +117,15 @@ def ordered_segments(
             f"{prev_prefix}{c}",
             F.when(F.col("_first"), F.col(f"_prev_tail.{c}")).otherwise(F.col(f"_lag_{c}")),
         )
+        if next_prefix is not None:
+            joined = joined.withColumn(
+                f"{next_prefix}{c}",
+                F.when(F.col("_last"), F.col(f"_next_head.{c}")).otherwise(F.col(f"_lead_{c}")),
+            )
     joined = joined.withColumn(
         number_col, F.col("_before") + F.col("_head_start") + F.col("_inner_run")
     )
-    return joined.select(*keys, *order, weight_col, *[f"{prev_prefix}{c}" for c in carry], number_col)
+    nexts = [f"{next_prefix}{c}" for c in carry] if next_prefix is not None else []
+    return joined.select(
+        *keys, *order, weight_col, *[f"{prev_prefix}{c}" for c in carry], *nexts, number_col
+    )

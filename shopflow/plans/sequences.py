@@ -54,26 +54,22 @@ def price_change_history(events: DataFrame) -> DataFrame:
         rows,
         keys=["product_id"],
         order=["ts", "price"],
-        carry=["price"],
+        carry=["ts", "price"],
         bucket=_hour_bucket(),
         is_start=lambda prev, cur: prev("price").isNull() | (cur("price") != prev("price")),
         number_col="period",
+        next_prefix="next_",
     )
+    # A period ends where the next row has another price; that row's time closes it. The last
+    # period of a product has no next row, so its valid_to stays NULL.
+    ends = F.col("next_price").isNotNull() & (F.col("next_price") != F.col("price"))
     periods = numbered.groupBy("product_id", "period").agg(
         F.min("ts").alias("valid_from"),
         F.max("price").alias("price"),
+        F.max(F.when(ends, F.col("next_ts"))).alias("valid_to"),
         F.sum("n").cast("bigint").alias("observations"),
     )
-    # valid_to is the start of period + 1: an equi-join on (product, period), so a product with
-    # many periods spreads over many tasks.
-    following = periods.select(
-        "product_id",
-        (F.col("period") - 1).alias("period"),
-        F.col("valid_from").alias("valid_to"),
-    )
-    return periods.join(following, ["product_id", "period"], "left").select(
-        "product_id", "valid_from", "price", "valid_to", "observations"
-    )
+    return periods.select("product_id", "valid_from", "price", "valid_to", "observations")
 
 
 def product_next_view_transitions(events: DataFrame) -> DataFrame:

@@ -68,3 +68,19 @@ def test_previous_values_cross_empty_buckets(spark):
     )
     got = sorted((r.ts, r.price, r.prev_price, r.period) for r in out.collect())
     assert [(p, q, n) for _, p, q, n in got] == [(1.0, None, 1), (1.0, 1.0, 1), (2.0, 1.0, 2), (2.0, 2.0, 2), (1.0, 2.0, 3)]
+
+
+def test_next_values_cross_empty_buckets(spark):
+    # made-up times for two keys, with empty hours between rows
+    data = [(1, BASE + dt.timedelta(hours=h)) for h in (0, 0.5, 7, 30)] + [(2, BASE)]
+    df = spark.createDataFrame(data, "k BIGINT, ts TIMESTAMP_NTZ")
+    out = ordered_segments(
+        df, keys=["k"], order=["ts"], bucket=F.date_trunc("hour", F.col("ts")),
+        is_start=lambda prev, cur: prev("ts").isNull(), next_prefix="next_",
+    )
+    got = sorted((r.k, r.ts, r.prev_ts, r.next_ts) for r in out.collect())
+    times = [t for _, t in data[:4]]
+    assert got == [
+        (1, times[0], None, times[1]), (1, times[1], times[0], times[2]),
+        (1, times[2], times[1], times[3]), (1, times[3], times[2], None), (2, BASE, None, None),
+    ]
