@@ -111,7 +111,13 @@ def ordered_segments(
         ),
     )
 
-    joined = rows.join(summary, part)
+    # A null-safe condition keeps Catalyst from inferring "bucket IS NOT NULL" and pushing it into
+    # the scan, which would parse the order expression again and stop both branches from
+    # sharing one exchange.
+    r, b = rows.alias("_r"), summary.alias("_s")
+    joined = r.join(b, [r[c].eqNullSafe(b[c]) for c in part]).select(
+        "_r.*", *[F.col(f"_s.{c}") for c in summary.columns if c not in part]
+    )
     for c in carry:
         joined = joined.withColumn(
             f"{prev_prefix}{c}",
