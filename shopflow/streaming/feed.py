@@ -41,7 +41,11 @@ VISITS_SCHEMA = T.StructType(
 
 
 def read_feed(spark: SparkSession, feed_path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The event feed as a stream: Parquet files landing in ``feed_path``, oldest first."""
+    """The event feed as a stream: Parquet files landing in ``feed_path``, oldest first.
+
+    ``files_per_batch`` caps the files per micro-batch; by default each trigger takes every
+    file that has landed.
+    """
     reader = spark.readStream.schema(RAW_EVENT_SCHEMA)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -67,7 +71,7 @@ def _run(stream: DataFrame, publish, checkpoint_path: str, mode: str = "complete
 
 
 def stream_activity_counts(
-    spark: SparkSession, feed_path: str, output_path: str, checkpoint_path: str, files_per_batch: int | None = 1
+    spark: SparkSession, feed_path: str, output_path: str, checkpoint_path: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """``(event_type, event_count)`` over all rows seen so far, republished after every batch."""
     counts = read_feed(spark, feed_path, files_per_batch).groupBy("event_type").agg(
@@ -78,7 +82,7 @@ def stream_activity_counts(
 
 
 def stream_daily_purchase_trend(
-    spark: SparkSession, feed_path: str, output_path: str, checkpoint_path: str, files_per_batch: int | None = 1
+    spark: SparkSession, feed_path: str, output_path: str, checkpoint_path: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """``(event_date, purchase_count)`` per UTC day (NULL day for unparseable times); late
     rows update days already published."""
@@ -109,7 +113,7 @@ def stream_hourly_top_products(
     output_path: str,
     checkpoint_path: str,
     k: int = 3,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     watermark_delay: str | None = None,
 ) -> DataFrame:
     """Top ``k`` purchased products per UTC hour window, ties by product id.
@@ -158,7 +162,7 @@ def stream_session_windows(
     output_path: str,
     checkpoint_path: str,
     gap: str = "30 minutes",
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     watermark_delay: str | None = None,
 ) -> DataFrame:
     """Visits per user from event times with an inactivity ``gap`` (events exactly the gap

@@ -26,7 +26,7 @@ def stream_dedup_events(
     output_path: str,
     checkpoint_path: str,
     delay_seconds: int = 3 * 24 * 3600,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Publish each feed row once: a row equal to one already published (all nine columns,
     NULL equal to NULL, text exact) is dropped while its event time is within the watermark.
@@ -100,7 +100,7 @@ def stream_late_event_audit(
     output_path: str,
     checkpoint_path: str,
     delay_seconds: int = 2 * 3600,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Split the feed into on-time rows and rows whose event time is already behind the
     watermark (largest event time of earlier batches minus ``delay_seconds``) when they arrive.

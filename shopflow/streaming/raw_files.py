@@ -19,7 +19,7 @@ def stream_ingest_raw_files(
     landing_path: str,
     output_path: str,
     checkpoint_path: str,
-    files_per_batch: int | None = 8,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Ingest every CSV file that has landed under ``landing_path`` and not been ingested yet;
     returns the event table at ``output_path``."""
