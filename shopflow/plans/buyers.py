@@ -20,18 +20,26 @@ def _count() -> Column:
     return F.count(F.lit(1))
 
 
-def _timed_purchases(events: DataFrame) -> DataFrame:
+def _purchase_days(events: DataFrame) -> DataFrame:
+    """Distinct (user, purchase day); the day is NULL for rows whose time does not parse.
+
+    NULL days are kept here and skipped later by NULL-ignoring aggregates or a filter above a
+    window: a filter on the parsed day at this point would be pushed into the scan and parse
+    the time text a second time.
+    """
     ts = event_timestamp(events)
-    return events.where(
-        (F.col("event_type") == "purchase") & F.col("user_id").isNotNull() & ts.isNotNull()
-    ).select("user_id", F.to_date(ts).alias("day"))
+    return (
+        events.where((F.col("event_type") == "purchase") & F.col("user_id").isNotNull())
+        .select("user_id", F.to_date(ts).alias("day"))
+        .distinct()
+    )
 
 
 def repeat_buyers(events: DataFrame) -> DataFrame:
     """Users who purchased on two or more UTC days, with their first and last purchase days."""
-    days = _timed_purchases(events).distinct()
+    days = _purchase_days(events)
     out = days.groupBy("user_id").agg(
-        _count().alias("purchase_days"), F.min("day").alias("first"), F.max("day").alias("last")
+        F.count("day").alias("purchase_days"), F.min("day").alias("first"), F.max("day").alias("last")
     )
     return out.where(F.col("purchase_days") >= 2).select(
         "user_id",
@@ -43,8 +51,9 @@ def repeat_buyers(events: DataFrame) -> DataFrame:
 
 def new_vs_returning_buyers(events: DataFrame) -> DataFrame:
     """Per purchase day: buyers whose first purchase day it is, and buyers who bought before."""
-    days = _timed_purchases(events).distinct()
+    days = _purchase_days(events)
     joined = days.withColumn("first_day", F.min("day").over(Window.partitionBy("user_id")))
+    joined = joined.where(F.col("day").isNotNull())
     out = joined.groupBy("day").agg(
         F.count(F.when(F.col("day") == F.col("first_day"), 1)).alias("new_buyers"),
         F.count(F.when(F.col("day") > F.col("first_day"), 1)).alias("returning_buyers"),
@@ -55,14 +64,17 @@ def new_vs_returning_buyers(events: DataFrame) -> DataFrame:
 def retention_cohorts(events: DataFrame) -> DataFrame:
     """``(cohort_date, day_offset, active_users, cohort_size)`` by each user's first active day."""
     ts = event_timestamp(events)
+    # NULL days stay until after the window (see _purchase_days for why).
     days = (
-        events.where(F.col("user_id").isNotNull() & ts.isNotNull())
+        events.where(F.col("user_id").isNotNull())
         .select("user_id", F.to_date(ts).alias("day"))
         .distinct()
     )
-    activity = days.select(
-        "user_id", "day", F.min("day").over(Window.partitionBy("user_id")).alias("cohort")
-    ).select("cohort", F.datediff(F.col("day"), F.col("cohort")).alias("day_offset"))
+    activity = (
+        days.select("user_id", "day", F.min("day").over(Window.partitionBy("user_id")).alias("cohort"))
+        .where(F.col("day").isNotNull())
+        .select("cohort", F.datediff(F.col("day"), F.col("cohort")).alias("day_offset"))
+    )
     active = activity.groupBy("cohort", "day_offset").agg(_count().alias("active_users"))
     # Every user of a cohort is active on the cohort day, so offset 0 gives the cohort size.
     size = F.max(F.when(F.col("day_offset") == 0, F.col("active_users"))).over(
