@@ -117,13 +117,27 @@ def column_null_profile(events: DataFrame) -> DataFrame:
     )
 
 
+def timed_groups(grouped: DataFrame) -> DataFrame:
+    """Drop the group of rows without a parseable time from an aggregate that counted them in
+    ``_timed`` (``count(ts)``).
+
+    Filtering on the NULL-ignoring count, which Catalyst cannot push below the aggregation,
+    keeps the time text parsed once per row; a filter on the time itself would be pushed into
+    the scan and parse it again.
+    """
+    return grouped.where(F.col("_timed") > 0).drop("_timed")
+
+
 def hourly_activity_profile(events: DataFrame) -> DataFrame:
     """``(hour, events, purchases, users)`` per UTC hour over rows with a parseable time."""
-    timed = with_time(events).where(F.col("ts").isNotNull())
-    return timed.groupBy(hour_of_day(F.col("ts")).alias("hour")).agg(
-        _count().alias("events"),
-        _count_if(F.col("event_type") == "purchase").alias("purchases"),
-        F.count_distinct("user_id").alias("users"),
+    timed = with_time(events)
+    return timed_groups(
+        timed.groupBy(hour_of_day(F.col("ts")).alias("hour")).agg(
+            _count().alias("events"),
+            _count_if(F.col("event_type") == "purchase").alias("purchases"),
+            F.count_distinct("user_id").alias("users"),
+            F.count("ts").alias("_timed"),
+        )
     )
 
 
@@ -132,9 +146,12 @@ def daily_active_users(events: DataFrame) -> DataFrame:
 
     Deduplicates to one row per (day, user) first, so the second aggregation counts plain rows.
     """
-    timed = with_time(events).where(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
-    per_user_day = timed.groupBy(day_label(F.col("ts")).alias("event_date"), "user_id").agg(
-        F.bool_or(F.col("event_type") == "purchase").alias("bought")
+    timed = with_time(events).where(F.col("user_id").isNotNull())
+    per_user_day = timed_groups(
+        timed.groupBy(day_label(F.col("ts")).alias("event_date"), "user_id").agg(
+            F.bool_or(F.col("event_type") == "purchase").alias("bought"),
+            F.count("ts").alias("_timed"),
+        )
     )
     return per_user_day.groupBy("event_date").agg(
         _count().alias("active_users"), _count_if(F.col("bought")).alias("buyers")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions import day_label, event_timestamp
+from shopflow.plans.activity import timed_groups
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000  # rank error at most n / accuracy
@@ -20,11 +21,12 @@ QUANTILE_ACCURACY = 10_000  # rank error at most n / accuracy
 
 def approx_daily_unique_users(events: DataFrame) -> DataFrame:
     """``(event_date, approx_users)``: estimated distinct users per UTC day."""
-    ts = event_timestamp(events)
-    rows = events.where(F.col("user_id").isNotNull() & ts.isNotNull())
-    return rows.groupBy(day_label(ts).alias("event_date")).agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("approx_users")
+    rows = events.where(F.col("user_id").isNotNull()).withColumn("ts", event_timestamp(events))
+    per_day = rows.groupBy(day_label(F.col("ts")).alias("event_date")).agg(
+        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("approx_users"),
+        F.count("ts").alias("_timed"),
     )
+    return timed_groups(per_day)
 
 
 def approx_distinct_buyers_per_product(events: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions import day_label, event_timestamp
 from shopflow.operators.ranking import top_k_per_group
+from shopflow.plans.activity import timed_groups
 from shopflow.plans.analyses import EVENT_DAY_DUCKDB
 
 
@@ -150,8 +151,10 @@ def top_brands_per_day(events: DataFrame, k: int = 5) -> DataFrame:
     """``(event_date, rank, brand, events)``: the ``k`` busiest brands per UTC day."""
     ts = event_timestamp(events)
     rows = events.where(F.col("brand").isNotNull()).select(day_label(ts).alias("event_date"), "brand")
-    counts = rows.where(F.col("event_date").isNotNull()).groupBy("event_date", "brand").agg(
-        _count().alias("events")
+    counts = timed_groups(
+        rows.groupBy("event_date", "brand").agg(
+            _count().alias("events"), F.count("event_date").alias("_timed")
+        )
     )
     ranked = top_k_per_group(counts, ["event_date"], "events", "brand", k)
     return ranked.select("event_date", F.col("rank").cast("int"), "brand", "events")
