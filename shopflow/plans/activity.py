@@ -64,18 +64,23 @@ def daily_activity_pivot(events: DataFrame) -> DataFrame:
 
 
 def event_time_quality(events: DataFrame, month_start: str = "2024-10-01", month_end: str = "2024-10-31") -> DataFrame:
-    """Exactly four rows ``(kind, rows)``: in_month, outside_month, invalid, missing."""
-    ts = event_timestamp(events)
-    day = F.to_date(ts)
+    """Exactly four rows ``(kind, rows)``: in_month, outside_month, invalid, missing.
+
+    The kind of each row is computed once in a projection (the parsed time is referenced by
+    several conditions, so Catalyst keeps it a separate, once-evaluated column) and counted by
+    condition in one global aggregate.
+    """
+    parsed = events.select(F.col("event_time").alias("raw"), event_timestamp(events).alias("ts"))
+    day = F.to_date(F.col("ts"))
     in_month = day.between(F.lit(month_start).cast("date"), F.lit(month_end).cast("date"))
-    raw = F.col("event_time")
-    counts = events.agg(
-        _count_if(ts.isNotNull() & in_month).alias("in_month"),
-        _count_if(ts.isNotNull() & ~in_month).alias("outside_month"),
-        _count_if(raw.isNotNull() & ts.isNull()).alias("invalid"),
-        _count_if(raw.isNull()).alias("missing"),
+    kind = (
+        F.when(F.col("raw").isNull(), "missing")
+        .when(F.col("ts").isNull(), "invalid")
+        .when(in_month, "in_month")
+        .otherwise("outside_month")
     )
     kinds = ["in_month", "outside_month", "invalid", "missing"]
+    counts = parsed.select(kind.alias("kind")).agg(*[_count_if(F.col("kind") == k).alias(k) for k in kinds])
     return counts.select(
         F.explode(
             F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("rows")) for k in kinds])
@@ -160,12 +165,13 @@ def daily_active_users(events: DataFrame) -> DataFrame:
 
 def weekday_hour_purchase_matrix(events: DataFrame) -> DataFrame:
     """One row per ISO weekday with purchases; ``h00`` .. ``h23`` purchases per UTC hour."""
-    timed = with_time(events).where(
-        (F.col("event_type") == "purchase") & F.col("ts").isNotNull()
-    )
+    timed = with_time(events.where(F.col("event_type") == "purchase"))
     hour = hour_of_day(F.col("ts"))
-    return timed.groupBy(iso_weekday(F.col("ts")).cast("int").alias("weekday")).agg(
-        *[_count_if(hour == h).alias(f"h{h:02d}") for h in range(24)]
+    return timed_groups(
+        timed.groupBy(iso_weekday(F.col("ts")).cast("int").alias("weekday")).agg(
+            *[_count_if(hour == h).alias(f"h{h:02d}") for h in range(24)],
+            F.count("ts").alias("_timed"),
+        )
     )
 
 

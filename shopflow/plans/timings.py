@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions import day_label, event_timestamp
 from shopflow.operators.compare import compare_measurements
+from shopflow.plans.activity import timed_groups
 from shopflow.plans.analyses import EVENT_DAY_DUCKDB
 from shopflow.schema import TIMING_SCHEMA
 from shopflow.sources.labelled import read_labelled_csv, tagged_union
@@ -145,11 +146,11 @@ def timing_summary_by_label(logs: DataFrame) -> DataFrame:
 
 def daily_counts_by_type(events: DataFrame, event_type: str) -> DataFrame:
     """``(event_date, n)``: rows of one exact event type per parseable UTC day, as DOUBLE."""
-    ts = event_timestamp(events)
-    rows = events.where((F.col("event_type") == event_type) & ts.isNotNull())
-    return rows.groupBy(day_label(ts).alias("event_date")).agg(
-        F.count(F.lit(1)).cast("double").alias("n")
+    rows = events.where(F.col("event_type") == event_type).withColumn("ts", event_timestamp(events))
+    per_day = rows.groupBy(day_label(F.col("ts")).alias("event_date")).agg(
+        F.count(F.lit(1)).cast("double").alias("n"), F.count("ts").alias("_timed")
     )
+    return timed_groups(per_day)
 
 
 def daily_conversion_comparison(events: DataFrame) -> DataFrame:
