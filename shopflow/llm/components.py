@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.llm.intermediate import checkpointed
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Rows (node, component) for every node of ``links`` (columns a, b, numbers); the component is
@@ -15,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     the graph's size. Each round is checkpointed; links stay distributed, also those of a hub.
     """
     links = links.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
-    links = links.checkpoint()
+    links = checkpointed(links)
     known = None
     while True:
         both = links.unionByName(links.selectExpr("b AS a", "a AS b"))
@@ -23,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         larger = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         smallest = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(smallest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = smaller.unionByName(smallest.withColumnRenamed("m", "b")).distinct().checkpoint()
+        links = checkpointed(smaller.unionByName(smallest.withColumnRenamed("m", "b")).distinct())
         # Sums of hashes tell whether the set of links changed.
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == known:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.components import connected_components
+from shopflow.llm.intermediate import checkpointed
 from shopflow.llm.text_functions import per_text
 
 TREES, DEPTH = 12, 8
@@ -161,7 +162,7 @@ def near_duplicate_groups(
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    signed = texts.select("id", _signatures(shingle_words)("text").alias("s")).select("id", "s.*").checkpoint()
+    signed = checkpointed(texts.select("id", _signatures(shingle_words)("text").alias("s")).select("id", "s.*"))
     classes = (
         signed.where("content IS NOT NULL AND id IS NOT NULL")
         .groupBy("content")
@@ -180,7 +181,7 @@ def near_duplicate_groups(
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     forest = entries.select("t.*", "sketch", "id").repartitionByRange(partitions, *keys)
     near = forest.sortWithinPartitions(*keys).mapInArrow(_neighbours(similarity), "a long, b long, score double")
-    pairs = near.groupBy("a", "b").agg(F.max("score").alias("score")).checkpoint()
+    pairs = checkpointed(near.groupBy("a", "b").agg(F.max("score").alias("score")))
 
     shingles = per_text(
         lambda: lambda text: shingle_hashes(_words(text), shingle_words).view(np.int64),
@@ -188,14 +189,14 @@ def near_duplicate_groups(
         pa.list_(pa.int64()),
     )
     wanted = pairs.selectExpr("explode(array(a, b)) AS id").distinct()
-    sets = texts.join(wanted, "id").dropDuplicates(["id"]).select("id", shingles("text").alias("shingles")).checkpoint()
+    sets = checkpointed(texts.join(wanted, "id").dropDuplicates(["id"]).select("id", shingles("text").alias("shingles")))
 
     # A few candidates of each document, likely ones first and else at random, connect most of a group.
     order = F.struct((F.col("score") < similarity).alias("unlikely"), F.xxhash64("a", "b").alias("draw"), "a", "b")
     each = pairs.select(F.explode(F.array("a", "b")).alias("id"), order.alias("pair"))
     few = each.groupBy("id").agg(F.slice(F.sort_array(F.collect_list("pair")), 1, FIRST_CHECKS).alias("pairs"))
     chosen = few.select(F.explode("pairs").alias("pair")).select("pair.a", "pair.b").distinct()
-    links = _confirmed(chosen, sets, similarity).checkpoint()
+    links = checkpointed(_confirmed(chosen, sets, similarity))
     groups = connected_components(links)
     a = groups.select(F.col("node").alias("a"), F.col("component").alias("a_group"))
     b = groups.select(F.col("node").alias("b"), F.col("component").alias("b_group"))
@@ -205,7 +206,7 @@ def near_duplicate_groups(
         .where("coalesce(a_group, a) <> coalesce(b_group, b)")
         .join(chosen, ["a", "b"], "left_anti")
     )
-    more = _confirmed(apart, sets, similarity).checkpoint()
+    more = checkpointed(_confirmed(apart, sets, similarity))
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
     groups = groups.select(F.col("node").alias("class_id"), "component")

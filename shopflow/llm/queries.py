@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from shopflow.llm import (
     byte_bpe,
+    decontamination,
     language_id,
     near_duplicates,
     page_text,
     personal_data,
+    repeated_passages,
     secret_scan,
     toxicity,
+    vector_search,
 )
 from shopflow.sources.tables import read_table
 
@@ -121,3 +124,21 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("group_id").alias("component_id"),
         (F.col("doc_id") == F.col("group_id")).alias("kept"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, one row for each pair."""
+    docs = read_table(spark, tables_dir, "documents")
+    return decontamination.find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    return vector_search.nearest(embeddings, F.col("vec_id") % 20 == 0, k=20)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's words after removing passages of 20 words that occur earlier."""
+    left = repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
