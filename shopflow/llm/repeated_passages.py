@@ -28,7 +28,7 @@ from pyspark.sql.functions import arrow_udf
 
 ROUNDS = 2
 #: Words that are recompressed together; bounds a task's memory.
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 1_000_000
 #: Bytes kept of a window's hash; its symbol's surroundings identify it further.
 HASH_BYTES = 6
 
