@@ -31,7 +31,7 @@ from shopflow.llm.word_split import SPLIT_PATTERN, split_words
 
 #: Words a block holds before it is closed; bounds the memory of splitting and reassembly.
 BLOCK_WORDS = 8_000_000
-#: Texts split at once.
+#: Texts split, reassembled or decoded at once.
 SLICE = 1_000
 
 
@@ -151,12 +151,15 @@ def _reassemble(rows: pa.Table) -> pa.Table:
     texts = _unpacked(next(t for t in rows["texts"] if t.is_valid))
     positions = _numbers(_unpacked(next(t for t in rows["positions"] if t.is_valid)))
     ids = words["ids"].combine_chunks().take(pa.array(np.argsort(_numbers(words))))
-    in_order = ids.take(pa.array(positions))
-    word_ends = np.concatenate(([0], np.cumsum(pc.list_value_length(in_order).to_numpy())))
     text_ends = np.concatenate(([0], np.cumsum(texts["n"].to_numpy())))
-    offsets = pa.array(word_ends[text_ends].astype(np.int32))
-    tokens = pa.ListArray.from_arrays(offsets, in_order.flatten())
-    return pa.table({"id": texts["id"], "token_ids": tokens})
+    tokens = []
+    for first in range(0, len(texts), SLICE):
+        ends = text_ends[first : first + SLICE + 1]
+        in_order = ids.take(pa.array(positions[ends[0] : ends[-1]]))
+        word_ends = np.concatenate(([0], np.cumsum(pc.list_value_length(in_order).to_numpy())))
+        offsets = pa.array(word_ends[ends - ends[0]].astype(np.int32))
+        tokens.append(pa.ListArray.from_arrays(offsets, in_order.flatten()))
+    return pa.table({"id": texts["id"], "token_ids": pa.chunked_array(tokens)})
 
 
 def encode(
@@ -187,14 +190,17 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], ids_column: str = "token_
     """
     by_id = sorted(ranks, key=ranks.get)
 
+    def joined(ids: pa.ListArray, token_bytes: pa.Array) -> pa.Array:
+        pieces = token_bytes.take(ids.flatten())
+        ends = np.concatenate(([0], np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy())))
+        texts = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pieces)
+        return pc.if_else(ids.is_valid(), pc.binary_join(texts, b""), pa.scalar(None, pa.binary()))
+
     def join_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token_bytes = pa.array(by_id, pa.binary())
         for ids in batches:
-            pieces = token_bytes.take(ids.flatten())
-            ends = np.concatenate(([0], np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy())))
-            offsets = pa.array(ends.astype(np.int32))
-            joined = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b"")
-            yield pc.if_else(ids.is_valid(), joined, pa.scalar(None, pa.binary()))
+            parts = [joined(ids.slice(k, SLICE), token_bytes) for k in range(0, len(ids), SLICE)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     return tokens.withColumn("decoded", arrow_udf(join_bytes, "binary")(F.col(ids_column)))
 
