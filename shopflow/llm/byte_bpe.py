@@ -32,7 +32,7 @@ from shopflow.llm.word_split import SPLIT_PATTERN, split_words
 #: Words a block holds before it is closed; bounds the memory of splitting and reassembly.
 BLOCK_WORDS = 8_000_000
 #: Texts split, reassembled or decoded at once.
-SLICE = 1_000
+SLICE = 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -65,12 +65,15 @@ def _numbers(planes: pa.Table) -> np.ndarray:
 
 def _number_words(words: list[pa.StringArray]) -> tuple[np.ndarray, pa.StringArray]:
     """Each word's number, and the distinct words by number, the most frequent first."""
-    coded = pa.chunked_array(words).combine_chunks().dictionary_encode()
-    codes = coded.indices.to_numpy()
-    by_count = np.argsort(-np.bincount(codes, minlength=len(coded.dictionary)), kind="stable")
+    coded = pa.chunked_array(words).dictionary_encode().unify_dictionaries()
+    words.clear()  # as large as the texts
+    distinct = coded.chunk(0).dictionary
+    parts = [part.indices.to_numpy() for part in coded.chunks]
+    count = sum(np.bincount(part, minlength=len(distinct)) for part in parts)
+    by_count = np.argsort(-count, kind="stable")
     number = np.empty(len(by_count), np.int32)
     number[by_count] = np.arange(len(by_count))
-    return number[codes], coded.dictionary.take(pa.array(by_count))
+    return np.concatenate([number[part] for part in parts]), distinct.take(pa.array(by_count))
 
 
 def _split_blocks(groups: int):
@@ -115,6 +118,7 @@ def _split_blocks(groups: int):
                     block, ids, lengths, words = block + 1, [], [], []
         if ids:
             yield from rows(block, ids, lengths, words)
+        pa.default_memory_pool().release_unused()  # workers stay for other tasks
 
     return split
 
