@@ -52,11 +52,13 @@ def count_trigrams(docs: DataFrame, text_column: str = "text") -> np.ndarray:
         symbol = np.fromiter(map(_symbol, map(chr, range(0x110000))), np.int32, 0x110000)
         total = np.zeros(SYMBOLS**3, np.int64)
         for batch in batches:
-            text = "  ".join(t for t in batch.column(0).to_pylist() if t).lower()
-            codes = symbol[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
-            if len(codes) > 2:
-                runs = (codes[:-2] * SYMBOLS + codes[1:-1]) * SYMBOLS + codes[2:]
-                total += np.bincount(runs, minlength=SYMBOLS**3)
+            for start in range(0, len(batch), 250):
+                texts = batch.column(0).slice(start, 250).to_pylist()
+                text = "  ".join(t for t in texts if t).lower()
+                codes = symbol[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
+                if len(codes) > 2:
+                    runs = (codes[:-2] * SYMBOLS + codes[1:-1]) * SYMBOLS + codes[2:]
+                    total += np.bincount(runs, minlength=SYMBOLS**3)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["run", "n"])
 
