@@ -3,7 +3,7 @@ r"""Secrets in texts, also inside encoded layers.
 A worklist starts with the text itself. Each entry is scanned for secrets, then unwrapped: URL
 and Unicode escapes are decoded over the whole entry; base64 runs are decoded and, where
 they hold gzip, zlib or bzip2 data, decompressed. Every new layer joins the worklist, until nothing new
-appears. Layers already seen are skipped, so texts that decode into themselves end too. Offsets
+appears. Layers already seen at the same place are skipped, so texts that decode into themselves end too. Offsets
 are mapped back through all layers to the characters of the original text.
 
 Kinds: ``assign`` (a value of 8 or more characters given to a password, secret, token or API
@@ -140,16 +140,18 @@ def all_secrets(text: str) -> tuple[dict[Span, bool], int]:
     The secrets' values tell whether they were found only after decoding.
     """
     found = dict.fromkeys(direct_secrets(text), False)
-    unopened, seen = 0, {text}
+    unopened, seen = 0, {(text, 0, len(text))}
     work: list[tuple[str, ToOuter]] = [(text, lambda start, end: (start, end))]
     while work:
         layer, to_text = work.pop()
         for inner, to_layer in _layers(layer):
             if inner is None:
                 unopened += 1
-            elif inner not in seen:
-                seen.add(inner)
-                to_outer = partial(_through, to_layer, to_text)
+                continue
+            to_outer = partial(_through, to_layer, to_text)
+            place = (inner, *to_outer(0, len(inner)))
+            if place not in seen:
+                seen.add(place)
                 for kind, start, end in direct_secrets(inner):
                     found.setdefault((kind, *to_outer(start, end)), True)
                 work.append((inner, to_outer))
