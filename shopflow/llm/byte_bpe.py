@@ -59,8 +59,11 @@ def _planes(numbers: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def _numbers(planes: pa.Table) -> np.ndarray:
-    low, middle, high = (planes[f"byte{k}"].to_numpy().astype(np.int32) for k in range(3))
-    return low | middle << 8 | high << 16
+    numbers = planes["byte2"].to_numpy().astype(np.int32)
+    for name in ("byte1", "byte0"):
+        numbers <<= 8
+        numbers |= planes[name].to_numpy()
+    return numbers
 
 
 def _number_words(words: list[pa.StringArray]) -> tuple[np.ndarray, pa.StringArray]:
@@ -163,6 +166,8 @@ def _reassemble(rows: pa.Table) -> pa.Table:
         word_ends = np.concatenate(([0], np.cumsum(pc.list_value_length(in_order).to_numpy())))
         offsets = pa.array(word_ends[ends - ends[0]].astype(np.int32))
         tokens.append(pa.ListArray.from_arrays(offsets, in_order.flatten()))
+    del ids, positions, words
+    pa.default_memory_pool().release_unused()  # workers stay for other tasks
     return pa.table({"id": texts["id"], "token_ids": pa.chunked_array(tokens)})
 
 
