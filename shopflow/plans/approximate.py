@@ -1,8 +1,7 @@
 """Approximate and sampled estimates: sketches that answer in one pass with bounded error.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1% relative standard
-deviation, so estimates fall within 5% of the exact count with overwhelming probability; the
-sketch merges across partitions, so a hot day or product costs one sketch per partition.
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), exact for small groups and within
+5% of the exact count for large ones with overwhelming probability; the sketch merges across partitions, so a hot day or product costs one sketch per partition.
 Quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``), which returns values that
 occur in the data.
 """
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from shopflow.functions import day_label, event_timestamp
 from shopflow.plans.activity import timed_groups
 
-DISTINCT_RSD = 0.01
+SKETCH_BITS = 14  # relative error about 0.6 percent, and exact for small groups
 QUANTILE_ACCURACY = 10_000  # rank error at most n / accuracy
 
 
@@ -23,7 +22,7 @@ def approx_daily_unique_users(events: DataFrame) -> DataFrame:
     """``(event_date, approx_users)``: estimated distinct users per UTC day."""
     rows = events.where(F.col("user_id").isNotNull()).withColumn("ts", event_timestamp(events))
     per_day = rows.groupBy(day_label(F.col("ts")).alias("event_date")).agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("approx_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS))).cast("double").alias("approx_users"),
         F.count("ts").alias("_timed"),
     )
     return timed_groups(per_day)
@@ -37,7 +36,7 @@ def approx_distinct_buyers_per_product(events: DataFrame) -> DataFrame:
         & F.col("user_id").isNotNull()
     )
     return rows.groupBy("product_id").agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("approx_buyers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS))).cast("double").alias("approx_buyers")
     )
 
 
@@ -76,10 +75,12 @@ def approx_price_quantiles_by_category(events: DataFrame) -> DataFrame:
 def sampled_activity_estimate(events: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """``(event_type, sampled_rows, est_count)`` from a Bernoulli row sample of ``fraction``.
 
-    Each row is kept independently with probability ``fraction``; the same seed and input
-    partitioning give the same sample.
+    Each row is kept or not by a hash of the seed and its place in its file, so the same seed and
+    files give the same sample however the scan is split. ``events`` must be read from files.
     """
-    sample = events.select("event_type").sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    drawn = F.pmod(place, F.lit(1 << 30)) < F.lit(fraction * (1 << 30))
+    sample = events.where(drawn).select("event_type")
     return sample.groupBy("event_type").agg(F.count(F.lit(1)).alias("sampled_rows")).withColumn(
         "est_count", F.col("sampled_rows") / F.lit(fraction)
     )

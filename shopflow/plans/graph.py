@@ -79,6 +79,8 @@ def pagerank(
         change = x.agg(F.sum(F.abs(F.col("x") - F.col("old")))).first()[0]
         if change <= threshold:
             break
+    else:
+        raise RuntimeError(f"PageRank has not converged after {max_iterations} iterations")
     total = x.agg(F.sum("x").alias("total"))
     return x.crossJoin(F.broadcast(total)).select(
         F.col("node").alias("product_id"), (F.col("x") / F.col("total")).alias("rank")

@@ -51,18 +51,13 @@ def ingest(
     """Ingest the raw CSV files at ``input_path`` into Parquet at ``output_path``.
 
     With ``num_partitions`` the rows are rebalanced round-robin into that many output files.
-    By default the scan's own splits are kept (no shuffle) unless there are fewer of them than
-    the cluster's default parallelism: a gzip file cannot be split, so a few large files would
-    otherwise be decoded and written by a few tasks. Returns the number of rows written.
+    By default the scan's own splits are kept (no shuffle); set it for a few large gzip files, which
+    cannot be split. Returns the number of rows written.
     """
     check_output_location(input_path, output_path)
     raw = read_raw_events(spark, input_path)
-    target = num_partitions
-    if target is None:
-        parallelism = spark.sparkContext.defaultParallelism
-        target = parallelism if raw.rdd.getNumPartitions() < parallelism else None
-    if target is not None:
+    if num_partitions is not None:
         # Rebalance before parsing so that the parsing runs on all partitions.
-        raw = raw.repartition(target)
+        raw = raw.repartition(num_partitions)
     typed_events(raw).write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path).count()

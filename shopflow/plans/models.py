@@ -15,16 +15,15 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.functions import day_label, event_timestamp, hour_of_day, seconds_between
-from shopflow.operators.ranking import top_k_per_group
 from shopflow.plans.analyses import daily_purchase_trend
 from shopflow.plans.buyers import user_rfm
+from shopflow.plans.sequences import product_next_view_transitions
 
 SEED = 42
 
@@ -154,87 +153,32 @@ def daily_purchase_forecast(events: DataFrame, horizon_days: int = 14) -> DataFr
 
 
 # Product recommendations.
-# Interaction strength of each event type (other types carry no preference signal).
-INTERACTION_WEIGHTS = {"view": 1.0, "cart": 3.0, "purchase": 5.0}
-
-
-def _weight() -> Column:
-    w = F.lit(None).cast("double")
-    for t, v in INTERACTION_WEIGHTS.items():
-        w = F.when(F.col("event_type") == t, F.lit(v)).otherwise(w)
-    return w
-
-
-def dense_index(ids: DataFrame, column: str, out: str) -> DataFrame:
-    """``(column, out)``: consecutive INT ids 0..n-1 for the distinct values of ``column``.
-
-    A range-partitioned sort gives each partition a consecutive run of values; one row per
-    partition (a table whose size is the partition count) supplies the offsets.
-    """
-    ordered = ids.select(column).distinct().orderBy(column).select(
-        column, F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m")
-    )
-    parts = ordered.groupBy("_p").agg(F.min("_m").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    indexed = ordered.join(F.broadcast(parts), "_p").select(
-        column, (F.col("_offset") + F.col("_m") - F.col("_first")).alias("_idx")
-    )
-    return indexed.select(column, F.col("_idx").cast("int").alias(out))
-
-
-def product_recommendations(
-    events: DataFrame,
-    k: int = 10,
-    categories_per_user: int = 3,
-    products_per_category: int = 20,
-    rank: int = 16,
-    seed: int = SEED,
-) -> DataFrame:
+def product_recommendations(events: DataFrame, k: int = 10) -> DataFrame:
     """``(user_id, rank, product_id, score)``: up to ``k`` products per user, not yet bought.
 
-    Implicit-feedback ALS learns user and product factors from interaction strengths (views,
-    carts and purchases weighted by :data:`INTERACTION_WEIGHTS`). Candidates per user are the
-    most popular products of the user's favourite categories plus the overall most popular
-    products, so scoring is a join of a bounded candidate list per user with the two factor
-    tables, not a product of all users with all products.
+    Suggested are the products most often looked at, carted or bought right before or after the
+    last product the user touched; ``score`` counts these moves. A user who bought b products reads the first
+    k + b of that list, which always leaves k if there are as many. Users whose last product nobody
+    combined with another get none.
     """
-    rows = events.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()).withColumn(
-        "w", _weight()
-    ).where(F.col("w").isNotNull())
-    strength = rows.groupBy("user_id", "product_id").agg(F.sum("w").alias("strength"))
-    users = dense_index(strength, "user_id", "u")
-    items = dense_index(strength, "product_id", "i")
-    ratings = strength.join(users, "user_id").join(items, "product_id")
-    als = ALS(
-        userCol="u", itemCol="i", ratingCol="strength", implicitPrefs=True, rank=rank,
-        maxIter=10, regParam=0.1, alpha=1.0, nonnegative=True, seed=seed,
-    )
-    model = als.fit(ratings)
-
-    coded = rows.where(F.col("category_code").isNotNull())
-    affinity = coded.groupBy("user_id", "category_code").agg(F.sum("w").alias("a"))
-    favourite = top_k_per_group(affinity, ["user_id"], "a", "category_code", categories_per_user)
-    popularity = coded.groupBy("category_code", "product_id").agg(F.sum("w").alias("pop"))
-    leaders = top_k_per_group(popularity, ["category_code"], "pop", "product_id", products_per_category)
-    by_category = favourite.join(leaders.select("category_code", "product_id"), "category_code")
-    overall = rows.groupBy("product_id").agg(F.sum("w").alias("pop")).orderBy(
-        F.col("pop").desc(), F.col("product_id")
-    ).limit(products_per_category)  # at most products_per_category rows
-    everyone = users.select("user_id").crossJoin(F.broadcast(overall.select("product_id")))
-    bought = rows.where(F.col("event_type") == "purchase").select("user_id", "product_id").distinct()
-    candidates = (
-        by_category.select("user_id", "product_id")
-        .unionByName(everyone)
-        .distinct()
-        .join(bought, ["user_id", "product_id"], "left_anti")
+    rows = events.where(F.col("event_type").isin("view", "cart", "purchase") & F.col("product_id").isNotNull())
+    moves = product_next_view_transitions(rows)
+    both = moves.unionByName(
+        moves.select(F.col("to_product").alias("from_product"), F.col("from_product").alias("to_product"), "transitions")
     )
-    user_f = model.userFactors.join(users, F.col("id") == F.col("u")).select("user_id", F.col("features").alias("uf"))
-    item_f = model.itemFactors.join(items, F.col("id") == F.col("i")).select("product_id", F.col("features").alias("pf"))
-    scored = candidates.join(user_f, "user_id").join(item_f, "product_id").select(
-        "user_id",
-        "product_id",
-        F.aggregate(F.zip_with("uf", "pf", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x).alias("score"),
+    near = both.groupBy("from_product", "to_product").agg(F.sum("transitions").cast("double").alias("score"))
+    order = Window.partitionBy("from_product").orderBy(F.desc("score"), "to_product")
+    near = near.withColumn("place", F.row_number().over(order))
+
+    is_bought = F.col("event_type") == "purchase"
+    bought = rows.where(is_bought).select("user_id", F.col("product_id").alias("to_product")).distinct()
+    latest = F.max(F.struct(event_timestamp(rows).alias("ts"), "product_id"))["product_id"]
+    last = rows.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(latest.alias("from_product"))
+    counts = bought.groupBy("user_id").agg(F.count("*").alias("b"))
+    places = F.sequence(F.lit(1), F.lit(k) + F.coalesce("b", F.lit(0)).cast("int"))
+    wanted = last.join(counts, "user_id", "left").select("user_id", "from_product", F.explode(places).alias("place"))
+    found = wanted.join(near, ["from_product", "place"]).join(bought, ["user_id", "to_product"], "left_anti")
+    ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy("place")))
+    return ranked.where(F.col("rank") <= k).select(
+        "user_id", "rank", F.col("to_product").alias("product_id"), "score"
     )
-    ranked = top_k_per_group(scored, ["user_id"], "score", "product_id", k)
-    return ranked.select("user_id", F.col("rank").cast("int"), "product_id", "score")

@@ -6,11 +6,14 @@ once, and only its latest run counts (latest logged row, ties to the larger run
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions import day_label, event_timestamp
-from shopflow.operators.compare import compare_measurements
+from shopflow.operators.compare import add_ratios, compare_measurements, pivot_measurements
 from shopflow.plans.activity import timed_groups
 from shopflow.plans.analyses import EVENT_DAY_DUCKDB
 from shopflow.schema import TIMING_SCHEMA
@@ -21,14 +24,17 @@ LOCAL_SQL = "local - sql"
 CLUSTER_DATAFRAME = "cluster - dataframe"
 CLUSTER_SQL = "cluster - sql"
 
-# The standard ratios between the four implementation labels: local over cluster time per form,
-# and DataFrame over SQL time per environment.
-TIMING_RATIOS = {
-    "speedup_local_to_cluster_df": (LOCAL_DATAFRAME, CLUSTER_DATAFRAME),
-    "speedup_local_to_cluster_sql": (LOCAL_SQL, CLUSTER_SQL),
-    "ratio_local_df_to_sql": (LOCAL_DATAFRAME, LOCAL_SQL),
-    "ratio_cluster_df_to_sql": (CLUSTER_DATAFRAME, CLUSTER_SQL),
-}
+
+def label_ratios(labels: Iterable[str]) -> dict[str, tuple[str, str]]:
+    """Ratios between all labels that differ in one of their parts, environment or form.
+
+    A label reads ``environment - form``. Each ratio is named ``a / b`` after its two labels, of which
+    the alphabetically later one is ``a``.
+    """
+    parts = {label: label.split(" - ") for label in sorted(labels)}
+    pairs = [(a, b) for b, a in combinations(parts, 2) if len(parts[a]) == len(parts[b]) == 2]
+    alike = [(a, b) for a, b in pairs if sum(x == y for x, y in zip(parts[a], parts[b])) == 1]
+    return {f"{a} / {b}": (a, b) for a, b in alike}
 
 
 def load_labelled_timings(spark: SparkSession, sources: dict[str, str]) -> DataFrame:
@@ -42,22 +48,20 @@ def compare_timing_logs(
     spark: SparkSession, sources: dict[str, str], ratios: dict[str, tuple[str, str]] | None = None
 ) -> DataFrame:
     """One row per analysis, one seconds column per label whose log exists (sorted), then the
-    ratios (:data:`TIMING_RATIOS` by default) whose two labels are both present. Missing logs are
+    ratios (:func:`label_ratios` by default) whose two labels are both present. Missing logs are
     skipped with a warning; a duplicate analysis within one log raises."""
     frames = read_labelled_csv(spark, sources, TIMING_SCHEMA)
-    return compare_measurements(frames, "analysis", "seconds", TIMING_RATIOS if ratios is None else ratios)
+    return compare_measurements(frames, "analysis", "seconds", label_ratios(frames) if ratios is None else ratios)
 
 
 def suite_comparison_table(logs: DataFrame) -> DataFrame:
     """Per (suite_id, analysis): seconds of each label's counted run side by side, with the
     standard ratios; one column per label present in the logs."""
-    counted = latest_runs(logs)
     labels = [LOCAL_DATAFRAME, LOCAL_SQL, CLUSTER_DATAFRAME, CLUSTER_SQL]
-    frames = {
-        label: counted.where(F.col("label") == label).select("suite_id", "analysis", "seconds")
-        for label in labels
-    }
-    return compare_measurements(frames, ["suite_id", "analysis"], "seconds", TIMING_RATIOS)
+    keys = ["suite_id", "analysis"]
+    counted = latest_runs(logs).where(F.col("label").isin(labels))
+    wide = pivot_measurements(counted, keys, "label", "seconds", labels)
+    return add_ratios(wide, label_ratios(labels)).orderBy(*keys)
 
 
 def latest_runs(logs: DataFrame) -> DataFrame:
@@ -213,9 +217,9 @@ SELECT suite_id, analysis,
   max(seconds) FILTER (WHERE label = 'cluster - sql') AS "cluster - sql",
   max(seconds) FILTER (WHERE label = 'local - dataframe') AS "local - dataframe",
   max(seconds) FILTER (WHERE label = 'local - sql') AS "local - sql",
-  CASE WHEN "cluster - dataframe" <> 0 THEN "local - dataframe" / "cluster - dataframe" END AS speedup_local_to_cluster_df,
-  CASE WHEN "cluster - sql" <> 0 THEN "local - sql" / "cluster - sql" END AS speedup_local_to_cluster_sql,
-  CASE WHEN "local - sql" <> 0 THEN "local - dataframe" / "local - sql" END AS ratio_local_df_to_sql,
-  CASE WHEN "cluster - sql" <> 0 THEN "cluster - dataframe" / "cluster - sql" END AS ratio_cluster_df_to_sql
+  CASE WHEN "cluster - dataframe" <> 0 THEN "cluster - sql" / "cluster - dataframe" END AS sql_by_form_on_cluster,
+  CASE WHEN "cluster - dataframe" <> 0 THEN "local - dataframe" / "cluster - dataframe" END AS dataframe_by_place,
+  CASE WHEN "cluster - sql" <> 0 THEN "local - sql" / "cluster - sql" END AS sql_by_place,
+  CASE WHEN "local - dataframe" <> 0 THEN "local - sql" / "local - dataframe" END AS sql_by_form_locally
 FROM {_COUNTED_ROWS} GROUP BY 1, 2 ORDER BY 1, 2
 """

@@ -1,17 +1,14 @@
 """Continuously maintained analyses of the event feed (a folder receiving Parquet files).
 
-By default aggregations run in complete output mode: the state holds one row per group (event
+Aggregations run in complete output mode: the state holds one row per group (event
 type, day, hour and product, or visit), late rows update groups already published, and each
 micro-batch replaces the published table with the full current result. Nothing is dropped for
 lateness. Re-running a micro-batch after a failure rewrites the same table, so publishing is
-idempotent. The hourly ranking and the visits also offer a watermark mode for endless feeds:
-finished groups are appended once and leave the state.
+idempotent.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,23 +111,17 @@ def stream_hourly_top_products(
     checkpoint_path: str,
     k: int = 3,
     files_per_batch: int | None = None,
-    watermark_delay: str | None = None,
 ) -> DataFrame:
     """Top ``k`` purchased products per UTC hour window, ties by product id.
 
-    Without ``watermark_delay`` (the default) the stream keeps purchase counts per (hour,
-    product) for the whole feed, so late rows always count, and each batch republishes the full
-    ranking. With a delay such as ``"2 days"``, an hour is ranked and appended once the
-    watermark passes its end and its state is dropped, which bounds the state for an endless
-    feed; rows later than the delay are then not counted.
+    The stream keeps purchase counts per (hour, product) for the whole feed, so late rows always
+    count, and each batch republishes the full ranking.
     """
     feed = read_feed(spark, feed_path, files_per_batch)
     ts = parse_event_time(F.col("event_time"))
     purchases = feed.where(
         (F.col("event_type") == "purchase") & F.col("product_id").isNotNull() & ts.isNotNull()
     ).select(utc_instant(ts).alias("at"), "product_id")
-    if watermark_delay is not None:
-        purchases = purchases.withWatermark("at", watermark_delay)
     counts = purchases.groupBy(F.window("at", "1 hour").alias("w"), "product_id").agg(
         F.count(F.lit(1)).alias("purchases")
     )
@@ -145,14 +136,7 @@ def stream_hourly_top_products(
         top = top_k_per_group(flat, ["window_start", "window_end"], "purchases", "product_id", k)
         return top.select("window_start", "window_end", F.col("rank").cast("int"), "product_id", "purchases")
 
-    if watermark_delay is None:
-        _run(counts, lambda batch, _epoch: ranked(batch).write.mode("overwrite").parquet(output_path), checkpoint_path)
-    else:
-        # Finalised hours arrive once each; a retried batch rewrites its own folder.
-        def append(batch: DataFrame, epoch: int) -> None:
-            ranked(batch).write.mode("overwrite").parquet(os.path.join(output_path, f"batch={epoch}"))
-
-        _run(counts, append, checkpoint_path, mode="append")
+    _run(counts, lambda batch, _epoch: ranked(batch).write.mode("overwrite").parquet(output_path), checkpoint_path)
     return spark.read.schema(TOP_PRODUCTS_SCHEMA).parquet(output_path).select(*TOP_PRODUCTS_SCHEMA.names)
 
 
@@ -163,36 +147,23 @@ def stream_session_windows(
     checkpoint_path: str,
     gap: str = "30 minutes",
     files_per_batch: int | None = None,
-    watermark_delay: str | None = None,
 ) -> DataFrame:
     """Visits per user from event times with an inactivity ``gap`` (events exactly the gap
     apart share a visit).
 
-    Without ``watermark_delay`` (the default) every visit stays in the state, late rows can
-    extend or merge visits already published, and each batch republishes all visits. With a
-    delay, a visit is appended once the watermark passes its end and its state is dropped,
-    which bounds the state for an endless feed; rows later than the delay are then not counted.
+    Every visit stays in the state, so late rows can extend or merge visits already published, and
+    each batch republishes all visits.
     """
     feed = read_feed(spark, feed_path, files_per_batch)
     ts = parse_event_time(F.col("event_time"))
     timed = feed.where(F.col("user_id").isNotNull() & ts.isNotNull()).select(
         "user_id", ts.alias("ts"), utc_instant(ts).alias("at")
     )
-    if watermark_delay is not None:
-        timed = timed.withWatermark("at", watermark_delay)
     visits = timed.groupBy("user_id", F.session_window("at", gap).alias("s")).agg(
         F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"), F.count(F.lit(1)).alias("events")
     ).select("user_id", "visit_start", "visit_end", "events")
 
-    if watermark_delay is None:
-        _run(visits, _publish(output_path), checkpoint_path)
-    else:
-        _run(
-            visits,
-            lambda batch, epoch: batch.write.mode("overwrite").parquet(os.path.join(output_path, f"batch={epoch}")),
-            checkpoint_path,
-            mode="append",
-        )
+    _run(visits, _publish(output_path), checkpoint_path)
     return spark.read.schema(VISITS_SCHEMA).parquet(output_path).select(*VISITS_SCHEMA.names)
 
 

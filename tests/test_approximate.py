@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from shopflow.plans import approximate
 from shopflow import jobs
 from shopflow.plans import activity
 from tests.helpers import duck, rows
@@ -75,3 +76,21 @@ def test_sampled_estimate_is_deterministic_and_bounded(spark, data_dir, sf):
         assert est == sampled / f
         n = exact[event_type]
         assert abs(est - n) <= 4 * math.sqrt(n * (1 - f) / f) + 1 / f
+
+
+def test_small_groups_are_estimated_within_five_percent(spark):
+    events = spark.range(300_000).selectExpr("id % 20000 AS product_id", "id AS user_id", "'purchase' AS event_type")
+    found = approximate.approx_distinct_buyers_per_product(events)
+    assert found.where("abs(approx_buyers - 15) > 0.75").count() == 0
+
+
+def test_sample_does_not_depend_on_file_splits(spark, scratch):
+    path = f"{scratch}/events"
+    spark.range(200_000, numPartitions=2).selectExpr("'view' AS event_type", "id").write.parquet(path)
+    samples = set()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("128m", "100k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        samples.add(approximate.sampled_activity_estimate(spark.read.parquet(path)).first().sampled_rows)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(samples) == 1

@@ -111,7 +111,7 @@ def test_sql_form_leaves_no_view_and_keeps_existing_names(spark, data_dir, scrat
         spark.catalog.dropTempView("events")
 
 
-def test_compare_timing_logs_adds_standard_ratios(spark, scratch):
+def test_compare_timing_logs_adds_ratios_of_present_labels(spark, scratch):
     from shopflow.plans.timings import compare_timing_logs
 
     # Made-up timing logs for three of the four labels.
@@ -124,5 +124,17 @@ def test_compare_timing_logs_adds_standard_ratios(spark, scratch):
     with pytest.warns(MissingSourceWarning):
         wide = compare_timing_logs(spark, sources)
     assert wide.columns == ["analysis", "cluster - dataframe", "local - dataframe", "local - sql",
-                            "speedup_local_to_cluster_df", "ratio_local_df_to_sql"]
-    assert rows(wide) == [("a", 4.0, 2.0, 1.0, 0.5, 2.0), ("b", 0.0, 3.0, None, None, None)]
+                            "local - dataframe / cluster - dataframe", "local - sql / local - dataframe"]
+    assert rows(wide) == [("a", 4.0, 2.0, 1.0, 0.5, 0.5), ("b", 0.0, 3.0, None, None, None)]
+
+
+def test_ratios_follow_from_the_labels():
+    from shopflow.plans.timings import label_ratios
+
+    ratios = label_ratios(["cloud - sql", "local - sql", "cluster - sql", "local - dataframe", "other"])
+    assert sorted(ratios) == [
+        "cluster - sql / cloud - sql",
+        "local - sql / cloud - sql",
+        "local - sql / cluster - sql",
+        "local - sql / local - dataframe",
+    ]
