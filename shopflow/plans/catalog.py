@@ -41,6 +41,8 @@ def category_code_id_conflicts(events: DataFrame) -> DataFrame:
 def product_attribute_conflicts(events: DataFrame) -> DataFrame:
     """Products whose rows carry two or more category ids, brands or prices."""
     rows = events.where(F.col("product_id").isNotNull())
+    # Few combinations are left of many events before the three distinct counts multiply them.
+    rows = rows.select("product_id", "category_id", "brand", "price").distinct()
     out = rows.groupBy("product_id").agg(
         F.count_distinct("category_id").alias("categories"),
         F.count_distinct("brand").alias("brands"),

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from shopflow.functions import parse_event_time
 from shopflow.plans.ingest import check_output_location
 from shopflow.schema import EVENT_COLUMNS, EVENT_SCHEMA
-from shopflow.sources.csv_events import read_raw_events, relative_name
+from shopflow.sources.csv_events import parse_event_lines, relative_name
 
 INGESTED_LOG_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("batch_id", T.StringType())]
@@ -53,9 +53,8 @@ def landed_files(spark: SparkSession, landing_path: str) -> DataFrame:
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv*")
         .load(landing_path)
-        .select("path")
     )
-    return files.withColumn("file_name", relative_name(F.col("path"), landing_path))
+    return files.select("path", relative_name(F.col("_metadata.file_path"), landing_path).alias("file_name"))
 
 
 def ingest_new_files(spark: SparkSession, landing_path: str, table_path: str) -> int:
@@ -70,12 +69,9 @@ def ingest_new_files(spark: SparkSession, landing_path: str, table_path: str) ->
     if not todo:
         return 0
     batch_id = uuid.uuid4().hex
-    raw = read_raw_events(spark, [r.path for r in todo])
-    named = raw.select(
-        relative_name(F.col("_metadata.file_path"), landing_path).alias("file_name"), *raw.columns
-    )
-    out = named.select(
-        "file_name",
+    raw = parse_event_lines(spark.read.text([r.path for r in todo]))
+    out = raw.select(
+        relative_name(F.col("file_path"), landing_path).alias("file_name"),
         parse_event_time(F.col("event_time")).alias("event_time"),
         *EVENT_COLUMNS[1:],
     )

@@ -8,8 +8,6 @@ coefficients.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
@@ -95,13 +93,13 @@ def visit_features(events: DataFrame) -> DataFrame:
 PROPENSITY_FEATURES = ["views", "carts", "removals", "products", "log_price", "browse_seconds", "hour"]
 
 
-def session_purchase_propensity(events: DataFrame, train_before: str = "2024-10-22") -> DataFrame:
+def session_purchase_propensity(events: DataFrame, train_share: float = 0.7) -> DataFrame:
     """``(user_session, first_time, propensity, bought)``: the chance that a visit ends in a
-    purchase, from a logistic regression trained on visits that started before
-    ``train_before`` and applied to every visit."""
+    purchase, from a logistic regression trained on the earliest ``train_share`` of
+    the visits and applied to every visit."""
     visits = visit_features(events)
-    cutoff = F.lit(_dt.datetime.fromisoformat(train_before)).cast(T.TimestampNTZType())
-    train = visits.where(F.col("first_time") < cutoff)
+    cutoff = visits.agg(F.percentile_approx("first_time", train_share).cast("string")).first()[0]
+    train = visits.where(F.col("first_time") <= F.lit(cutoff).cast(T.TimestampNTZType()))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=PROPENSITY_FEATURES, outputCol="raw"),
@@ -123,7 +121,8 @@ def session_purchase_propensity(events: DataFrame, train_before: str = "2024-10-
 def daily_purchase_forecast(events: DataFrame, horizon_days: int = 14) -> DataFrame:
     """``(event_date, forecast_purchases)`` for the ``horizon_days`` after the last day with
     purchases, from a linear trend plus day-of-week effects fitted to the daily purchase
-    trend (days with a parseable time)."""
+    trend (days with a parseable time; a day without purchases counts as 0). The Huber loss keeps
+    a few odd days from bending the trend."""
     daily = daily_purchase_trend(events).where(F.col("event_date").isNotNull())
     day = F.to_date("event_date")
     first_last = daily.agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
@@ -139,9 +138,13 @@ def daily_purchase_forecast(events: DataFrame, horizon_days: int = 14) -> DataFr
 
     encoder = OneHotEncoder(inputCols=["weekday"], outputCols=["weekday_vec"], dropLast=True)
     assembler = VectorAssembler(inputCols=["t", "weekday_vec"], outputCol="features")
-    regression = LinearRegression(featuresCol="features", labelCol="y", regParam=0.1)
-    train = with_features(daily).withColumn("y", F.col("purchase_count").cast("double"))
+    regression = LinearRegression(featuresCol="features", labelCol="y", regParam=0.1, loss="huber")
     spark = events.sparkSession
+    days = spark.range((last - first).days + 1).select(
+        F.date_add(F.lit(first), F.col("id").cast("int")).cast("string").alias("event_date")
+    )
+    counts = F.coalesce(F.col("purchase_count"), F.lit(0)).cast("double")
+    train = with_features(days.join(daily, "event_date", "left")).withColumn("y", counts)
     # The weekday encoder is fitted on all seven days, so a history lacking one still encodes it.
     week = spark.range(7).select(F.col("id").cast("double").alias("weekday"))
     model = Pipeline(stages=[encoder.fit(week), assembler, regression]).fit(train)

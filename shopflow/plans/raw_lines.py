@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -127,19 +126,13 @@ def quarantine_ingest(
     numbered = read_numbered_lines(spark, input_path).withColumn(
         "file_name", relative_name(F.col("file_path"), input_path)
     )
-    # Both outputs come from one decode of the files: the classified lines are kept on executor
-    # disk between the two writes (a lost executor's share is recomputed from the files).
-    classified = classify_lines(numbered).persist(StorageLevel.DISK_ONLY)
-    try:
-        typed_from_fields(classified.where(F.col("status") == "ok")).write.mode(
-            "overwrite"
-        ).parquet(events_path)
-        rejected = classified.where(~F.col("status").isin("ok", "header", "blank")).select(
-            "file_name", "line_no", F.col("text").alias("line"), F.col("status").alias("reason")
-        )
-        rejected.write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        classified.unpersist()
+    # Each output reads the files itself and keeps only the columns that it writes.
+    classified = classify_lines(numbered)
+    typed_from_fields(classified.where(F.col("status") == "ok")).write.mode("overwrite").parquet(events_path)
+    rejected = classified.where(~F.col("status").isin("ok", "header", "blank")).select(
+        "file_name", "line_no", F.col("text").alias("line"), F.col("status").alias("reason")
+    )
+    rejected.write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(quarantine_path)
 
 

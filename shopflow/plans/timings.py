@@ -148,27 +148,17 @@ def timing_summary_by_label(logs: DataFrame) -> DataFrame:
     )
 
 
-def daily_counts_by_type(events: DataFrame, event_type: str) -> DataFrame:
-    """``(event_date, n)``: rows of one exact event type per parseable UTC day, as DOUBLE."""
-    rows = events.where(F.col("event_type") == event_type).withColumn("ts", event_timestamp(events))
-    per_day = rows.groupBy(day_label(F.col("ts")).alias("event_date")).agg(
-        F.count(F.lit(1)).cast("double").alias("n"), F.count("ts").alias("_timed")
-    )
-    return timed_groups(per_day)
-
-
 def daily_conversion_comparison(events: DataFrame) -> DataFrame:
-    """Daily view, cart and purchase counts as three labelled sources, lined up by day with
+    """Daily view, cart and purchase counts side by side, NULL for a day without any, with
     purchase-per-view and purchase-per-cart ratios."""
-    frames = {t: daily_counts_by_type(events, t) for t in ("view", "cart", "purchase")}
-    return compare_measurements(
-        frames,
-        key="event_date",
-        value="n",
-        ratios={"purchase_per_view": ("purchase", "view"), "purchase_per_cart": ("purchase", "cart")},
+    types = ["view", "cart", "purchase"]
+    rows = events.where(F.col("event_type").isin(types)).withColumn("ts", event_timestamp(events))
+    per_day = rows.groupBy(day_label(F.col("ts")).alias("event_date"), "event_type").agg(
+        F.count(F.lit(1)).cast("double").alias("n"), F.count("ts").alias("_timed")
     )
-
-
+    wide = pivot_measurements(timed_groups(per_day), "event_date", "event_type", "n", types)
+    ratios = {"purchase_per_view": ("purchase", "view"), "purchase_per_cart": ("purchase", "cart")}
+    return add_ratios(wide, ratios).orderBy("event_date")
 
 
 # DuckDB statements of the same results over tables named timing_logs / shop_events, for tests.

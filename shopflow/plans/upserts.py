@@ -40,17 +40,18 @@ def daily_purchases_of(batch: DataFrame) -> DataFrame:
 
 def upsert_daily_purchases(spark: SparkSession, table_path: str, batch_id: str, batch: DataFrame) -> bool:
     """Add one batch's purchases per day into the stored ``(event_date, purchase_count)`` table."""
-    table = VersionedTable(spark, table_path, DAILY_PURCHASES_SCHEMA)
+    table = VersionedTable(spark, table_path, DAILY_PURCHASES_SCHEMA, ["event_date"])
     return table.apply(
         batch_id,
-        lambda current: full_outer_merge(
-            current, daily_purchases_of(batch), ["event_date"], {"purchase_count": lambda o, n: o + n}
+        daily_purchases_of(batch),
+        lambda current, new: full_outer_merge(
+            current, new, ["event_date"], {"purchase_count": lambda o, n: o + n}
         ),
     )
 
 
 def read_daily_purchases(spark: SparkSession, table_path: str) -> DataFrame:
-    return VersionedTable(spark, table_path, DAILY_PURCHASES_SCHEMA).read()
+    return VersionedTable(spark, table_path, DAILY_PURCHASES_SCHEMA, ["event_date"]).read()
 
 
 def profiles_of(batch: DataFrame) -> DataFrame:
@@ -69,12 +70,13 @@ def profiles_of(batch: DataFrame) -> DataFrame:
 
 def upsert_user_profiles(spark: SparkSession, table_path: str, batch_id: str, batch: DataFrame) -> bool:
     """Merge one batch of events into the per-user profile table (insert or update by user)."""
-    table = VersionedTable(spark, table_path, PROFILE_SCHEMA)
+    table = VersionedTable(spark, table_path, PROFILE_SCHEMA, ["user_id"])
     return table.apply(
         batch_id,
-        lambda current: full_outer_merge(
+        profiles_of(batch),
+        lambda current, new: full_outer_merge(
             current,
-            profiles_of(batch),
+            new,
             ["user_id"],
             {
                 "first_seen": F.least,
@@ -87,7 +89,7 @@ def upsert_user_profiles(spark: SparkSession, table_path: str, batch_id: str, ba
 
 
 def read_user_profiles(spark: SparkSession, table_path: str) -> DataFrame:
-    return VersionedTable(spark, table_path, PROFILE_SCHEMA).read()
+    return VersionedTable(spark, table_path, PROFILE_SCHEMA, ["user_id"]).read()
 
 
 # DuckDB statement of the profile table after all batches, over a table named shop_events.

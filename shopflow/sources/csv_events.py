@@ -1,11 +1,11 @@
 """Raw event files: typed CSV scans and numbered text lines.
 
-Each exported file is a CSV with a header line. Fields bind by position under the declared
-schema (no inference pass, header names ignored), so a file whose header swaps two column names
-is still read in the standard order. Spark's permissive CSV mode gives the export's rules: an
+Each exported file is a CSV whose first line is a header, whatever it says. Files are read as text lines, so
+that a blank first line is the header too and a line of spaces is a row; blank lines yield nothing.
+Fields bind by position under the declared schema. Spark's permissive CSV parser gives the export's rules: an
 empty or ``""`` field is NULL, a field that is not a number for a BIGINT or DOUBLE column is NULL
-in that field only, short rows are padded with NULL and long rows cut, blank lines yield nothing,
-``NaN`` is NaN, and the text ``NULL`` stays text.
+in that field only, short rows are padded with NULL and long rows cut, ``NaN`` is NaN, and the
+text ``NULL`` stays text.
 
 Gzip files cannot be split, so one file is decoded by one task; land many files (a folder or a
 glob) to read in parallel.
@@ -13,21 +13,60 @@ glob) to read in parallel.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.schema import RAW_EVENT_SCHEMA
 
-RAW_CSV_OPTIONS = {
-    "header": "true",
-    "enforceSchema": "true",
+CSV_OPTIONS = {
     "mode": "PERMISSIVE",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "recursiveFileLookup": "true",
 }
+LINE_OPTIONS = {"recursiveFileLookup": "true"}
+
+
+def without_first_lines(lines: DataFrame) -> DataFrame:
+    """``(file_path, line)`` of a text scan, batch or streaming, without line 1 of each file.
+
+    A task reads the lines of a file split in order, so line 1 is where a split at offset 0 begins.
+    """
+
+    def later_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_path, last_start = None, -1
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            path = batch.column(0).to_numpy(zero_copy_only=False)
+            start = batch.column(1).to_numpy()
+            new_path = path != np.concatenate((np.array([last_path], object), path[:-1]))
+            new_start = start != np.concatenate(([last_start], start[:-1]))
+            first = (start == 0) & (new_path | new_start)
+            last_path, last_start = path[-1], start[-1]
+            yield batch.select([0, 2]).filter(pa.array(~first.astype(bool)))
+
+    placed = lines.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line"),
+    )
+    return placed.mapInArrow(later_lines, "file_path string, line string")
+
+
+def parse_event_lines(lines: DataFrame) -> DataFrame:
+    """The raw event columns of a text scan of event files, and ``file_path``, the URI of each row's file."""
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_EVENT_SCHEMA)
+    rows = without_first_lines(lines).where(F.col("line") != "")
+    return rows.select(F.from_csv("line", schema, CSV_OPTIONS).alias("event"), "file_path").select(
+        "event.*", "file_path"
+    )
 
 
 def read_raw_events(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -35,7 +74,7 @@ def read_raw_events(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
     ``event_time`` stays text; see :func:`shopflow.plans.ingest.typed_events`.
     """
-    return spark.read.schema(RAW_EVENT_SCHEMA).options(**RAW_CSV_OPTIONS).csv(path)
+    return parse_event_lines(spark.read.options(**LINE_OPTIONS).text(path)).drop("file_path")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -67,12 +106,23 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def relative_name(file_path: Column, root: str) -> Column:
-    """Path of a scanned file relative to the scanned ``root`` folder, URI scheme ignored."""
-    root_path = root.rstrip("/")
-    if "://" in root_path:
-        root_path = root_path.split("://", 1)[1]
-    elif root_path.startswith("file:"):
-        root_path = root_path[len("file:") :]
-    pos = F.instr(file_path, root_path)
-    start = pos + F.lit(len(root_path) + 1)
-    return F.when(pos > 0, file_path.substr(start, F.length(file_path)))
+    """Path of a scanned file, given as its URI, relative to the scanned ``root``.
+
+    ``root`` may be relative, hold ``./`` or end with a slash; a glob counts from its last plain folder, and a
+    single file has its own name. A file outside ``root`` is an error.
+    """
+    spark = SparkSession.active()
+    plain = re.match(r"[^*?\[{]*", root)[0]
+    if plain != root:
+        plain = plain[: plain.rfind("/") + 1] or "."
+    path = spark._jvm.org.apache.hadoop.fs.Path(plain)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    folder = files.makeQualified(path).toUri().getPath().rstrip("/")
+    # A plus sign is itself in a URI's path.
+    decoded = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+    decoded = F.regexp_replace(decoded, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return (
+        F.when(decoded.startswith(folder + "/"), F.substring(decoded, len(folder) + 2, 1 << 30))
+        .when(decoded == folder, F.lit(folder.rsplit("/", 1)[-1]))
+        .otherwise(F.raise_error(F.concat(decoded, F.lit(f" is not inside {folder}"))))
+    )

@@ -1,80 +1,126 @@
-"""A Parquet table updated by batches, with a commit log that makes each batch apply once.
+"""A Parquet table updated by batches, each of which applies exactly once.
 
-Every applied batch writes a complete new version of the table into its own folder and then
-appends one row ``(version, batch_id, path)`` to the commit log. Readers take the newest logged
-version, so a batch that failed before its log row was written left no visible change, and
-retrying it simply writes its version again. A batch id already in the log is skipped, so
-merging the same batch twice changes nothing. Earlier versions stay readable.
+Rows are dealt into a fixed number of buckets by a hash of their key. A batch rewrites only the buckets of its
+own keys, into a new folder, and then adds one small file to the commit log that names the batch, the folder
+and those buckets. Readers take each bucket from the newest commit that wrote it, so a batch that failed before
+its commit left no visible change.
+
+Only one writer can add the commit of a given version. A writer that finds its version taken merges its batch
+again, into what the other left. Replaced files stay for readers still using them.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("batch_id", T.StringType()),
-        T.StructField("path", T.StringType()),
-    ]
-)
+LOG_SCHEMA = "version long, batch_id string, folder string, of int, buckets array<int>"
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    """The table at ``root`` with the given columns, one row per ``keys``.
+
+    ``buckets`` is fixed by the first batch; another number later is an error.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str], buckets: int = 16):
         self.spark = spark
         self.root = root
         self.schema = schema
+        self.keys = keys
+        self.buckets = buckets
         self.log_path = os.path.join(root, "_commits")
 
-    def _log(self) -> DataFrame:
+    def _head(self, batch_id: str | None = None) -> tuple[int, dict[int, str], bool]:
+        """The newest version, the folder of each bucket, and whether the batch was applied."""
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+            log = self.spark.read.schema(LOG_SCHEMA).option("pathGlobFilter", "*.json").json(self.log_path)
         except AnalysisException:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
-
-    def _head(self) -> tuple[int, str | None, set[str]]:
-        # The commit log has one small row per applied batch.
-        log = self._log().collect()
-        applied = {r.batch_id for r in log}
-        if not log:
-            return 0, None, applied
-        latest = max(log, key=lambda r: r.version)
-        return latest.version, latest.path, applied
-
-    def _read_version(self, path: str | None) -> DataFrame:
-        if path is None:
+            return 0, {}, False
+        written = log.withColumn("bucket", F.explode_outer("buckets")).groupBy("bucket")
+        rows = written.agg(
+            F.max("version").alias("version"),
+            F.max_by("folder", "version").alias("folder"),
+            F.max("of").alias("of"),
+            F.bool_or(F.col("batch_id").eqNullSafe(F.lit(batch_id))).alias("applied"),
+        ).collect()  # one row for each bucket
+        if any(r.of != self.buckets for r in rows):
+            raise ValueError(f"{self.root} has {rows[0].of} buckets, not {self.buckets}")
+        folders = {r.bucket: r.folder for r in rows if r.bucket is not None}
+        return max((r.version for r in rows), default=0), folders, any(r.applied for r in rows)
+
+    def _read_buckets(self, folders: dict[int, str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(path)
+        paths = [os.path.join(self.root, folder, f"_bucket={bucket}") for bucket, folder in folders.items()]
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read(self) -> DataFrame:
-        """The newest committed version (empty before the first batch)."""
-        return self._read_version(self._head()[1])
+        """The table after all committed batches (empty before the first)."""
+        return self._read_buckets(self._head()[1])
 
     def is_applied(self, batch_id: str) -> bool:
-        return batch_id in self._head()[2]
+        return self._head(batch_id)[2]
 
-    def apply(self, batch_id: str, merge) -> bool:
-        """Write ``merge(current) -> DataFrame`` as the next version unless ``batch_id`` was
-        already applied. Returns whether the batch was applied now."""
-        if not isinstance(batch_id, str):
-            raise TypeError("batch_id must be text, so that a repeated batch is recognised")
-        version, path, applied = self._head()
-        if batch_id in applied:
+    def _commit(self, version: int, **entry) -> bool:
+        """Add the commit of ``version``; False if another writer has added it."""
+        jvm = self.spark._jvm
+        hadoop = jvm.org.apache.hadoop.fs
+        conf = self.spark._jsparkSession.sessionState().newHadoopConf()
+        target = hadoop.Path(os.path.join(self.log_path, f"{version:010d}.json"))
+        draft = hadoop.Path(os.path.join(self.log_path, f"{version:010d}-{uuid.uuid4().hex}.draft"))
+        files = target.getFileSystem(conf)
+        stream = files.create(draft)
+        stream.write(bytearray(json.dumps({"version": version, **entry}).encode()))
+        stream.close()
+        # This rename fails where the target exists.
+        context = hadoop.FileContext.getFileContext(files.makeQualified(target).toUri(), conf)
+        options = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        try:
+            context.rename(files.makeQualified(draft), files.makeQualified(target), options)
+        except Py4JJavaError as error:
+            if "FileAlreadyExists" not in error.java_exception.getClass().getName():
+                raise
+            files.delete(draft, False)
             return False
-        current = self._read_version(path)
-        target = os.path.join(self.root, f"v{version + 1:08d}-{uuid.uuid4().hex[:8]}")
-        merge(current).select(*[f.name for f in self.schema]).write.mode("overwrite").parquet(target)
-        commit = self.spark.createDataFrame([(version + 1, batch_id, target)], LOG_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(self.log_path)
         return True
 
+    def apply(self, batch_id: str, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
+        """Merge ``batch`` into the table unless ``batch_id`` was already applied.
+
+        ``merge(current, batch)`` gets the rows of the touched buckets and returns their new rows; it must not
+        remove keys. Returns whether the batch was applied now.
+        """
+        if not isinstance(batch_id, str):
+            raise TypeError("batch_id must be text, so that a repeated batch is recognised")
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        batch = batch.persist()
+        try:
+            touched = None
+            while True:
+                version, folders, applied = self._head(batch_id)
+                if applied:
+                    return False
+                if touched is None:
+                    touched = sorted(r[0] for r in batch.select(bucket).distinct().collect())
+                current = self._read_buckets({b: f for b, f in folders.items() if b in touched})
+                folder = f"v{version + 1:010d}-{uuid.uuid4().hex}"
+                if touched:
+                    merged = merge(current, batch).select(*self.schema.names).withColumn("_bucket", bucket)
+                    merged.write.partitionBy("_bucket").parquet(os.path.join(self.root, folder))
+                if self._commit(version + 1, batch_id=batch_id, folder=folder, of=self.buckets, buckets=touched):
+                    return True
+        finally:
+            batch.unpersist()
+
 
 def full_outer_merge(current: DataFrame, batch: DataFrame, keys: list[str], combine: dict) -> DataFrame:
     """Insert-or-update by ``keys``: ``combine[c](old, new)`` gives column ``c`` of a key present

@@ -3,15 +3,16 @@
 Both jobs measure lateness on the event time (the parsed UTC wall clock) against a watermark:
 the largest event time of earlier micro-batches minus a delay. They track it themselves in a
 progress table, one row per batch, because Spark's own watermark would drop late rows and these
-jobs must keep every row.
+jobs must keep every row. Event times still to come when a batch is handled are kept, but do not move it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,7 +53,7 @@ def stream_dedup_events(
             "event_ts", parse_event_time(F.col("event_time"))
         )
         if seen is not None:
-            watermark = F.timestamp_add("SECOND", F.lit(-delay_seconds), F.lit(seen))
+            watermark = _moment(seen - dt.timedelta(seconds=delay_seconds))
             published = spark.read.schema(stored_schema).parquet(data_path).where(
                 (F.col("batch") < batch_id)
                 & (F.col("event_ts").isNull() | (F.col("event_ts") >= watermark))
@@ -60,11 +61,7 @@ def stream_dedup_events(
             same = [rows[c].eqNullSafe(published[c]) for c in EVENT_COLUMNS]
             rows = rows.join(published, same, "left_anti")
         rows.write.mode("overwrite").parquet(os.path.join(data_path, f"batch={batch_id}"))
-        newest = batch.agg(F.max(parse_event_time(F.col("event_time")))).first()[0]
-        latest = max([t for t in (seen, newest) if t is not None], default=None)
-        spark.createDataFrame([(batch_id, latest)], _PROGRESS_SCHEMA).coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(os.path.join(progress_path, f"part={batch_id}"))
+        _note_progress(batch, parse_event_time(F.col("event_time")), seen, progress_path, batch_id)
 
     query = (
         feed.writeStream.foreachBatch(publish)
@@ -94,6 +91,20 @@ def _progress_before(spark: SparkSession, progress_path: str, batch: int):
     return row[0] if row else None
 
 
+def _moment(value: dt.datetime) -> Column:
+    """A wall-clock time as a TIMESTAMP_NTZ literal, the same in every session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast(T.TimestampNTZType())
+
+
+def _note_progress(batch: DataFrame, event_ts: Column, seen, progress_path: str, batch_id: int) -> None:
+    """Record the largest event time up to this batch, leaving out times later than now."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    newest = batch.agg(F.max(F.when(event_ts <= _moment(now), event_ts))).first()[0]
+    latest = max([t for t in (seen, newest) if t is not None], default=None)
+    progress = batch.sparkSession.createDataFrame([(batch_id, latest)], _PROGRESS_SCHEMA)
+    progress.coalesce(1).write.mode("overwrite").parquet(os.path.join(progress_path, f"part={batch_id}"))
+
+
 def stream_late_event_audit(
     spark: SparkSession,
     feed_path: str,
@@ -123,18 +134,14 @@ def stream_late_event_audit(
         if seen is None:
             watermark = F.lit(None).cast(T.TimestampNTZType())
         else:
-            watermark = F.timestamp_add("SECOND", F.lit(-delay_seconds), F.lit(seen))
+            watermark = _moment(seen - dt.timedelta(seconds=delay_seconds))
         marked = batch.withColumn("watermark", watermark)
         is_late = F.coalesce(F.col("event_ts") < F.col("watermark"), F.lit(False))
         marked.where(is_late).write.mode("overwrite").parquet(os.path.join(late_path, f"batch={batch_id}"))
         marked.where(~is_late).drop("watermark").write.mode("overwrite").parquet(
             os.path.join(on_time_path, f"batch={batch_id}")
         )
-        newest = batch.agg(F.max("event_ts")).first()[0]
-        latest = max([t for t in (seen, newest) if t is not None], default=None)
-        spark.createDataFrame([(batch_id, latest)], _PROGRESS_SCHEMA).coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(os.path.join(progress_path, f"part={batch_id}"))
+        _note_progress(batch, F.col("event_ts"), seen, progress_path, batch_id)
 
     query = (
         feed.writeStream.foreachBatch(split)
@@ -145,9 +152,7 @@ def stream_late_event_audit(
     query.awaitTermination()
     late = _read_parts(spark, late_path, "late_rows")
     on_time = _read_parts(spark, on_time_path, "on_time_rows")
-    return on_time.join(late, "batch", "left").select(
-        "batch", F.coalesce("late_rows", F.lit(0)).alias("late_rows"), "on_time_rows"
-    )
+    return on_time.join(late, "batch", "full_outer").na.fill(0).select("batch", "late_rows", "on_time_rows")
 
 
 def _read_parts(spark: SparkSession, path: str, name: str) -> DataFrame:

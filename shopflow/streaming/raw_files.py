@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.plans.ingest import typed_events
-from shopflow.schema import RAW_EVENT_SCHEMA, EVENT_SCHEMA
-from shopflow.sources.csv_events import RAW_CSV_OPTIONS
+from shopflow.schema import EVENT_SCHEMA
+from shopflow.sources.csv_events import LINE_OPTIONS, parse_event_lines
 
 
 def stream_ingest_raw_files(
@@ -23,11 +23,11 @@ def stream_ingest_raw_files(
 ) -> DataFrame:
     """Ingest every CSV file that has landed under ``landing_path`` and not been ingested yet;
     returns the event table at ``output_path``."""
-    reader = spark.readStream.schema(RAW_EVENT_SCHEMA).options(**RAW_CSV_OPTIONS)
+    reader = spark.readStream.options(**LINE_OPTIONS)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     query = (
-        typed_events(reader.csv(landing_path))
+        typed_events(parse_event_lines(reader.text(landing_path)))
         .writeStream.format("parquet")
         .option("path", output_path)
         .option("checkpointLocation", checkpoint_path)

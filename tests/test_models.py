@@ -8,6 +8,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from shopflow import jobs
+from shopflow.plans import models
+from shopflow.plans.analyses import daily_purchase_trend
 from tests.helpers import rows
 
 
@@ -32,6 +34,18 @@ def test_propensity_ranks_later_visits_better_than_chance(spark, tables):
     assert all(0.0 <= p <= 1.0 for (p,) in scored.select("propensity").collect())
 
 
+def test_forecast_of_the_last_week_beats_the_week_before(spark, data_dir):
+    events = spark.read.parquet(os.path.join(data_dir, "sf0.1", "shop_events.parquet"))
+    daily = {d: n for d, n in rows(daily_purchase_trend(events)) if d is not None}
+    known = events.where("event_time < '2024-10-25'")
+    error = naive = 0
+    for day, forecast in rows(models.daily_purchase_forecast(known, horizon_days=7)):
+        week_ago = str(dt.date.fromisoformat(day) - dt.timedelta(days=7))
+        error += abs(daily.get(day, 0) - forecast)
+        naive += abs(daily.get(day, 0) - daily.get(week_ago, 0))
+    assert error < naive
+
+
 def test_forecast_covers_the_next_two_weeks(spark, tables):
     got = rows(jobs.daily_purchase_forecast(spark, tables))
     last = max(d for d, _ in rows(jobs.daily_purchase_trend(spark, tables)) if d is not None)

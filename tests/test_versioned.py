@@ -15,17 +15,40 @@ def _add(current, batch):
 
 def test_apply_once_and_invisible_failures(spark, scratch):
     schema = "k STRING, n BIGINT"
-    table = VersionedTable(spark, os.path.join(scratch, "t"), spark.createDataFrame([], schema).schema)
+    table = VersionedTable(spark, os.path.join(scratch, "t"), spark.createDataFrame([], schema).schema, ["k"])
     b1 = spark.createDataFrame([("a", 1), (None, 2)], schema)
     b2 = spark.createDataFrame([("a", 10), ("b", 5)], schema)
-    assert table.apply("b1", lambda cur: _add(cur, b1))
-    assert not table.apply("b1", lambda cur: _add(cur, b1))
+    assert table.apply("b1", b1, _add)
+    assert not table.apply("b1", b1, _add)
 
-    def failing(cur):
-        return _add(cur, b2).withColumn("n", F.when(F.col("n") > 100, F.col("n")).otherwise(F.raise_error(F.lit("boom"))))
+    def failing(cur, batch):
+        return _add(cur, batch).withColumn("n", F.when(F.col("n") > 100, F.col("n")).otherwise(F.raise_error(F.lit("boom"))))
 
     with pytest.raises(Exception):
-        table.apply("b2", failing)
+        table.apply("b2", b2, failing)
     assert sorted(rows(table.read()), key=str) == sorted([("a", 1), (None, 2)], key=str)
-    assert table.apply("b2", lambda cur: _add(cur, b2))
+    assert table.apply("b2", b2, _add)
     assert sorted(rows(table.read()), key=str) == sorted([("a", 11), ("b", 5), (None, 2)], key=str)
+
+
+def test_overlapping_batches_both_count_and_one_key_rewrites_one_bucket(spark, scratch):
+    schema = "k STRING, n BIGINT"
+    root = os.path.join(scratch, "t")
+    table = VersionedTable(spark, root, spark.createDataFrame([], schema).schema, ["k"])
+    many = spark.createDataFrame([(f"k{i}", 1) for i in range(200)], schema)
+    one = spark.createDataFrame([("k7", 10)], schema)
+    started = []
+
+    def overtaken(current, batch):
+        if not started:
+            started.append(True)
+            assert table.apply("second", one, _add)  # commits while the first batch is being merged
+        return _add(current, batch)
+
+    assert table.apply("first", many, overtaken)
+    assert dict(rows(table.read())) == {f"k{i}": 11 if i == 7 else 1 for i in range(200)}
+    before = set(os.listdir(root))
+    assert table.apply("third", one, _add)
+    (added,) = set(os.listdir(root)) - before
+    assert len([x for x in os.listdir(os.path.join(root, added)) if x.startswith("_bucket=")]) == 1
+    assert dict(rows(table.read()))["k7"] == 21
