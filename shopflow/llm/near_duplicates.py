@@ -1,44 +1,39 @@
-"""Near-duplicate documents by a MinHash LSH forest.
-
-1. A document's set of word shingles is summed up by MinHash values. Documents with equal word
-   sequences form a class, of which only the smallest id goes on.
-2. Each tree of the forest is an order of all classes, sorted by that tree's MinHash values one after
-   the other. Similar documents share long prefixes and so stand near each other. How deep a prefix has to
-   be follows from the order itself: in crowded regions neighbours share more values. Sorting spreads a crowd over
-   tasks as evenly as anything else.
-3. Neighbours whose sketches look similar are candidates. They are confirmed on their full sets:
-   first a few candidates of each document, then only those that would still join two groups.
-4. Confirmed links are joined to groups; a group is named after its smallest id.
-
-A pair at the limit of similarity is missed only if it is apart in all orders.
+"""Near-duplicate documents by an exact search over word shingles.
+
+1. A document is the set of its word shingles. Documents with equal word sequences form a class, of which only
+   the smallest id goes on.
+2. All shingles have one order, common ones last. Two sets that are similar enough always share one of the
+   first few shingles of both (how many follows from their sizes), so only these are keys of the search.
+3. Of the documents with a key, the one in which it stands first has the fewest words of its own. Each of the
+   others is compared with it, which joins the copies of one original without comparing them to each other.
+4. Pairs with a common key that are still in different groups are all compared.
+5. Compared pairs first need similar sketches and are then confirmed on their full sets. Confirmed links are
+   joined to groups; a group is named after its smallest id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from shopflow.llm.components import connected_components
 from shopflow.llm.intermediate import checkpointed
 from shopflow.llm.text_functions import per_text
 
-TREES, DEPTH = 12, 8
-#: Bytes of a sketch, each the low byte of one MinHash value.
+#: MinHash values of a sketch, one byte each.
 SKETCH = 64
-#: How many following documents of an order are compared, and how many similar ones end the search.
-WINDOW, ENOUGH = 16, 2
 #: How far below the wanted similarity a sketch's estimate may lie: five standard deviations.
 MARGIN = 0.25
-#: Candidates of each document that are confirmed first.
-FIRST_CHECKS = 3
+#: About how many documents tell which shingles are common, and how many such shingles are told apart. The order
+#: of shingles decides only how fast the search is, not what it finds.
+SAMPLE, COMMON = 4_000, 100_000
 
 _random = np.random.default_rng(7)
-MULTIPLIERS = _random.integers(0, 2**64, TREES * DEPTH, np.uint64) | np.uint64(1)
+MULTIPLIERS = _random.integers(0, 2**64, SKETCH, np.uint64) | np.uint64(1)
 FACTORS = _random.integers(0, 2**64, 16, np.uint64) | np.uint64(1)
 
 
@@ -62,77 +57,50 @@ def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
 
 
 def minhash(shingles: np.ndarray) -> np.ndarray:
-    """One 16-bit value for each position of the forest's orders."""
-    least = np.full(len(MULTIPLIERS), np.iinfo(np.uint64).max, np.uint64)
+    """The low byte of each MinHash value."""
+    least = np.full(SKETCH, np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), 4096):
         mixed = shingles[start : start + 4096, None] * MULTIPLIERS
         np.minimum(least, mixed.min(axis=0), out=least)
     # The least products all begin with zeros; mixing makes their low bits usable.
-    return ((least * FACTORS[0]) >> np.uint64(48)).astype(">u2")
+    return ((least * FACTORS[0]) >> np.uint64(48)).astype(np.uint8)
 
 
-def _signatures(size: int):
-    kind = pa.struct(
-        [("n", pa.int64()), ("content", pa.binary()), ("order", pa.binary()), ("sketch", pa.binary())]
-    )
+def search_keys(shingles: np.ndarray, percent: int, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The first shingles in the order of all, as many as a similar set cannot lack altogether."""
+    needed = -(-percent * len(shingles) // 100)
+    often = np.zeros(len(shingles), np.int64)
+    if len(common):
+        place = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+        often = np.where(common[place] == shingles, counts[place], 0)
+    first = np.lexsort((shingles, often))[: len(shingles) - needed + 1]
+    return shingles[first].astype(np.uint32).view(np.int32)
+
+
+def _signatures(size: int, percent: int, common: np.ndarray, counts: np.ndarray):
+    fields = [("n", pa.int64()), ("content", pa.binary()), ("sketch", pa.binary()), ("keys", pa.list_(pa.int32()))]
 
     def signature(text: str) -> dict:
         words = _words(text)
         if not words:
             return {"n": 0}
         shingles = shingle_hashes(words, size)
-        values = minhash(shingles)
         return {
             "n": len(shingles),
             "content": xxhash.xxh3_128_digest(b" ".join(words)),
-            "order": values.tobytes(),
-            "sketch": values[:SKETCH].astype(np.uint8).tobytes(),
+            "sketch": minhash(shingles).tobytes(),
+            "keys": search_keys(shingles, percent, common, counts),
         }
 
     return per_text(
-        lambda: signature, "struct<n:bigint,content:binary,order:binary,sketch:binary>", kind
+        lambda: signature, "struct<n:bigint,content:binary,sketch:binary,keys:array<int>>", pa.struct(fields)
     )
 
 
-def _neighbours(similarity: float):
-    """Pairs of near and similar-looking documents in a partition of the sorted orders."""
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            rows = pa.concat_tables([carried, table]) if carried else table
-            new = len(rows) - len(table)  # rows before this one were first of a pair already
-            ids = rows["id"].to_numpy()
-            tree = rows["tree"].to_numpy()
-            prefix = _matrix(rows["prefix"], 2 * DEPTH)[:, :2]
-            sketch = _matrix(rows["sketch"], SKETCH)
-            found = np.zeros(len(ids), np.int64)
-            first, second, score = [], [], []
-            for step in range(1, WINDOW + 1):
-                later = np.arange(max(step, new), len(ids))  # each pair is met at its later row
-                later = later[found[later] < ENOUGH]
-                near = later[(tree[later] == tree[later - step]) & (prefix[later] == prefix[later - step]).all(1)]
-                equal = (sketch[near] == sketch[near - step]).mean(axis=1)
-                alike = equal >= similarity - MARGIN
-                near = near[alike]
-                found[near] += 1
-                first.append(ids[near - step])
-                second.append(ids[near])
-                score.append(equal[alike])
-            a, b = np.concatenate(first), np.concatenate(second)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(np.concatenate(score))],
-                ["a", "b", "score"],
-            )
-            carried = rows.slice(max(0, len(rows) - WINDOW))
-
-    return pairs
-
-
-def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    data = b"".join(column.to_pylist())
-    return np.frombuffer(data, np.uint8).reshape(len(column), width)
+def _sketch_similarity(x: pa.Array, y: pa.Array) -> pa.Array:
+    """The share of equal values in pairs of sketches."""
+    a, b = (np.frombuffer(b"".join(s.to_pylist()), np.uint8).reshape(-1, SKETCH) for s in (x, y))
+    return pa.array((a == b).mean(axis=1), pa.float64())
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -160,53 +128,67 @@ def near_duplicate_groups(
     lower case. Texts without words, NULL included, form groups of their own. Ids are whole numbers;
     rows with a NULL id take the group of equal texts, if there is one with an id.
     """
-    spark = docs.sparkSession
+    percent = round(100 * similarity)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    signed = checkpointed(texts.select("id", _signatures(shingle_words)("text").alias("s")).select("id", "s.*"))
+    shingles = per_text(
+        lambda: lambda text: shingle_hashes(_words(text), shingle_words).view(np.int64),
+        "array<bigint>",
+        pa.list_(pa.int64()),
+    )
+    sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(max(1, texts.count() // SAMPLE))) == 0)
+    often = sample.select(F.explode(shingles("text")).alias("shingle")).groupBy("shingle").count().where("count > 2")
+    often = np.array(often.orderBy(F.desc("count"), "shingle").limit(COMMON).collect(), np.int64).reshape(-1, 2)
+    common = often[:, 0].astype(np.uint64)
+    by_value = np.argsort(common)
+    sign = _signatures(shingle_words, percent, common[by_value], often[by_value, 1])
+    signed = checkpointed(texts.select("id", sign("text").alias("s")).select("id", "s.*"))
     classes = (
         signed.where("content IS NOT NULL AND id IS NOT NULL")
         .groupBy("content")
         .agg(F.min("id").alias("class_id"))
     )
     firsts = signed.join(classes, (signed.content == classes.content) & (signed.id == classes.class_id), "left_semi")
-    width = 2 * DEPTH
-    trees = F.array(
-        *(
-            F.struct(F.lit(k).cast("tinyint").alias("tree"), F.substring("order", k * width + 1, width).alias("prefix"))
-            for k in range(TREES)
-        )
-    )
-    entries = firsts.dropDuplicates(["id"]).select("id", "sketch", F.explode(trees).alias("t"))
-    keys = ("tree", "prefix", "sketch", "id")
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    forest = entries.select("t.*", "sketch", "id").repartitionByRange(partitions, *keys)
-    near = forest.sortWithinPartitions(*keys).mapInArrow(_neighbours(similarity), "a long, b long, score double")
-    pairs = checkpointed(near.groupBy("a", "b").agg(F.max("score").alias("score")))
+    firsts = firsts.dropDuplicates(["id"])
 
-    shingles = per_text(
-        lambda: lambda text: shingle_hashes(_words(text), shingle_words).view(np.int64),
-        "array<bigint>",
-        pa.list_(pa.int64()),
-    )
-    wanted = pairs.selectExpr("explode(array(a, b)) AS id").distinct()
-    sets = checkpointed(texts.join(wanted, "id").dropDuplicates(["id"]).select("id", shingles("text").alias("shingles")))
-
-    # A few candidates of each document, likely ones first and else at random, connect most of a group.
-    order = F.struct((F.col("score") < similarity).alias("unlikely"), F.xxhash64("a", "b").alias("draw"), "a", "b")
-    each = pairs.select(F.explode(F.array("a", "b")).alias("id"), order.alias("pair"))
-    few = each.groupBy("id").agg(F.slice(F.sort_array(F.collect_list("pair")), 1, FIRST_CHECKS).alias("pairs"))
-    chosen = few.select(F.explode("pairs").alias("pair")).select("pair.a", "pair.b").distinct()
-    links = checkpointed(_confirmed(chosen, sets, similarity))
+    entries = firsts.select("id", F.col("n").cast("int").alias("n"), F.posexplode("keys").alias("place", "key"))
+    with_key = Window.partitionBy("key")
+    central = F.min(F.struct("place", "id")).over(with_key)["id"]
+    shared = entries.select("*", central.alias("central"), F.count("*").over(with_key).alias("members"))
+    shared = checkpointed(shared.where("members > 1").drop("members"))
+
+    sketches = firsts.select("id", "sketch")
+    alike = arrow_udf(_sketch_similarity, "double")
+
+    def similar_looking(pairs: DataFrame) -> DataFrame:
+        a, b = sketches.toDF("a", "x"), sketches.toDF("b", "y")
+        both = pairs.distinct().join(a, "a").join(b, "b")
+        return checkpointed(both.where(alike("x", "y") >= similarity - MARGIN).select("a", "b"))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.selectExpr("explode(array(a, b)) AS id").distinct()
+        sets = texts.join(wanted, "id").dropDuplicates(["id"]).select("id", shingles("text").alias("shingles"))
+        return checkpointed(_confirmed(pairs, checkpointed(sets), similarity))
+
+    to_central = shared.where("id <> central").selectExpr("least(id, central) AS a", "greatest(id, central) AS b")
+    links = confirmed(similar_looking(to_central))
     groups = connected_components(links)
-    a = groups.select(F.col("node").alias("a"), F.col("component").alias("a_group"))
-    b = groups.select(F.col("node").alias("b"), F.col("component").alias("b_group"))
-    apart = (
-        pairs.join(a, "a", "left")
-        .join(b, "b", "left")
-        .where("coalesce(a_group, a) <> coalesce(b_group, b)")
-        .join(chosen, ["a", "b"], "left_anti")
+
+    grouped = shared.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        "key", "id", "n", "place", F.coalesce("component", "id").alias("component")
     )
-    more = checkpointed(_confirmed(apart, sets, similarity))
+    several = F.min("component").over(with_key) < F.max("component").over(with_key)
+    grouped = checkpointed(grouped.withColumn("several", several).where("several").drop("several"))
+    x, y = grouped.alias("x"), grouped.alias("y")
+    # At the first key that two sets share, this is the most they can have in common.
+    most = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    apart = x.join(
+        y,
+        (F.col("x.key") == F.col("y.key"))
+        & (F.col("x.id") < F.col("y.id"))
+        & (F.col("x.component") != F.col("y.component"))
+        & (100 * most >= percent * (F.col("x.n") + F.col("y.n") - most)),
+    ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    more = confirmed(similar_looking(apart))
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
     groups = groups.select(F.col("node").alias("class_id"), "component")

@@ -72,6 +72,20 @@ def test_near_duplicate_groups_equal_brute_force(spark, seed):
     assert {r[0]: (r[1], r[2]) for r in rows(found)} == brute_groups(texts, 3, 80)
 
 
+def test_copies_that_only_resemble_their_original_are_one_group(spark):
+    draw = random.Random(8)
+    original = [f"w{draw.randrange(10_000)}" for _ in range(200)]
+    texts = []
+    for k in range(400):
+        words = list(original)
+        for place in draw.sample(range(10, 190), 4) if k != 150 else ():
+            words[place] = f"edit{draw.randrange(10**9)}"
+        texts.append(" ".join(words))
+    found = near_duplicates.near_duplicate_groups(as_docs(spark, texts))
+    assert {r[0]: (r[1], r[2]) for r in rows(found)} == brute_groups(texts, 5, 80)
+    assert found.where("group_id = 0").count() == 400
+
+
 def test_near_duplicates_of_empty_table(spark):
     assert near_duplicates.near_duplicate_groups(as_docs(spark, ["a"]).limit(0)).count() == 0
 
