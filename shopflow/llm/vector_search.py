@@ -4,13 +4,14 @@ Each hash table turns the vectors by a fast pseudo-random rotation (sign flips a
 and assigns each to its nearest signed axis. A query looks into the buckets of its nearest few axes
 in every table; what it meets there is ranked by exact inner products.
 
-Where lengths differ, a further coordinate makes all stored vectors equally long, so that the
-nearest direction has the largest inner product. Equal vectors are searched once, whatever their number,
-and large buckets are split over tasks.
+Stored vectors are kept apart in bands of similar length, in which the nearest directions have the largest
+inner products; a query searches every band. Equal vectors are searched once, whatever their number, and large buckets are split over tasks.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +23,8 @@ from shopflow.llm.intermediate import checkpointed
 TABLES, PROBES = 16, 8
 #: Vectors, and queries, of one bucket that meet in one task.
 PORTION = 20_000
+#: How much longer the vectors of a band are than those of the one before.
+BAND = 1.25
 
 
 def _rotations(size: int) -> np.ndarray:
@@ -61,17 +64,13 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(flat), -1)
 
 
-def _bucket_column(vector: Column, probes: int, length: float, even: bool) -> Column:
+def _bucket_column(vector: Column, probes: int) -> Column:
     """Buckets of stored vectors (one probe) or of queries (several)."""
 
     def hashed(vectors: pa.Array) -> pa.Array:
         if not len(vectors):
             return pa.array([], pa.list_(pa.int32()))
-        matrix = _matrix(vectors)
-        if not even:
-            missing = length**2 - (matrix**2).sum(axis=1, keepdims=True) if probes == 1 else np.zeros((len(matrix), 1))
-            matrix = np.hstack((matrix, np.sqrt(np.maximum(missing, 0))))
-        found = buckets(matrix, probes).astype(np.int32)
+        found = buckets(_matrix(vectors), probes).astype(np.int32)
         offsets = np.arange(0, found.size + 1, found.shape[1], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.ravel()))
 
@@ -103,6 +102,32 @@ def _best_of(k: int):
     return best
 
 
+def _best_met(asked: DataFrame, stored: DataFrame, k: int) -> DataFrame:
+    """For each query the k best of the vectors in its buckets, of all bands: query, id, score."""
+
+    def portions(rows: DataFrame, name: str, *places: str) -> DataFrame:
+        return rows.groupBy(*places).agg(F.ceil(F.count("*") / PORTION).cast("int").alias(name))
+
+    # One row for each band and signed axis of each table.
+    split = portions(stored, "stored_in", "bucket", "band").join(portions(asked, "asked_in", "bucket"), "bucket")
+
+    def dealt(rows: DataFrame, key: str, own: str, other: str, *places: str) -> DataFrame:
+        rows = rows.join(F.broadcast(split.toDF(*split.columns)), [*places])
+        rows = rows.withColumn(own, F.pmod(F.xxhash64(key), F.col(own)).cast("int"))
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    keys = ("bucket", "band", "stored_in", "asked_in")
+    met = (
+        dealt(asked, "query", "asked_in", "stored_in", "bucket")
+        .groupBy(*keys)
+        .cogroup(dealt(stored, "id", "stored_in", "asked_in", "bucket", "band").groupBy(*keys))
+        .applyInArrow(_best_of(k), "query long, id long, score double")
+    )
+    ranked = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+    met = met.groupBy("query", "id").agg(F.max("score").alias("score"))
+    return met.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).drop("rank")
+
+
 def nearest(
     vectors: DataFrame,
     is_query: Column,
@@ -125,13 +150,8 @@ def nearest(
         & F.forall(number, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists(number, lambda x: x != 0)
     )
-    squares = F.aggregate(number, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    sizes = usable.groupBy(F.size("vector").alias("size")).agg(
-        F.count("*").alias("n"), F.min(squares).alias("least"), F.max(squares).alias("most")
-    )
-    usual = sizes.orderBy(F.desc("n"), "size").first()
-    size, least, most = (usual.size, usual.least, usual.most) if usual else (0, 1.0, 1.0)
-    even = most - least <= 1e-5 * most
+    usual = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    size = usual["size"] if usual else 0
     usable = usable.where(F.size("vector") == size).dropDuplicates(["id"])
 
     # Of equal vectors, k and one more suffice: any query's own row is left out later.
@@ -140,33 +160,15 @@ def nearest(
     stored = stored.where(F.col("copy") <= k + 1).drop("copy")
     asked = usable.where("is_query").groupBy("vector").agg(F.min("id").alias("query"))
 
-    stored = stored.withColumn("bucket", _bucket_column(number, 1, most**0.5, even))
+    squares = F.aggregate(number, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    band = F.round(F.log(squares) / (2 * math.log(BAND))).cast("int")
+    stored = stored.withColumn("band", band).withColumn("bucket", _bucket_column(number, 1))
     stored = checkpointed(stored.withColumn("bucket", F.explode("bucket")))
-    asked = asked.withColumn("bucket", _bucket_column(number, PROBES, most**0.5, even))
+    asked = asked.withColumn("bucket", _bucket_column(number, PROBES))
     asked = checkpointed(asked.withColumn("bucket", F.explode("bucket")))
     asked = asked.toDF(*asked.columns)  # columns of its own, apart from those of the stored vectors
 
-    def portions(rows: DataFrame, name: str) -> DataFrame:
-        count = F.ceil(F.count("*") / PORTION).cast("int")
-        return rows.groupBy("bucket").agg(count.alias(name))
-
-    # One row for each signed axis of each table.
-    split = F.broadcast(portions(stored, "stored_in").join(portions(asked, "asked_in"), "bucket"))
-
-    def dealt(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        rows = rows.join(split, "bucket").withColumn(own, F.pmod(F.xxhash64(key), F.col(own)).cast("int"))
-        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-
-    keys = ("bucket", "stored_in", "asked_in")
-    found = (
-        dealt(asked, "query", "asked_in", "stored_in")
-        .groupBy(*keys)
-        .cogroup(dealt(stored, "id", "stored_in", "asked_in").groupBy(*keys))
-        .applyInArrow(_best_of(k + 1), "query long, id long, score double")
-    )
-    ranked = Window.partitionBy("query").orderBy(F.desc("score"), "id")
-    found = found.groupBy("query", "id").agg(F.max("score").alias("score"))
-    found = found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k + 1)
+    found = _best_met(asked, stored, k + 1)
 
     queries = usable.where("is_query").select(F.col("id").alias("query_id"), "vector")
     first = asked.select("vector", "query").distinct()

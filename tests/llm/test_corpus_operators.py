@@ -153,6 +153,26 @@ def test_nearest_vectors_recall_ties_and_unusable_rows(spark):
     assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == 100][:3] == [101, 102, 103]
 
 
+def nearest_of_every_tenth(spark, vectors):
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in vector_search.nearest(df, F.col("vec_id") % 10 == 0, k=20).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    return found
+
+
+def test_one_long_vector_hides_no_others(spark):
+    vectors = np.random.default_rng(9).normal(size=(3000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= 10
+    found, hits = nearest_of_every_tenth(spark, vectors), 0
+    for query in range(0, 3000, 10):
+        best = [b for b in np.argsort(-(vectors @ vectors[query])) if b != query][:20]
+        assert len(found[query]) == 20
+        hits += len(found[query] & set(best))
+    assert hits / 6000 >= 0.9
+
+
 def test_pipeline_keeps_clean_documents_and_their_columns(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
