@@ -5,7 +5,8 @@ and assigns each to its nearest signed axis. A query looks into the buckets of i
 in every table; what it meets there is ranked by exact inner products.
 
 Stored vectors are kept apart in bands of similar length, in which the nearest directions have the largest
-inner products; a query searches every band. Equal vectors are searched once, whatever their number, and large buckets are split over tasks.
+inner products; a query searches every band. Queries that meet too few vectors are compared with all of
+them. Equal vectors are searched once, whatever their number, and large buckets are split over tasks.
 """
 
 from __future__ import annotations
@@ -168,7 +169,14 @@ def nearest(
     asked = checkpointed(asked.withColumn("bucket", F.explode("bucket")))
     asked = asked.toDF(*asked.columns)  # columns of its own, apart from those of the stored vectors
 
-    found = _best_met(asked, stored, k + 1)
+    found = checkpointed(_best_met(asked, stored, k + 1))
+    enough = found.groupBy("query").count().where(F.col("count") > k)
+    short = checkpointed(asked.dropDuplicates(["query"]).join(enough, "query", "left_anti"))
+    if not short.isEmpty():
+        one = {"bucket": F.lit(0), "band": F.lit(0)}
+        everything = stored.dropDuplicates(["id"]).withColumns(one)
+        rest = _best_met(short.withColumn("bucket", F.lit(0)), everything, k + 1)
+        found = found.join(short.select("query"), "query", "left_anti").unionByName(rest)
 
     queries = usable.where("is_query").select(F.col("id").alias("query_id"), "vector")
     first = asked.select("vector", "query").distinct()

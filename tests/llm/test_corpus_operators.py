@@ -173,6 +173,11 @@ def test_one_long_vector_hides_no_others(spark):
     assert hits / 6000 >= 0.9
 
 
+def test_small_tables_give_all_other_vectors(spark):
+    vectors = np.random.default_rng(10).normal(size=(15, 64))
+    assert nearest_of_every_tenth(spark, vectors) == {q: set(range(15)) - {q} for q in (0, 10)}
+
+
 def test_pipeline_keeps_clean_documents_and_their_columns(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
