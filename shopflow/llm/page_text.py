@@ -4,7 +4,8 @@ A page is read as text nodes, each under its path of tags from the root (with cl
 path, text length and punctuation are summed over its nodes. A path's ratio is its mean text
 length, raised by its punctuation. Ratios are smoothed with those of paths under the same parent,
 fused with what tags and class names say (articles count more; menus, headers, footers, adverts
-and the like not at all), and paths above a share of the page's best ratio are its content.
+and the like not at all), and paths above a share of the page's best ratio are its content. An article
+or main element is content as a whole, with its short sections and headings, or not at all.
 
 NULL and empty pages give an empty text. Broken markup is read leniently: unclosed elements end
 with their parent, stray end tags are ignored.
@@ -52,6 +53,8 @@ APART_NAME = re.compile(
 MAIN = {"article", "main"}
 PUNCTUATION = re.compile(r"[.,;:!?。，،]")
 CONTENT_SHARE = 0.2
+#: Characters that a punctuation mark counts for.
+MARK_LENGTH = 20
 
 Path = tuple[str, ...]
 
@@ -86,11 +89,13 @@ def text_nodes(page: str) -> Iterator[tuple[Path, bool, str, bool]]:
                 break
             if tags[k] in CONTAINERS or tags[k] in ("ul", "ol", "table", "dl"):
                 break
-        name = " ".join("".join(m) for m in NAMES.findall(match[4]))
+        named = [(m[0][:2].lower() == "id", "".join(m.groups(""))) for m in NAMES.finditer(match[4])]
+        name = " ".join(value for _, value in named)
+        kind = " ".join(value for is_id, value in named if not is_id)  # an id sets one element apart from its like
         inside = bool(apart and apart[-1])
         page_header = tag == "header" and not MAIN & set(tags)
         tags.append(tag)
-        names.append(f"{tag}.{name}" if name else tag)
+        names.append(f"{tag}.{kind}" if kind else tag)
         apart.append(inside or tag in APART or page_header or bool(APART_NAME.search(name) and tag not in ("html", "body")))
 
 
@@ -104,7 +109,11 @@ def content_paths(nodes: list[tuple[Path, bool, str]]) -> set[Path]:
             length[path] += len(text)
             count[path] += 1
             marks[path] += len(PUNCTUATION.findall(text))
-    ratio = {p: length[p] / count[p] * (1 + marks[p] / count[p]) for p in length}
+    ratio = {p: (length[p] + MARK_LENGTH * marks[p]) / count[p] for p in length}
+
+    def main_part(path: Path) -> Path:
+        """The path's outermost article or main element; empty outside of them."""
+        return next((path[: k + 1] for k, name in enumerate(path) if name.split(".")[0] in MAIN), ())
 
     def parent(path: Path) -> Path:
         blocks = [k for k, name in enumerate(path) if name.split(".")[0] in CONTAINERS]
@@ -118,9 +127,11 @@ def content_paths(nodes: list[tuple[Path, bool, str]]) -> set[Path]:
     fused = {}
     for p in ratio:
         smooth = (ratio[p] + total[parent(p)] / weight[parent(p)]) / 2
-        fused[p] = smooth * (10 if MAIN & {name.split(".")[0] for name in p} else 1)
+        fused[p] = smooth * (10 if main_part(p) else 1)
     best = max(fused.values(), default=0)
-    return {p for p, score in fused.items() if score >= CONTENT_SHARE * best}
+    chosen = {p for p, score in fused.items() if score >= CONTENT_SHARE * best}
+    whole = {main_part(p) for p in chosen} - {()}
+    return chosen | {p for p in fused if main_part(p) in whole}
 
 
 def main_text(page: str) -> str:

@@ -86,6 +86,17 @@ def test_main_text_of_broken_page(spark):
     assert texts == {1: "A & B First paragraph, long enough. Second one. More.", 2: "", 3: ""}
 
 
+def test_short_sections_of_an_article_are_kept():
+    long, short = "word " * 118 + "a, b, c, d, e, f, g, h, i, j, k, l.", "text " * 47 + "a, b, c, d, e."
+    page = (
+        "<body><article><header><h1>Title</h1></header><div class=lead><p>A lead.</p></div>"
+        f"<section id=a><p>{long}</p></section><section id=b><p>{short}</p></section></article><p>Other</p></body>"
+    )
+    assert page_text.main_text(page) == f"Title A lead. {long} {short}"
+    parts = f"<body><div id=a><p>{long}</p></div><div id=b><p>{short}</p></div></body>"
+    assert page_text.main_text(parts) == f"{long} {short}"
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     draw = random.Random(2)
