@@ -7,8 +7,8 @@ document is a query:
   the score an item gives itself, so one threshold (a share of the item's own weight) suits all.
 * Items lie in blocks, and each term knows its largest weight in every block. A passage is scored
   against a block's items only if the sum of those largest weights reaches the threshold.
-* Everything above the threshold is retrieved and verified: the question's runs of words and the
-  answer's pairs of words must occur in the passage.
+* Everything above the threshold is retrieved and verified: most of the question's words must lie in short
+  runs that occur in the passage, and half of the answer's in pairs. A changed word so costs little more than itself.
 
 An item's last sentence is its answer, what comes before its question; an item of one sentence is
 all question. Words are compared in lower case without punctuation.
@@ -55,8 +55,22 @@ def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     return [word for sentence in sentences for word in sentence], answer
 
 
-def _runs(numbers: list[int], size: int) -> set[tuple[int, ...]]:
-    return {tuple(numbers[k : k + size]) for k in range(max(1, len(numbers) - size + 1))}
+def _runs(numbers: list[int], size: int, step: int = 1) -> list[tuple[int, ...]]:
+    """Runs of ``size`` words, each ``step`` words after the one before."""
+    reach = (size - 1) * step
+    return [tuple(numbers[k : k + reach + 1 : step]) for k in range(max(0, len(numbers) - reach))]
+
+
+def covered_share(part: list[int], passage: list[int], size: int) -> float:
+    """The share of a part's words in runs that the passage has too; pairs may have a changed word between them."""
+    size = min(size, len(part))
+    covered: set[int] = set()
+    for step in (1, 2) if size == 2 else (1,):
+        there = set(_runs(passage, size, step))
+        for k, run in enumerate(_runs(part, size, step)):
+            if run in there:
+                covered.update(range(k, k + size * step, step))
+    return len(covered) / len(part)
 
 
 @dataclass
@@ -136,15 +150,9 @@ def leak_finder(
         return {item: score for item, score in found.items() if score >= limit}
 
     def is_in(item: Item, passage: list[int]) -> bool:
-        for part, size, share in (
-            (item.question, run_words, question_share),
-            (item.answer, 2, answer_share),
-        ):
-            if part:
-                runs = _runs(part, min(size, len(part)))
-                if len(runs & _runs(passage, min(size, len(part)))) < share * len(runs):
-                    return False
-        return True
+        return covered_share(item.question, passage, run_words) >= question_share and (
+            not item.answer or covered_share(item.answer, passage, 2) >= answer_share
+        )
 
     def find(text: str) -> list[tuple[object, float]]:
         words = np.fromiter(map(numbers.__getitem__, text.lower().split()), np.int32)
@@ -175,7 +183,7 @@ def leak_columns(
     item_column: str = "item_id",
     text_column: str = "text",
     threshold: float = 0.65,
-    run_words: int = 5,
+    run_words: int = 3,
     question_share: float = 0.8,
     answer_share: float = 0.5,
 ) -> list[Callable[[Column], Column]]:

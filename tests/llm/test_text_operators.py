@@ -153,6 +153,20 @@ def test_leaks_need_question_and_answer(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_with_changed_words_are_found(spark, data_dir):
+    items = [tuple(r) for r in spark.read.parquet(f"{data_dir}/sf0.1/benchmark.parquet").select("item_id", "text").collect()]
+    find = decontamination.leak_finder(decontamination.build_index(items), 0.65, 3, 0.8, 0.5)
+    draw = random.Random(3)
+    for changes, least in ((0, 1.0), (1, 0.95), (2, 0.85)):
+        hits = 0
+        for item_id, text in items:
+            words = text.split()
+            for place in draw.sample(range(len(words)), changes):
+                words[place] = "changed" + words[place][-1:] * (not words[place][-1:].isalnum())
+            hits += item_id in [item for item, _ in find("some words before. " * 9 + " ".join(words) + " and after" * 9)]
+        assert hits >= least * len(items), (changes, hits)
+
+
 def test_leaks_equal_plain_containment(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     benchmark = spark.read.parquet(f"{data_dir}/sf0.01/benchmark.parquet")
