@@ -1,7 +1,7 @@
 r"""Secrets in texts, also inside encoded layers.
 
 A worklist starts with the text itself. Each entry is scanned for secrets, then unwrapped: URL
-and Unicode escapes are decoded over the whole entry; base64 runs are decoded and, where
+and Unicode escapes are decoded over the whole entry; base64 runs, also wrapped ones, are decoded and, where
 they hold gzip, zlib or bzip2 data, decompressed. Every new layer joins the worklist, until nothing new
 appears. Layers already seen at the same place are skipped, so texts that decode into themselves end too. Offsets
 are mapped back through all layers to the characters of the original text.
@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import codecs
 import re
 import zlib
 from bisect import bisect_right
@@ -23,6 +24,7 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,8 +42,12 @@ URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPES = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 CONTROL = re.compile(r"[\x00-\x08\x0B\x0C\x0E-\x1F\x7F]")
-#: Compressed data that would unfold to more bytes than this is reported, not opened.
-MAX_LAYER_BYTES = 64 << 20
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[A-Za-z0-9+/_-]++)+={0,2}")
+LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
+#: Compressed data is unfolded and scanned in pieces of so many bytes, which overlap by so many characters.
+PIECE_BYTES, OVERLAP = 64 << 20, 1 << 20
+#: A piece that ends like this may cut an encoded run that the overlap doesn't hold; such runs are reported.
+CUT_RUN = re.compile(r"[A-Za-z0-9+/_=\r\n-]{%d}" % OVERLAP)
 
 Span = tuple[str, int, int]
 ToOuter = Callable[[int, int], tuple[int, int]]
@@ -101,37 +107,76 @@ def _unescaped(text: str, pattern: re.Pattern, characters: Callable) -> tuple[st
     return "".join(parts), lambda start, end: (source(start), source(end))
 
 
-def _decompressed(data: bytes) -> bytes | None:
-    """The unfolded data, the data itself if it isn't compressed, or None if it is too large."""
+def _unfolded(data: bytes) -> Iterator[tuple[bytes, bool]]:
+    """The data, unfolded if it is compressed, in pieces; each with whether it is the last."""
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+        unfold = zlib.decompressobj(wbits=47)
+    elif data[:3] == b"BZh":
+        unfold = bz2.BZ2Decompressor()
+    else:
+        yield data, True
+        return
     try:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            unfold = zlib.decompressobj(wbits=47)
-        elif data[:3] == b"BZh":
-            unfold = bz2.BZ2Decompressor()
-        else:
-            return data
-        out = unfold.decompress(data, MAX_LAYER_BYTES)
-        more = getattr(unfold, "unconsumed_tail", b"") or not getattr(unfold, "needs_input", True)
-        return None if more and not unfold.eof else out
+        piece = unfold.decompress(data, PIECE_BYTES)
     except (zlib.error, OSError):
-        return data
+        yield data, True
+        return
+    while piece and not unfold.eof:
+        following = unfold.decompress(getattr(unfold, "unconsumed_tail", b""), PIECE_BYTES)
+        if not following:
+            break
+        yield piece, False
+        piece = following
+    yield piece, True
+
+
+def _decoded(run: str) -> Iterator[str | None]:
+    """The text in a base64 run, in overlapping pieces if it is large; None stands for a cut run in it."""
+    run = "".join(run.split()).rstrip("=").translate({45: 43, 95: 47})
+    decoder, kept = codecs.getincrementaldecoder("utf-8")(), ""
+    try:
+        for data, is_last in _unfolded(base64.b64decode(run + "=" * (-len(run) % 4))):
+            piece = kept + decoder.decode(data, is_last)
+            if not piece or CONTROL.search(piece):
+                return
+            yield piece
+            kept = piece[-OVERLAP:]
+            if not is_last and CUT_RUN.fullmatch(kept):
+                yield None
+    except (binascii.Error, UnicodeDecodeError, zlib.error, OSError):
+        return
+
+
+def _wrapped_runs(text: str) -> Iterator[tuple[int, int]]:
+    """Lines of equal width, with and without a shorter one after them."""
+    for match in WRAPPED.finditer(text):
+        lines = [m.span() for m in LINE.finditer(text, *match.span())]
+        widths = [end - start for start, end in lines]
+        first = 0
+        while first < len(lines):
+            after = first + 1
+            while after < len(lines) and widths[after] == widths[first]:
+                after += 1
+            if after < len(lines) and widths[after] < widths[first]:
+                yield lines[first][0], lines[after][1]
+            if after - first > 1:
+                yield lines[first][0], lines[after - 1][1]
+            first = after
 
 
 def _layers(text: str) -> Iterator[tuple[str | None, ToOuter]]:
-    """What one step of decoding finds in a text; None stands for a layer too large to open."""
+    """What one step of decoding finds in a text; None stands for a run that could not be opened."""
     if "%" in text and (layer := _unescaped(text, URL_ESCAPES, _url_characters)):
         yield layer
     if "\\" in text and (layer := _unescaped(text, UNICODE_ESCAPES, _unicode_characters)):
         yield layer
-    for match in BASE64.finditer(text):
-        run = match[0].rstrip("=").translate({45: 43, 95: 47})
-        try:
-            data = _decompressed(base64.b64decode(run + "=" * (-len(run) % 4)))
-            layer = data if data is None else data.decode()
-        except (binascii.Error, UnicodeDecodeError):
-            continue
-        if layer is None or layer and not CONTROL.search(layer):
-            yield layer, lambda start, end, span=match.span(): span
+    runs = [*_wrapped_runs(text), *(match.span() for match in BASE64.finditer(text))]
+    opened = 0
+    for start, end in sorted(runs, key=lambda span: (span[0], -span[1])):
+        if start >= opened:
+            for layer in _decoded(text[start:end]):
+                opened = end
+                yield layer, lambda a, b, span=(start, end): span
 
 
 def all_secrets(text: str) -> tuple[dict[Span, bool], int]:
@@ -140,24 +185,30 @@ def all_secrets(text: str) -> tuple[dict[Span, bool], int]:
     The secrets' values tell whether they were found only after decoding.
     """
     found = dict.fromkeys(direct_secrets(text), False)
-    unopened, seen = 0, {(text, 0, len(text))}
-    work: list[tuple[str, ToOuter]] = [(text, lambda start, end: (start, end))]
+    unopened, seen = 0, {(_digest(text), 0, len(text))}
+    work: list[tuple[Iterator, ToOuter]] = [(_layers(text), lambda start, end: (start, end))]
     while work:
-        layer, to_text = work.pop()
-        for inner, to_layer in _layers(layer):
-            if inner is None:
-                unopened += 1
-                continue
+        layers, to_text = work[-1]
+        inner, to_layer = next(layers, (None, None))
+        if to_layer is None:
+            work.pop()
+        elif inner is None:
+            unopened += 1
+        else:
             to_outer = partial(_through, to_layer, to_text)
-            place = (inner, *to_outer(0, len(inner)))
+            place = (_digest(inner), *to_outer(0, len(inner)))
             if place not in seen:
                 seen.add(place)
                 for kind, start, end in direct_secrets(inner):
                     found.setdefault((kind, *to_outer(start, end)), True)
-                work.append((inner, to_outer))
+                work.append((_layers(inner), to_outer))
     return found, unopened
 
 
+def _digest(text: str) -> bytes:
+    return xxhash.xxh3_128_digest(text.encode("utf-8", "surrogatepass"))
+
+
 def _through(inner: ToOuter, outer: ToOuter, start: int, end: int) -> tuple[int, int]:
     return outer(*inner(start, end))
 

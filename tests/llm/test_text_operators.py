@@ -62,6 +62,17 @@ def test_secrets_in_nested_layers_map_to_the_original_text(spark):
     assert secrets == {1: [("assign", 2, 2 + len(packed))], 2: [("assign", 4, 26)], 3: []}
 
 
+def test_secrets_in_wrapped_and_in_large_layers():
+    draw = random.Random(4)
+    noise = " ".join(str(draw.random()) for _ in range(20))
+    packed = base64.encodebytes(gzip.compress(f"{noise} password = correct-horse-battery".encode(), mtime=0)).decode()
+    for after in ("", "Hello world"):
+        spans, unopened = secret_scan.all_secrets(f"key:\n{packed}{after}")
+        assert list(spans) == [("assign", 5, 4 + len(packed))] and unopened == 0
+    large = base64.b64encode(gzip.compress(b"word " * 14_000_000 + b"password = correct-horse-battery", 1)).decode()
+    assert secret_scan.all_secrets(large) == ({("assign", 0, len(large)): True}, 0)
+
+
 def test_unwrapping_ends_on_texts_that_decode_into_themselves():
     text = "token = abcdefgh1"
     for _ in range(5):
