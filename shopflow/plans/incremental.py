@@ -11,6 +11,7 @@ lands again later is skipped.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 from shopflow.functions import parse_event_time
 from shopflow.plans.ingest import check_output_location
 from shopflow.schema import EVENT_COLUMNS, EVENT_SCHEMA
-from shopflow.sources.csv_events import parse_event_lines, relative_name
+from shopflow.sources.csv_events import LINE_OPTIONS, parse_event_lines, relative_name
 
 INGESTED_LOG_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("batch_id", T.StringType())]
@@ -69,7 +70,9 @@ def ingest_new_files(spark: SparkSession, landing_path: str, table_path: str) ->
     if not todo:
         return 0
     batch_id = uuid.uuid4().hex
-    raw = parse_event_lines(spark.read.text([r.path for r in todo]))
+    # Readers take paths as patterns; each of these names one file.
+    names = [re.sub(r"([\\*?\[\]{}])", r"\\\1", r.path) for r in todo]
+    raw = parse_event_lines(spark.read.options(**LINE_OPTIONS).text(names))
     out = raw.select(
         relative_name(F.col("file_path"), landing_path).alias("file_name"),
         parse_event_time(F.col("event_time")).alias("event_time"),

@@ -58,10 +58,9 @@ def _status(line_no: Column, text: Column, fields: Column) -> Column:
     )
 
 
-def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """``lines`` with ``text`` (trailing CR removed), ``fields`` and ``status`` added."""
-    text = strip_trailing_cr(F.col(line_col))
-    with_fields = lines.withColumn("text", text).withColumn("fields", csv_fields(F.col("text")))
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` (``line_no``, and ``text`` without its line end) with ``fields`` and ``status`` added."""
+    with_fields = lines.withColumn("fields", csv_fields(F.col("text")))
     return with_fields.withColumn(
         "status", _status(F.col("line_no"), F.col("text"), F.col("fields"))
     )
@@ -69,7 +68,8 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def validate_raw_lines(raw_lines: DataFrame) -> DataFrame:
     """``(line_id, file_name, line_no, status)`` for every line of the raw-lines table."""
-    return classify_lines(raw_lines).select("line_id", "file_name", "line_no", "status")
+    lines = raw_lines.withColumn("text", strip_trailing_cr(F.col("line")))
+    return classify_lines(lines).select("line_id", "file_name", "line_no", "status")
 
 
 def file_header_audit(raw_lines: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def quarantine_ingest(
         "file_name", relative_name(F.col("file_path"), input_path)
     )
     # Each output reads the files itself and keeps only the columns that it writes.
-    classified = classify_lines(numbered)
+    classified = classify_lines(numbered.withColumnRenamed("line", "text"))
     typed_from_fields(classified.where(F.col("status") == "ok")).write.mode("overwrite").parquet(events_path)
     rejected = classified.where(~F.col("status").isin("ok", "header", "blank")).select(
         "file_name", "line_no", F.col("text").alias("line"), F.col("status").alias("reason")

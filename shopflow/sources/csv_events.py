@@ -2,6 +2,7 @@
 
 Each exported file is a CSV whose first line is a header, whatever it says. Files are read as text lines, so
 that a blank first line is the header too and a line of spaces is a row; blank lines yield nothing.
+Lines end at a line feed, with or without a carriage return before it.
 Fields bind by position under the declared schema. Spark's permissive CSV parser gives the export's rules: an
 empty or ``""`` field is NULL, a field that is not a number for a BIGINT or DOUBLE column is NULL
 in that field only, short rows are padded with NULL and long rows cut, ``NaN`` is NaN, and the
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopflow.functions.csv_line import strip_trailing_cr
 from shopflow.schema import RAW_EVENT_SCHEMA
 
 CSV_OPTIONS = {
@@ -30,7 +32,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-LINE_OPTIONS = {"recursiveFileLookup": "true"}
+LINE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
 def without_first_lines(lines: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def without_first_lines(lines: DataFrame) -> DataFrame:
     placed = lines.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line"),
+        strip_trailing_cr(F.col("value")).alias("line"),
     )
     return placed.mapInArrow(later_lines, "file_path string, line string")
 
@@ -80,16 +82,16 @@ def read_raw_events(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_path, line_no, line)`` for every text line of the files under ``path``.
 
-    A trailing carriage return is removed by the line reader. Line numbers are exact and 1-based
+    The one carriage return that may end a line is removed. Line numbers are exact and 1-based
     per file, also when a plain-text file is split over several tasks: rows of one file split
     get consecutive ids from ``monotonically_increasing_id``, and a small per-split table
     (one row per split) supplies how many lines earlier splits of the same file hold.
     """
-    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
+    lines = spark.read.options(**LINE_OPTIONS).text(path).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("_id"),
-        F.col("value").alias("line"),
+        strip_trailing_cr(F.col("value")).alias("line"),
     )
     splits = lines.groupBy("file_path", "block_start").agg(
         F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_n")

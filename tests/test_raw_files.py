@@ -5,6 +5,7 @@ import os
 import pytest
 
 from shopflow.plans.incremental import ingest_new_files, read_ingested_events
+from shopflow.plans.raw_lines import quarantine_ingest, quarantine_outputs
 from shopflow.sources.csv_events import read_raw_events
 from shopflow.streaming.raw_files import stream_ingest_raw_files
 from tests.helpers import rows
@@ -56,3 +57,33 @@ def test_each_file_once_however_its_folder_is_written(spark, landing, scratch):
         assert ingest_new_files(spark, spelling, table) == 0, spelling
     got = rows(read_ingested_events(spark, table).select("file_name", "event_type", "product_id"))
     assert sorted(got, key=str) == sorted(EXPECTED, key=str)
+
+
+def test_carriage_return_inside_a_line_stays_in_its_row(spark, scratch):
+    landing = os.path.join(scratch, "land")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "a.csv"), "w", newline="") as f:
+        f.write("header\r\n2024-10-01 00:00:00 UTC,view,1,2,c,br\rand,1.5,3,s\r\n2024-10-01 00:00:01 UTC,cart,2,2,c,b,1,3,t\r\r\n")
+    expected = [(1, "br\rand", "s"), (2, "b", "t\r")]
+    columns = ["product_id", "brand", "user_session"]
+    assert sorted(rows(read_raw_events(spark, landing).select(columns))) == expected
+    table, out, checkpoint = (os.path.join(scratch, x) for x in ("table", "out", "checkpoint"))
+    ingest_new_files(spark, landing, table)
+    assert sorted(rows(read_ingested_events(spark, table).select(columns))) == expected
+    assert sorted(rows(stream_ingest_raw_files(spark, landing, out, checkpoint).select(columns))) == expected
+    events = quarantine_ingest(spark, landing, *quarantine_outputs(os.path.join(scratch, "checked")))
+    assert events.count() == 0
+    kept = spark.read.parquet(quarantine_outputs(os.path.join(scratch, "checked"))[0])
+    assert sorted(rows(kept.select(columns))) == expected
+
+
+def test_file_names_with_pattern_characters_load_once(spark, scratch):
+    landing, table = os.path.join(scratch, "land"), os.path.join(scratch, "table")
+    os.makedirs(landing)
+    names = ["ev1.csv", "ev[1].csv", "ev*.csv", "ev?.csv", "ev{1,2}.csv", "ev\\1.csv"]
+    for number, name in enumerate(names):
+        with open(os.path.join(landing, name), "w") as f:
+            f.write(f"header\n2024-10-01 00:00:00 UTC,view,{number}\n")
+        assert ingest_new_files(spark, landing, table) == 1
+    got = rows(read_ingested_events(spark, table).select("file_name", "product_id"))
+    assert sorted(got) == sorted((name, number) for number, name in enumerate(names))
