@@ -12,6 +12,7 @@ from shopflow.llm import (
     decontamination,
     language_id,
     near_duplicates,
+    packing,
     page_text,
     personal_data,
     repeated_passages,
@@ -142,3 +143,14 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """Every document's words after removing passages of 20 words that occur earlier."""
     left = repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document's tokens go when all are packed into sequences of 4,096.
+
+    The tokenizer is ``word_bpe_49k.json`` in the folder named by ``TOKENIZER_DIR``.
+    """
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        pieces = packing.token_pieces(read_table(spark, tables_dir, "documents"), file.read())
+    checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(checked)
