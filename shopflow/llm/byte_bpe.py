@@ -33,6 +33,8 @@ from shopflow.llm.word_split import SPLIT_PATTERN, split_words
 BLOCK_WORDS = 8_000_000
 #: Texts split, reassembled or decoded at once.
 SLICE = 500
+#: Words whose ids a task remembers.
+KNOWN_WORDS = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -54,13 +56,13 @@ def _unpacked(data: pa.Scalar) -> pa.Table:
 
 
 def _planes(numbers: np.ndarray) -> dict[str, np.ndarray]:
-    """Numbers below 2**24 by byte; of small numbers, the upper bytes compress to almost nothing."""
-    return {f"byte{k}": (numbers >> 8 * k).astype(np.uint8) for k in range(3)}
+    """Numbers by byte; of small numbers, the upper bytes compress to almost nothing."""
+    return {f"byte{k}": (numbers >> 8 * k).astype(np.uint8) for k in range(4)}
 
 
 def _numbers(planes: pa.Table) -> np.ndarray:
-    numbers = planes["byte2"].to_numpy().astype(np.int32)
-    for name in ("byte1", "byte0"):
+    numbers = planes["byte3"].to_numpy().astype(np.int32)
+    for name in ("byte2", "byte1", "byte0"):
         numbers <<= 8
         numbers |= planes[name].to_numpy()
     return numbers
@@ -68,6 +70,8 @@ def _numbers(planes: pa.Table) -> np.ndarray:
 
 def _number_words(words: list[pa.StringArray]) -> tuple[np.ndarray, pa.StringArray]:
     """Each word's number, and the distinct words by number, the most frequent first."""
+    if not any(map(len, words)):
+        return np.empty(0, np.int32), pa.array([], pa.string())
     coded = pa.chunked_array(words).dictionary_encode().unify_dictionaries()
     words.clear()  # as large as the texts
     distinct = coded.chunk(0).dictionary
@@ -135,6 +139,8 @@ def _encode_words(ranks: dict[bytes, int]):
         )
         known: dict[str, list[int]] = {}
         for batch in batches:
+            if len(known) > KNOWN_WORDS:
+                known.clear()
             packed = []
             for words in batch["words"]:
                 table = _unpacked(words)

@@ -133,6 +133,19 @@ def test_tokens_equal_those_of_the_tokenizer_library(spark):
         assert row.token_ids == library.encode_ordinary(text) and row.decoded.decode() == text
 
 
+def test_tokens_of_partitions_with_empty_texts_only(spark):
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    docs = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string").coalesce(1)
+    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    assert sorted(map(tuple, decoded.collect())) == [(1, [], b""), (2, [], b"")]
+    assert byte_bpe.encode(docs.limit(0), ranks).count() == 0
+
+
+def test_word_numbers_survive_packing():
+    numbers = np.array([0, 5, 255, 65_536, 16_777_221, 2**31 - 1], np.int32)
+    assert byte_bpe._numbers(pa.table(byte_bpe._planes(numbers))).tolist() == numbers.tolist()
+
+
 def test_nearest_vectors_recall_ties_and_unusable_rows(spark):
     draw = np.random.default_rng(6)
     vectors = draw.normal(size=(600, 24)) * draw.uniform(0.5, 2, (600, 1))
