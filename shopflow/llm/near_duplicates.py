@@ -1,40 +1,48 @@
-"""Near-duplicate documents by an exact search over word shingles.
+"""Near-duplicate documents by an LSH forest over MinHash signatures.
 
 1. A document is the set of its word shingles. Documents with equal word sequences form a class, of which only
    the smallest id goes on.
-2. All shingles have one order, common ones last. Two sets that are similar enough always share one of the
-   first few shingles of both (how many follows from their sizes), so only these are keys of the search.
-3. Of the documents with a key, the one in which it stands first has the fewest words of its own. Each of the
-   others is compared with it, which joins the copies of one original without comparing them to each other.
-4. Pairs with a common key that are still in different groups are all compared.
-5. Compared pairs first need similar sketches and are then confirmed on their full sets. Confirmed links are
+2. A signature of 64 MinHash values is sorted in 32 orders of these values. Documents that agree in the first values of
+   an order form a region; similar documents share a region in almost every case.
+3. The member with the most company, counted over all of its regions, is a region's centre. Each other member is
+   compared with it, which joins the copies of one original without comparing them to each other.
+4. Where a region still holds several groups, each member is compared with those after it in the sorted order, which
+   share the longest prefix with it. So the depth of comparison follows the size of the region, and the number of
+   comparisons grows with the number of documents.
+5. Compared pairs first need similar signatures and are then confirmed on their full sets. Confirmed links are
    joined to groups; a group is named after its smallest id.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from shopflow.llm.components import connected_components
+from shopflow.llm.components import connected_components, join_facts
 from shopflow.llm.intermediate import checkpointed
 from shopflow.llm.text_functions import per_text
 
-#: MinHash values of a sketch, one byte each.
+#: MinHash values of a signature, one byte each.
 SKETCH = 64
-#: How far below the wanted similarity a sketch's estimate may lie: five standard deviations.
+#: How far below the wanted similarity a signature's estimate may lie: five standard deviations.
 MARGIN = 0.25
-#: About how many documents tell which shingles are common, and how many such shingles are told apart. The order
-#: of shingles decides only how fast the search is, not what it finds.
-SAMPLE, COMMON = 4_000, 100_000
+#: Sorted orders, and the values at their start that make a region. Of two documents with similarity 0.8, four values
+#: agree in about 40 % of the orders; that none of 32 does is as good as impossible.
+ORDERS, REGION_VALUES = 32, 4
+#: Followers in a sorted order that a document is compared with.
+FOLLOWERS = 3
 
 _random = np.random.default_rng(7)
 MULTIPLIERS = _random.integers(0, 2**64, SKETCH, np.uint64) | np.uint64(1)
 FACTORS = _random.integers(0, 2**64, 16, np.uint64) | np.uint64(1)
+#: For each order, the values that it sorts by: those of the region, then eight more.
+SORTED_BY = np.array([_random.permutation(SKETCH)[: REGION_VALUES + 8] for _ in range(ORDERS)])
 
 
 def _words(text: str) -> list[bytes]:
@@ -66,41 +74,66 @@ def minhash(shingles: np.ndarray) -> np.ndarray:
     return ((least * FACTORS[0]) >> np.uint64(48)).astype(np.uint8)
 
 
-def search_keys(shingles: np.ndarray, percent: int, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The first shingles in the order of all, as many as a similar set cannot lack altogether."""
-    needed = -(-percent * len(shingles) // 100)
-    often = np.zeros(len(shingles), np.int64)
-    if len(common):
-        place = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-        often = np.where(common[place] == shingles, counts[place], 0)
-    first = np.lexsort((shingles, often))[: len(shingles) - needed + 1]
-    return shingles[first].astype(np.uint32).view(np.int32)
-
-
-def _signatures(size: int, percent: int, common: np.ndarray, counts: np.ndarray):
-    fields = [("n", pa.int64()), ("content", pa.binary()), ("sketch", pa.binary()), ("keys", pa.list_(pa.int32()))]
+def _signature(size: int):
+    fields = [("n", pa.int64()), ("content", pa.binary()), ("sketch", pa.binary())]
 
     def signature(text: str) -> dict:
         words = _words(text)
         if not words:
             return {"n": 0}
         shingles = shingle_hashes(words, size)
-        return {
-            "n": len(shingles),
-            "content": xxhash.xxh3_128_digest(b" ".join(words)),
-            "sketch": minhash(shingles).tobytes(),
-            "keys": search_keys(shingles, percent, common, counts),
-        }
-
-    return per_text(
-        lambda: signature, "struct<n:bigint,content:binary,sketch:binary,keys:array<int>>", pa.struct(fields)
-    )
+        content = xxhash.xxh3_128_digest(b" ".join(words))
+        return {"n": len(shingles), "content": content, "sketch": minhash(shingles).tobytes()}
+
+    return per_text(lambda: signature, "struct<n:bigint,content:binary,sketch:binary>", pa.struct(fields))
+
+
+def _signatures(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, SKETCH)
+
+
+def _as_number(values: np.ndarray) -> np.ndarray:
+    """The bytes of the last axis as one number, the first byte the highest."""
+    number = np.zeros(values.shape[:-1], np.int64)
+    for k in range(values.shape[-1]):
+        number = number << 8 | values[..., k]
+    return number
+
+
+def _regions(sketches: pa.Array) -> pa.Array:
+    """The region of each signature in every order."""
+    values = _signatures(sketches)[:, SORTED_BY[:, :REGION_VALUES]]
+    regions = _as_number(values) | np.arange(ORDERS) << 8 * REGION_VALUES
+    ends = np.arange(len(regions) + 1, dtype=np.int32) * ORDERS
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(regions.ravel()))
+
+
+def _later_values(regions: pa.Array, sketches: pa.Array) -> pa.Array:
+    """What sorts each signature within its region."""
+    order = regions.to_numpy() >> 8 * REGION_VALUES
+    return pa.array(_as_number(np.take_along_axis(_signatures(sketches), SORTED_BY[order, REGION_VALUES:], 1)))
+
+
+def _followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of near neighbours in sorted rows (region, id, component) of one region but different components.
+
+    A pair on two tasks is passed over, as each task reads an unbroken part of an order; other orders show it.
+    """
+    last = np.empty((3, 0), np.int64)
+    for batch in batches:
+        rows = np.concatenate((last, [column.to_numpy() for column in batch.columns]), axis=1)
+        region, ids, component = rows
+        for step in range(1, FOLLOWERS + 1):
+            apart = (region[step:] == region[:-step]) & (component[step:] != component[:-step])
+            apart[: max(0, last.shape[1] - step)] = False  # already given with the last batch
+            a, b = ids[:-step][apart], ids[step:][apart]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+        last = rows[:, -FOLLOWERS:]
 
 
 def _sketch_similarity(x: pa.Array, y: pa.Array) -> pa.Array:
     """The share of equal values in pairs of sketches."""
-    a, b = (np.frombuffer(b"".join(s.to_pylist()), np.uint8).reshape(-1, SKETCH) for s in (x, y))
-    return pa.array((a == b).mean(axis=1), pa.float64())
+    return pa.array((_signatures(x) == _signatures(y)).mean(axis=1), pa.float64())
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -128,74 +161,63 @@ def near_duplicate_groups(
     lower case. Texts without words, NULL included, form groups of their own. Ids are whole numbers;
     rows with a NULL id take the group of equal texts, if there is one with an id.
     """
-    percent = round(100 * similarity)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     shingles = per_text(
         lambda: lambda text: shingle_hashes(_words(text), shingle_words).view(np.int64),
         "array<bigint>",
         pa.list_(pa.int64()),
     )
-    sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(max(1, texts.count() // SAMPLE))) == 0)
-    often = sample.select(F.explode(shingles("text")).alias("shingle")).groupBy("shingle").count().where("count > 2")
-    often = np.array(often.orderBy(F.desc("count"), "shingle").limit(COMMON).collect(), np.int64).reshape(-1, 2)
-    common = often[:, 0].astype(np.uint64)
-    by_value = np.argsort(common)
-    sign = _signatures(shingle_words, percent, common[by_value], often[by_value, 1])
+    sign = _signature(shingle_words)
     signed = checkpointed(texts.select("id", sign("text").alias("s")).select("id", "s.*"))
+    total = signed.count()
     classes = (
         signed.where("content IS NOT NULL AND id IS NOT NULL")
         .groupBy("content")
-        .agg(F.min("id").alias("class_id"))
+        .agg(F.min("id").alias("class_id"), F.count("*").alias("members"))
     )
+    classes = checkpointed(classes)
     firsts = signed.join(classes, (signed.content == classes.content) & (signed.id == classes.class_id), "left_semi")
-    firsts = firsts.dropDuplicates(["id"])
-
-    entries = firsts.select("id", F.col("n").cast("int").alias("n"), F.posexplode("keys").alias("place", "key"))
-    with_key = Window.partitionBy("key")
-    central = F.min(F.struct("place", "id")).over(with_key)["id"]
-    shared = entries.select("*", central.alias("central"), F.count("*").over(with_key).alias("members"))
-    shared = checkpointed(shared.where("members > 1").drop("members"))
-
-    sketches = firsts.select("id", "sketch")
+    firsts = checkpointed(firsts.select("id", "sketch").dropDuplicates(["id"]))
+
+    entries = firsts.select("id", F.explode(arrow_udf(_regions, "array<bigint>")("sketch")).alias("region"))
+    regions = checkpointed(entries.groupBy("region").agg(F.count("*").alias("members")).where("members > 1"))
+    shared = checkpointed(join_facts(entries, regions, "region", total))
+    company = shared.groupBy("id").agg(F.sum("members").alias("company"))
+    centre = F.max(F.struct("company", (-F.col("id")).alias("id")))
+    centres = shared.join(company, "id").groupBy("region").agg((-centre["id"]).alias("centre"), F.first("members").alias("members"))
+    to_centre = join_facts(shared.drop("members"), checkpointed(centres), "region", total).where("id <> centre")
+    to_centre = to_centre.selectExpr("least(id, centre) AS a", "greatest(id, centre) AS b")
     alike = arrow_udf(_sketch_similarity, "double")
 
-    def similar_looking(pairs: DataFrame) -> DataFrame:
-        a, b = sketches.toDF("a", "x"), sketches.toDF("b", "y")
-        both = pairs.distinct().join(a, "a").join(b, "b")
-        return checkpointed(both.where(alike("x", "y") >= similarity - MARGIN).select("a", "b"))
-
     def confirmed(pairs: DataFrame) -> DataFrame:
+        a, b = firsts.toDF("a", "x"), firsts.toDF("b", "y")
+        both = pairs.distinct().join(a, "a").join(b, "b")
+        pairs = checkpointed(both.where(alike("x", "y") >= similarity - MARGIN).select("a", "b"))
         wanted = pairs.selectExpr("explode(array(a, b)) AS id").distinct()
         sets = texts.join(wanted, "id").dropDuplicates(["id"]).select("id", shingles("text").alias("shingles"))
         return checkpointed(_confirmed(pairs, checkpointed(sets), similarity))
 
-    to_central = shared.where("id <> central").selectExpr("least(id, central) AS a", "greatest(id, central) AS b")
-    links = confirmed(similar_looking(to_central))
+    links = confirmed(to_centre)
     groups = connected_components(links)
 
-    grouped = shared.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "id", "n", "place", F.coalesce("component", "id").alias("component")
+    grouped = shared.drop("members").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    grouped = checkpointed(grouped.select("region", "id", F.coalesce("component", "id").alias("component")))
+    mixed = grouped.groupBy("region").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")
     )
-    several = F.min("component").over(with_key) < F.max("component").over(with_key)
-    grouped = checkpointed(grouped.withColumn("several", several).where("several").drop("several"))
-    x, y = grouped.alias("x"), grouped.alias("y")
-    # At the first key that two sets share, this is the most they can have in common.
-    most = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
-    apart = x.join(
-        y,
-        (F.col("x.key") == F.col("y.key"))
-        & (F.col("x.id") < F.col("y.id"))
-        & (F.col("x.component") != F.col("y.component"))
-        & (100 * most >= percent * (F.col("x.n") + F.col("y.n") - most)),
-    ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-    more = confirmed(similar_looking(apart))
+    mixed = checkpointed(mixed.where("low < high").select("region", "members"))
+    later = arrow_udf(_later_values, "bigint")("region", "sketch")
+    sorted_by = ["region", "later", "id"]
+    apart = join_facts(grouped, mixed, "region", total).join(firsts, "id").withColumn("later", later)
+    apart = apart.select(*sorted_by, "component").repartitionByRange(*sorted_by).sortWithinPartitions(*sorted_by)
+    more = confirmed(apart.select("region", "id", "component").mapInArrow(_followers, "a long, b long"))
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
     groups = groups.select(F.col("node").alias("class_id"), "component")
     named = classes.join(groups, "class_id", "left").select(
-        "content", F.coalesce("component", "class_id").alias("group_id")
+        "content", F.coalesce("component", "class_id").alias("group_id"), "members"
     )
-    return signed.join(named, "content", "left").select(
+    return join_facts(signed, checkpointed(named), "content", total, "left").select(
         F.col("id").alias(id_column),
         F.col("n").alias("n_shingles"),
         F.coalesce("group_id", "id").alias("group_id"),
