@@ -8,6 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
+#: Texts held as Python objects at a time.
+SLICE = 250
+
+
 def per_text(
     make: Callable[[], Callable[[str], object]], spark_type: str, arrow_type: pa.DataType
 ) -> Callable[[Column], Column]:
@@ -19,6 +23,9 @@ def per_text(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = make()
         for texts in batches:
-            yield pa.array([function(t or "") for t in texts.to_pylist()], type=arrow_type)
+            slices = (texts.slice(start, SLICE).to_pylist() for start in range(0, len(texts), SLICE))
+            results = [pa.array([function(text or "") for text in part], type=arrow_type) for part in slices]
+            yield pa.concat_arrays(results) if results else pa.array([], type=arrow_type)
+        pa.default_memory_pool().release_unused()  # workers stay for other tasks
 
     return lambda text: arrow_udf(apply, spark_type)(text)

@@ -104,7 +104,7 @@ def lattice_reader(chances: np.ndarray) -> Callable[[str], str]:
     """A function from a suspect piece to its most likely reading."""
     chance = chances.tolist()
 
-    @lru_cache(100_000)
+    @lru_cache(20_000)
     def read(piece: str) -> str:
         paths = {(GAP, GAP): (0.0, "")}  # last two symbols: cost and text so far
         for options in [*_readings(piece), [(" ", 0.0)]]:
@@ -132,16 +132,14 @@ def restorer(chances: np.ndarray) -> Callable[[str], str]:
     """A function from a text to its words in lower case, suspect ones restored, spaces between."""
     read = lattice_reader(chances)
 
-    @lru_cache(200_000)
+    @lru_cache(50_000)
     def restored(token: str) -> str:
-        if is_plain(token):
-            return token
         pieces = [p for piece in BREAKS.sub(" ", token).split() if (p := piece.strip("!.-_|+*"))]
         return " ".join(p if is_plain(p) else read(p) for p in pieces)
 
     def restore(text: str) -> str:
         joined = SPACED_OUT.sub(lambda match: read(match[0]), text.lower())
-        return " ".join(map(restored, joined.split()))
+        return " ".join(token if is_plain(token) else restored(token) for token in joined.split())
 
     return restore
 
