@@ -143,8 +143,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
     shared = F.size(F.array_intersect("x", "y"))
     union = F.size("x") + F.size("y") - shared
     percent = round(100 * similarity)
-    both = pairs.select("a", "b").join(left, "a").join(right, "b")
-    return both.where(100 * shared >= percent * union).select("a", "b")
+    both = pairs.join(left, "a").join(right, "b")
+    return both.where(100 * shared >= percent * union).select(pairs.columns)
 
 
 def near_duplicate_groups(
@@ -173,34 +173,35 @@ def near_duplicate_groups(
     classes = (
         signed.where("content IS NOT NULL AND id IS NOT NULL")
         .groupBy("content")
-        .agg(F.min("id").alias("class_id"), F.count("*").alias("members"))
+        .agg(F.min("id").alias("class_id"), F.first("sketch").alias("sketch"), F.count("*").alias("members"))
     )
     classes = checkpointed(classes)
-    firsts = signed.join(classes, (signed.content == classes.content) & (signed.id == classes.class_id), "left_semi")
-    firsts = checkpointed(firsts.select("id", "sketch").dropDuplicates(["id"]))
+    firsts = checkpointed(classes.select(F.col("class_id").alias("id"), "sketch").dropDuplicates(["id"]))
+    classes = classes.drop("sketch")
 
     entries = firsts.select("id", F.explode(arrow_udf(_regions, "array<bigint>")("sketch")).alias("region"))
     regions = checkpointed(entries.groupBy("region").agg(F.count("*").alias("members")).where("members > 1"))
     shared = checkpointed(join_facts(entries, regions, "region", total))
     company = shared.groupBy("id").agg(F.sum("members").alias("company"))
     centre = F.max(F.struct("company", (-F.col("id")).alias("id")))
-    centres = shared.join(company, "id").groupBy("region").agg((-centre["id"]).alias("centre"), F.first("members").alias("members"))
-    to_centre = join_facts(shared.drop("members"), checkpointed(centres), "region", total).where("id <> centre")
-    to_centre = to_centre.selectExpr("least(id, centre) AS a", "greatest(id, centre) AS b")
+    centres = shared.join(company, "id").groupBy("region").agg(centre.alias("c"), F.first("members").alias("members"))
+    to_centre = join_facts(shared.drop("members"), checkpointed(centres), "region", total)
+    to_centre = to_centre.selectExpr("id AS a", "-c.id AS b", "c.company").where("a <> b")
     alike = arrow_udf(_sketch_similarity, "double")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         a, b = firsts.toDF("a", "x"), firsts.toDF("b", "y")
         both = pairs.distinct().join(a, "a").join(b, "b")
-        pairs = checkpointed(both.where(alike("x", "y") >= similarity - MARGIN).select("a", "b"))
+        pairs = checkpointed(both.where(alike("x", "y") >= similarity - MARGIN).select(pairs.columns))
         wanted = pairs.selectExpr("explode(array(a, b)) AS id").distinct()
         sets = texts.join(wanted, "id").dropDuplicates(["id"]).select("id", shingles("text").alias("shingles"))
         return checkpointed(_confirmed(pairs, checkpointed(sets), similarity))
 
     links = confirmed(to_centre)
-    groups = connected_components(links)
-
-    grouped = shared.drop("members").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    # For now, a document's group is its linked centre with the most company, itself included.
+    ends = links.select(F.explode(F.array("a", "b")).alias("id"), F.struct("company", "b").alias("centre"))
+    nearest = ends.groupBy("id").agg(F.max("centre")["b"].alias("component"))
+    grouped = shared.drop("members").join(nearest, "id", "left")
     grouped = checkpointed(grouped.select("region", "id", F.coalesce("component", "id").alias("component")))
     mixed = grouped.groupBy("region").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")
@@ -211,8 +212,7 @@ def near_duplicate_groups(
     apart = join_facts(grouped, mixed, "region", total).join(firsts, "id").withColumn("later", later)
     apart = apart.select(*sorted_by, "component").repartitionByRange(*sorted_by).sortWithinPartitions(*sorted_by)
     more = confirmed(apart.select("region", "id", "component").mapInArrow(_followers, "a long, b long"))
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    groups = connected_components(links.select("a", "b").unionByName(more))
     groups = groups.select(F.col("node").alias("class_id"), "component")
     named = classes.join(groups, "class_id", "left").select(
         "content", F.coalesce("component", "class_id").alias("group_id"), "members"
