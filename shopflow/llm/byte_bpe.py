@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
+from shopflow.llm.text_functions import release_memory
 from shopflow.llm.word_split import SPLIT_PATTERN, split_words
 
 #: Words a block holds before it is closed; bounds the memory of splitting and reassembly.
@@ -125,7 +126,7 @@ def _split_blocks(groups: int):
                     block, ids, lengths, words = block + 1, [], [], []
         if ids:
             yield from rows(block, ids, lengths, words)
-        pa.default_memory_pool().release_unused()  # workers stay for other tasks
+        release_memory()
 
     return split
 
@@ -154,6 +155,8 @@ def _encode_words(ranks: dict[bytes, int]):
                 [batch["block"], pa.array(packed, pa.binary()), batch["texts"], batch["positions"]],
                 ["block", "words", "texts", "positions"],
             )
+        known.clear()
+        release_memory()
 
     return encode
 
@@ -216,6 +219,7 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], ids_column: str = "token_
         for ids in batches:
             parts = [joined(ids.slice(k, SLICE), token_bytes) for k in range(0, len(ids), SLICE)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+        release_memory()
 
     return tokens.withColumn("decoded", arrow_udf(join_bytes, "binary")(F.col(ids_column)))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -12,6 +14,15 @@ from pyspark.sql.functions import arrow_udf
 SLICE = 250
 
 
+def release_memory() -> None:
+    """Hands free memory back to the system at the end of a task, as Python workers stay for other tasks."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def per_text(
     make: Callable[[], Callable[[str], object]], spark_type: str, arrow_type: pa.DataType
 ) -> Callable[[Column], Column]:
@@ -26,6 +37,6 @@ def per_text(
             slices = (texts.slice(start, SLICE).to_pylist() for start in range(0, len(texts), SLICE))
             results = [pa.array([function(text or "") for text in part], type=arrow_type) for part in slices]
             yield pa.concat_arrays(results) if results else pa.array([], type=arrow_type)
-        pa.default_memory_pool().release_unused()  # workers stay for other tasks
+        release_memory()
 
     return lambda text: arrow_udf(apply, spark_type)(text)

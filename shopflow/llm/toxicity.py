@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.text_functions import per_text
+from shopflow.llm.text_functions import per_text, release_memory
 
 #: Letters that a character may stand for.
 LOOKALIKES = {
@@ -61,6 +61,7 @@ def count_trigrams(docs: DataFrame, text_column: str = "text") -> np.ndarray:
                     total += np.bincount(runs, minlength=SYMBOLS**3)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["run", "n"])
+        release_memory()
 
     partial = docs.select(text_column).mapInArrow(count, "run long, n long")
     cube = np.zeros(SYMBOLS**3)
