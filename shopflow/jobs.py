@@ -8,6 +8,7 @@ put them in a fresh folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +19,11 @@ from shopflow.plans import (
     approximate,
     buyers,
     catalog,
+    cleaning,
     graph,
     models,
+    monitoring,
+    products,
     raw_lines,
     report,
     sequences,
@@ -35,29 +39,27 @@ RAW_EVENT_LINES = "raw_event_lines"
 TIMING_LOGS = "timing_logs"
 
 
-def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, SHOP_EVENTS)
-
-
-# The five count analyses, DataFrame form.
-def activity_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analyses.activity_distribution(_events(spark, tables_dir))
-
+def _over(table: str, plan: Callable[[DataFrame], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that applies ``plan`` to one table."""
 
-def top_purchased_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analyses.top_purchased_products(_events(spark, tables_dir))
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return plan(read_table(spark, tables_dir, table))
 
+    job.__name__ = job.__qualname__ = plan.__name__
+    job.__doc__ = plan.__doc__
+    return job
 
-def top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analyses.top_categories(_events(spark, tables_dir))
 
-
-def top_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analyses.top_brands(_events(spark, tables_dir))
+def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, SHOP_EVENTS)
 
 
-def daily_purchase_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analyses.daily_purchase_trend(_events(spark, tables_dir))
+# The five count analyses, DataFrame form.
+activity_distribution = _over(SHOP_EVENTS, analyses.activity_distribution)
+top_purchased_products = _over(SHOP_EVENTS, analyses.top_purchased_products)
+top_categories = _over(SHOP_EVENTS, analyses.top_categories)
+top_brands = _over(SHOP_EVENTS, analyses.top_brands)
+daily_purchase_trend = _over(SHOP_EVENTS, analyses.daily_purchase_trend)
 
 
 # The same analyses as SQL text.
@@ -104,195 +106,72 @@ def export_result_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Raw-line checks.
-def validate_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return raw_lines.validate_raw_lines(read_table(spark, tables_dir, RAW_EVENT_LINES))
-
-
-def file_header_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return raw_lines.file_header_audit(read_table(spark, tables_dir, RAW_EVENT_LINES))
+validate_raw_lines = _over(RAW_EVENT_LINES, raw_lines.validate_raw_lines)
+file_header_audit = _over(RAW_EVENT_LINES, raw_lines.file_header_audit)
 
 
 # Activity and quality profiles.
-def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.parse_event_time(_events(spark, tables_dir))
-
-
-def activity_by_day_and_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.activity_by_day_and_type(_events(spark, tables_dir))
-
-
-def daily_activity_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.daily_activity_pivot(_events(spark, tables_dir))
-
-
-def event_time_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.event_time_quality(_events(spark, tables_dir))
-
-
-def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.column_null_profile(_events(spark, tables_dir))
-
-
-def hourly_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.hourly_activity_profile(_events(spark, tables_dir))
-
-
-def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.daily_active_users(_events(spark, tables_dir))
-
-
-def weekday_hour_purchase_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.weekday_hour_purchase_matrix(_events(spark, tables_dir))
-
-
-def dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.dedup_events(_events(spark, tables_dir))
+parse_event_time = _over(SHOP_EVENTS, activity.parse_event_time)
+activity_by_day_and_type = _over(SHOP_EVENTS, activity.activity_by_day_and_type)
+daily_activity_pivot = _over(SHOP_EVENTS, activity.daily_activity_pivot)
+event_time_quality = _over(SHOP_EVENTS, activity.event_time_quality)
+column_null_profile = _over(SHOP_EVENTS, activity.column_null_profile)
+hourly_activity_profile = _over(SHOP_EVENTS, activity.hourly_activity_profile)
+daily_active_users = _over(SHOP_EVENTS, activity.daily_active_users)
+weekday_hour_purchase_matrix = _over(SHOP_EVENTS, activity.weekday_hour_purchase_matrix)
+dedup_events = _over(SHOP_EVENTS, activity.dedup_events)
 
 
 # Products, brands, categories and prices.
-def category_code_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog.category_code_id_conflicts(_events(spark, tables_dir))
-
-
-def product_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog.product_attribute_conflicts(_events(spark, tables_dir))
-
-
-def brand_share_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog.brand_share_normalized(_events(spark, tables_dir))
-
-
-def category_level_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog.category_level_rollup(_events(spark, tables_dir))
-
-
-def price_stats_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog.price_stats_by_category(_events(spark, tables_dir))
-
-
-def price_band_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog.price_band_conversion(_events(spark, tables_dir))
-
-
-def product_conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog.product_conversion_rates(_events(spark, tables_dir))
-
-
-def top_products_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog.top_products_per_category(_events(spark, tables_dir))
-
-
-def top_brands_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog.top_brands_per_day(_events(spark, tables_dir))
-
-
-def revenue_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog.revenue_by_brand(_events(spark, tables_dir))
-
-
-def revenue_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog.revenue_by_day(_events(spark, tables_dir))
+category_code_id_conflicts = _over(SHOP_EVENTS, catalog.category_code_id_conflicts)
+product_attribute_conflicts = _over(SHOP_EVENTS, catalog.product_attribute_conflicts)
+brand_share_normalized = _over(SHOP_EVENTS, catalog.brand_share_normalized)
+category_level_rollup = _over(SHOP_EVENTS, catalog.category_level_rollup)
+price_stats_by_category = _over(SHOP_EVENTS, catalog.price_stats_by_category)
+price_band_conversion = _over(SHOP_EVENTS, catalog.price_band_conversion)
+product_conversion_rates = _over(SHOP_EVENTS, catalog.product_conversion_rates)
+top_products_per_category = _over(SHOP_EVENTS, catalog.top_products_per_category)
+top_brands_per_day = _over(SHOP_EVENTS, catalog.top_brands_per_day)
+revenue_by_brand = _over(SHOP_EVENTS, catalog.revenue_by_brand)
+revenue_by_day = _over(SHOP_EVENTS, catalog.revenue_by_day)
 
 
 # Visits.
-def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return visits.session_summary(_events(spark, tables_dir))
-
-
-def session_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return visits.session_length_distribution(_events(spark, tables_dir))
-
-
-def funnel_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return visits.funnel_by_category(_events(spark, tables_dir))
-
-
-def cart_abandonment_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return visits.cart_abandonment_by_day(_events(spark, tables_dir))
-
-
-def time_to_first_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return visits.time_to_first_purchase(_events(spark, tables_dir))
-
-
-def ordered_product_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return visits.ordered_product_funnel(_events(spark, tables_dir))
+session_summary = _over(SHOP_EVENTS, visits.session_summary)
+session_length_distribution = _over(SHOP_EVENTS, visits.session_length_distribution)
+funnel_by_category = _over(SHOP_EVENTS, visits.funnel_by_category)
+cart_abandonment_by_day = _over(SHOP_EVENTS, visits.cart_abandonment_by_day)
+time_to_first_purchase = _over(SHOP_EVENTS, visits.time_to_first_purchase)
+ordered_product_funnel = _over(SHOP_EVENTS, visits.ordered_product_funnel)
 
 
 # Buyers and cohorts.
-def repeat_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return buyers.repeat_buyers(_events(spark, tables_dir))
-
-
-def new_vs_returning_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return buyers.new_vs_returning_buyers(_events(spark, tables_dir))
-
-
-def retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return buyers.retention_cohorts(_events(spark, tables_dir))
-
-
-def user_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return buyers.user_rfm(_events(spark, tables_dir))
+repeat_buyers = _over(SHOP_EVENTS, buyers.repeat_buyers)
+new_vs_returning_buyers = _over(SHOP_EVENTS, buyers.new_vs_returning_buyers)
+retention_cohorts = _over(SHOP_EVENTS, buyers.retention_cohorts)
+user_rfm = _over(SHOP_EVENTS, buyers.user_rfm)
 
 
 # Ordered scans.
-def sessionize_by_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sequences.sessionize_by_gap(_events(spark, tables_dir))
-
-
-def price_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sequences.price_change_history(_events(spark, tables_dir))
-
-
-def product_next_view_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sequences.product_next_view_transitions(_events(spark, tables_dir))
+sessionize_by_gap = _over(SHOP_EVENTS, sequences.sessionize_by_gap)
+price_change_history = _over(SHOP_EVENTS, sequences.price_change_history)
+product_next_view_transitions = _over(SHOP_EVENTS, sequences.product_next_view_transitions)
 
 
 # Sketches and samples.
-def approx_daily_unique_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approximate.approx_daily_unique_users(_events(spark, tables_dir))
-
-
-def approx_distinct_buyers_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approximate.approx_distinct_buyers_per_product(_events(spark, tables_dir))
-
-
-def approx_heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approximate.heavy_hitter_products(_events(spark, tables_dir))
-
-
-def approx_price_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approximate.approx_price_quantiles_by_category(_events(spark, tables_dir))
-
-
-def sampled_activity_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approximate.sampled_activity_estimate(_events(spark, tables_dir))
+approx_daily_unique_users = _over(SHOP_EVENTS, approximate.approx_daily_unique_users)
+approx_distinct_buyers_per_product = _over(SHOP_EVENTS, approximate.approx_distinct_buyers_per_product)
+approx_heavy_hitter_products = _over(SHOP_EVENTS, approximate.heavy_hitter_products)
+approx_price_quantiles_by_category = _over(SHOP_EVENTS, approximate.approx_price_quantiles_by_category)
+sampled_activity_estimate = _over(SHOP_EVENTS, approximate.sampled_activity_estimate)
 
 
 # Timing logs and comparisons.
-def _timing_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, TIMING_LOGS)
-
-
-def best_label_per_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timings.best_label_per_analysis(_timing_logs(spark, tables_dir))
-
-
-def suite_speedup_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timings.suite_speedup_summary(_timing_logs(spark, tables_dir))
-
-
-def timing_log_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timings.timing_log_audit(_timing_logs(spark, tables_dir))
-
-
-def timing_summary_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timings.timing_summary_by_label(_timing_logs(spark, tables_dir))
-
-
-def daily_conversion_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timings.daily_conversion_comparison(_events(spark, tables_dir))
+best_label_per_analysis = _over(TIMING_LOGS, timings.best_label_per_analysis)
+suite_speedup_summary = _over(TIMING_LOGS, timings.suite_speedup_summary)
+timing_log_audit = _over(TIMING_LOGS, timings.timing_log_audit)
+timing_summary_by_label = _over(TIMING_LOGS, timings.timing_summary_by_label)
+daily_conversion_comparison = _over(SHOP_EVENTS, timings.daily_conversion_comparison)
 
 
 # Rewrites of the event table.
@@ -311,30 +190,28 @@ def product_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.product_pagerank(spark, _events(spark, tables_dir))
 
 
-def frequent_purchase_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.frequent_purchase_itemsets(_events(spark, tables_dir))
+frequent_purchase_itemsets = _over(SHOP_EVENTS, graph.frequent_purchase_itemsets)
 
 
 # Learned analyses.
-def user_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.user_segments_kmeans(_events(spark, tables_dir))
-
-
-def session_purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.session_purchase_propensity(_events(spark, tables_dir))
-
-
-def daily_purchase_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.daily_purchase_forecast(_events(spark, tables_dir))
-
-
-def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.product_recommendations(_events(spark, tables_dir))
-
-
-def suite_comparison_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timings.suite_comparison_table(_timing_logs(spark, tables_dir))
-
-
-def product_cart_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return visits.product_cart_abandonment(_events(spark, tables_dir))
+user_segments_kmeans = _over(SHOP_EVENTS, models.user_segments_kmeans)
+session_purchase_propensity = _over(SHOP_EVENTS, models.session_purchase_propensity)
+daily_purchase_forecast = _over(SHOP_EVENTS, models.daily_purchase_forecast)
+product_recommendations = _over(SHOP_EVENTS, models.product_recommendations)
+suite_comparison_table = _over(TIMING_LOGS, timings.suite_comparison_table)
+product_cart_abandonment = _over(SHOP_EVENTS, visits.product_cart_abandonment)
+
+
+# Products, carts and reports over periods.
+product_catalog = _over(SHOP_EVENTS, products.product_catalog)
+open_cart_items = _over(SHOP_EVENTS, buyers.open_cart_items)
+purchase_drop_days = _over(SHOP_EVENTS, monitoring.purchase_drop_days)
+month_over_month_report = _over("shop_history", monitoring.month_over_month_report)
+cluster_break_even_rows = _over("scaling_logs", timings.cluster_break_even_rows)
+
+
+def clean_event_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned event table; rejected rows lie beside it."""
+    events_path, rejected_path = cleaning.clean_outputs(fresh_run_dir(spark, "clean_events"))
+    cleaning.clean_events(spark, _events(spark, tables_dir), events_path, rejected_path)
+    return spark.read.parquet(events_path)

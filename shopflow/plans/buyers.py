@@ -107,6 +107,21 @@ def user_rfm(events: DataFrame, as_of: str = "2024-11-01") -> DataFrame:
     )
 
 
+def open_cart_items(events: DataFrame) -> DataFrame:
+    """``(user_id, product_id, last_carted)``: what each user still has in the cart, over all visits.
+
+    An item has left the cart if it was bought or removed at or after the time it was last put in. Events without a
+    user, a product or a readable time are left out.
+    """
+    rows = events.withColumn("time", event_timestamp(events)).where("user_id IS NOT NULL AND product_id IS NOT NULL")
+    last = rows.groupBy("user_id", "product_id").agg(
+        F.max(F.when(F.col("event_type") == "cart", F.col("time"))).alias("last_carted"),
+        F.max(F.when(F.col("event_type").isin("purchase", "remove_from_cart"), F.col("time"))).alias("last_out"),
+    )
+    still_in = F.col("last_out").isNull() | (F.col("last_out") < F.col("last_carted"))
+    return last.where(F.col("last_carted").isNotNull() & still_in).drop("last_out")
+
+
 # DuckDB statements of the same results over a table named shop_events, used in tests.
 _PURCHASE_DAYS = f"""SELECT DISTINCT user_id, CAST({_TS} AS DATE) AS day FROM shop_events
   WHERE event_type = 'purchase' AND user_id IS NOT NULL AND {_TS} IS NOT NULL"""
@@ -136,3 +151,11 @@ SELECT user_id, strftime(max(CAST({_TS} AS DATE)), '%Y-%m-%d') AS last_purchase_
   count(*) AS frequency, coalesce(sum(price), 0.0) AS monetary
 FROM shop_events WHERE event_type = 'purchase' AND user_id IS NOT NULL GROUP BY 1
 """
+
+OPEN_CART_ITEMS_DUCKDB = f"""
+WITH t AS (SELECT user_id, product_id, event_type, {_TS} AS ts FROM shop_events),
+carted AS (SELECT user_id, product_id, max(ts) AS last_carted FROM t WHERE event_type = 'cart' AND ts IS NOT NULL
+  AND user_id IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL)
+SELECT * FROM carted c WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.user_id = c.user_id AND t.product_id = c.product_id
+  AND event_type IN ('purchase', 'remove_from_cart') AND ts >= last_carted)
+"""

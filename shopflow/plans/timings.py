@@ -161,6 +161,39 @@ def daily_conversion_comparison(events: DataFrame) -> DataFrame:
     return add_ratios(wide, ratios).orderBy("event_date")
 
 
+def cluster_break_even_rows(measurements: DataFrame) -> DataFrame:
+    """Per analysis and api, the size of the event table from which the cluster is faster than the local machine.
+
+    A line is fitted to the seconds by input rows of each label (``cluster - sql`` is the cluster with the sql api).
+    ``break_even_rows`` is where the two lines meet, at least 0, or NULL unless the cluster's is flatter. Left out are
+    unusable seconds, other labels, and analyses without two sizes on both sides.
+    """
+    usable = measurements.where((F.col("seconds") > 0) & (F.col("seconds") < float("inf")))
+    usable = usable.where(F.col("label").isin([f"{p} - {a}" for p in ("cluster", "local") for a in ("dataframe", "sql")]))
+    parts = F.split("label", " - ")
+    lines = usable.groupBy("analysis", parts[0].alias("place"), parts[1].alias("api")).agg(
+        F.regr_slope("seconds", "input_rows").alias("slope"),
+        F.regr_intercept("seconds", "input_rows").alias("start"),
+        F.min("input_rows").alias("least"),
+        F.max("input_rows").alias("most"),
+    )
+    lines = lines.where("least < most")
+    cluster, local = (
+        lines.where(F.col("place") == place).select(
+            "analysis", "api", F.col("slope").alias(f"{place}_slope"), F.col("start").alias(f"{place}_start")
+        )
+        for place in ("cluster", "local")
+    )
+    meeting = (F.col("cluster_start") - F.col("local_start")) / (F.col("local_slope") - F.col("cluster_slope"))
+    return cluster.join(local, ["analysis", "api"]).select(
+        "analysis",
+        "api",
+        (F.col("cluster_slope") * 1_000_000).alias("cluster_seconds_per_million"),
+        (F.col("local_slope") * 1_000_000).alias("local_seconds_per_million"),
+        F.when(F.col("cluster_slope") < F.col("local_slope"), F.greatest(meeting, F.lit(0.0))).alias("break_even_rows"),
+    )
+
+
 # DuckDB statements of the same results over tables named timing_logs / shop_events, for tests.
 _COUNTED_ROWS = """(SELECT l.* FROM timing_logs l JOIN (
   SELECT run_id FROM (SELECT suite_id, label, run_id, row_number() OVER (PARTITION BY suite_id, label
@@ -213,3 +246,13 @@ SELECT suite_id, analysis,
   CASE WHEN "local - dataframe" <> 0 THEN "local - sql" / "local - dataframe" END AS sql_by_form_locally
 FROM {_COUNTED_ROWS} GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+BREAK_EVEN_ROWS_DUCKDB = """
+WITH f AS (SELECT analysis, split_part(label, ' - ', 1) AS place, split_part(label, ' - ', 2) AS api,
+    regr_slope(seconds, input_rows) AS b, regr_intercept(seconds, input_rows) AS a
+  FROM scaling_logs WHERE seconds > 0 AND isfinite(seconds)
+    AND label IN ('cluster - dataframe', 'cluster - sql', 'local - dataframe', 'local - sql')
+  GROUP BY ALL HAVING count(DISTINCT input_rows) > 1)
+SELECT c.analysis, c.api, c.b * 1000000, l.b * 1000000, CASE WHEN c.b < l.b THEN greatest((c.a - l.a) / (l.b - c.b), 0.0) END
+FROM f c JOIN f l ON c.analysis = l.analysis AND c.api = l.api AND c.place = 'cluster' AND l.place = 'local'
+"""

@@ -1,33 +1,35 @@
-"""Tables kept current by merging batches of events: daily purchases and user profiles.
+"""Tables kept current by batches of events: daily purchases and user profiles.
 
-Each batch is aggregated first (one row per day or per user), then merged into the stored table
-by key: new keys are inserted, existing keys updated. A batch id is applied at most once (see
-:class:`shopflow.sources.versioned.VersionedTable`), so a retried or repeated batch changes
-nothing. The stored table is never rebuilt from the event history.
+Each batch is aggregated first (one row per day or per user) and stored in a folder of its own, named after the batch.
+A batch that comes again replaces its own folder, so it counts once, also after a stop half-way. The current table is
+the aggregate over the folders of all batches; the event history is never read again.
 """
 
 from __future__ import annotations
 
+import os
+from urllib.parse import quote
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopflow.functions import day_label, event_timestamp
 from shopflow.plans.analyses import EVENT_TS_DUCKDB
-from shopflow.sources.versioned import VersionedTable, full_outer_merge
-
-DAILY_PURCHASES_SCHEMA = T.StructType(
-    [T.StructField("event_date", T.StringType()), T.StructField("purchase_count", T.LongType())]
-)
-PROFILE_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("first_seen", T.TimestampNTZType()),
-        T.StructField("last_seen", T.TimestampNTZType()),
-        T.StructField("events", T.LongType()),
-        T.StructField("purchases", T.LongType()),
-    ]
-)
+
+DAILY_PURCHASES_SCHEMA = "event_date STRING, purchase_count BIGINT"
+PROFILE_SCHEMA = "user_id BIGINT, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ, events BIGINT, purchases BIGINT"
+
+
+def _store_batch(table_path: str, batch_id: str, rows: DataFrame) -> None:
+    rows.write.mode("overwrite").parquet(os.path.join(table_path, f"batch={quote(batch_id, safe='')}"))
+
+
+def _read_batches(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(table_path)
+    except AnalysisException:  # no batch yet
+        return spark.createDataFrame([], schema)
 
 
 def daily_purchases_of(batch: DataFrame) -> DataFrame:
@@ -38,20 +40,15 @@ def daily_purchases_of(batch: DataFrame) -> DataFrame:
     )
 
 
-def upsert_daily_purchases(spark: SparkSession, table_path: str, batch_id: str, batch: DataFrame) -> bool:
-    """Add one batch's purchases per day into the stored ``(event_date, purchase_count)`` table."""
-    table = VersionedTable(spark, table_path, DAILY_PURCHASES_SCHEMA, ["event_date"])
-    return table.apply(
-        batch_id,
-        daily_purchases_of(batch),
-        lambda current, new: full_outer_merge(
-            current, new, ["event_date"], {"purchase_count": lambda o, n: o + n}
-        ),
-    )
+def upsert_daily_purchases(table_path: str, batch_id: str, batch: DataFrame) -> None:
+    """Count one batch's purchases per day, in place of what the same batch held before."""
+    _store_batch(table_path, batch_id, daily_purchases_of(batch))
 
 
 def read_daily_purchases(spark: SparkSession, table_path: str) -> DataFrame:
-    return VersionedTable(spark, table_path, DAILY_PURCHASES_SCHEMA, ["event_date"]).read()
+    """``(event_date, purchase_count)`` over all batches."""
+    batches = _read_batches(spark, table_path, DAILY_PURCHASES_SCHEMA)
+    return batches.groupBy("event_date").agg(F.sum("purchase_count").alias("purchase_count"))
 
 
 def profiles_of(batch: DataFrame) -> DataFrame:
@@ -68,28 +65,19 @@ def profiles_of(batch: DataFrame) -> DataFrame:
     )
 
 
-def upsert_user_profiles(spark: SparkSession, table_path: str, batch_id: str, batch: DataFrame) -> bool:
-    """Merge one batch of events into the per-user profile table (insert or update by user)."""
-    table = VersionedTable(spark, table_path, PROFILE_SCHEMA, ["user_id"])
-    return table.apply(
-        batch_id,
-        profiles_of(batch),
-        lambda current, new: full_outer_merge(
-            current,
-            new,
-            ["user_id"],
-            {
-                "first_seen": F.least,
-                "last_seen": F.greatest,
-                "events": lambda o, n: o + n,
-                "purchases": lambda o, n: o + n,
-            },
-        ),
-    )
+def upsert_user_profiles(table_path: str, batch_id: str, batch: DataFrame) -> None:
+    """Take one batch of events into the user profiles, in place of what the same batch held before."""
+    _store_batch(table_path, batch_id, profiles_of(batch))
 
 
 def read_user_profiles(spark: SparkSession, table_path: str) -> DataFrame:
-    return VersionedTable(spark, table_path, PROFILE_SCHEMA, ["user_id"]).read()
+    """One profile per user over all batches."""
+    return _read_batches(spark, table_path, PROFILE_SCHEMA).groupBy("user_id").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("events").alias("events"),
+        F.sum("purchases").alias("purchases"),
+    )
 
 
 # DuckDB statement of the profile table after all batches, over a table named shop_events.

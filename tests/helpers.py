@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["shop_events", "raw_event_lines", "timing_logs"]
+TABLES = ["shop_events", "raw_event_lines", "timing_logs", "shop_history", "scaling_logs"]
 
 
 def duck(tables_dir: str, sql: str) -> list[tuple]:

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from shopflow import jobs
-from shopflow.plans import activity, buyers, catalog, raw_lines, sequences, timings, visits
+from shopflow.plans import activity, buyers, catalog, cleaning, monitoring, products, raw_lines, sequences, timings, visits
 from tests.helpers import assert_same, duck, rows
 
 UNORDERED = [
@@ -47,6 +47,12 @@ UNORDERED = [
     (jobs.timing_log_audit, timings.SUITE_AUDIT_DUCKDB),
     (jobs.timing_summary_by_label, timings.LABEL_TIMING_SUMMARY_DUCKDB),
     (jobs.file_header_audit, raw_lines.FILE_HEADER_AUDIT_DUCKDB),
+    (jobs.product_catalog, products.PRODUCT_CATALOG_DUCKDB),
+    (jobs.open_cart_items, buyers.OPEN_CART_ITEMS_DUCKDB),
+    (jobs.purchase_drop_days, monitoring.PURCHASE_DROP_DAYS_DUCKDB),
+    (jobs.month_over_month_report, monitoring.MONTH_OVER_MONTH_DUCKDB),
+    (jobs.cluster_break_even_rows, timings.BREAK_EVEN_ROWS_DUCKDB),
+    (jobs.clean_event_table, cleaning.CLEAN_EVENTS_DUCKDB),
 ]
 ORDERED = [
     (jobs.revenue_by_brand, catalog.BRAND_REVENUE_DUCKDB),
