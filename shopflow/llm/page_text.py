@@ -26,7 +26,7 @@ from shopflow.llm.text_functions import per_text
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<""",
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>|<[!?][^>]*>|[^<]+|<""",
     re.S | re.I,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -44,11 +44,18 @@ BLOCKS_IN_P = set(
 )
 CONTAINERS = {"article", "aside", "body", "div", "footer", "header", "main", "nav", "section"}
 APART = set("nav footer aside form button select menu dialog head title label".split())
+#: Words that name such an element, and words that may stand beside them in its name.
+APART_WORDS = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|menu|nav\w*|newsletter|notice|popup"
+    r"|promo\w*|related|replies|reply|share|sidebar|social|sponsor\w*|subscribe|widget|complementary|contentinfo"
+    r"|search|disqus)"
+)
+BESIDE_WORDS = (
+    r"(?:site|page|main|primary|secondary|top|bottom|left|right|box|bar|block|list|section|area|links?|buttons?|form"
+    r"|posts?|articles?|items?|thread|container|wrap|wrapper|inner|user|reader|\d+)"
+)
 APART_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|menu|nav\w*"
-    r"|newsletter|notice|popup|promo\w*|related|replies|reply|share|sidebar|social|sponsor\w*|subscribe"
-    r"|widget|complementary|contentinfo|search|disqus)(?:$|[\s_-])",
-    re.I,
+    rf"(?<!\S)(?:{BESIDE_WORDS}[_-]+)*{APART_WORDS}(?:[_-]+(?:{APART_WORDS}|{BESIDE_WORDS}))*(?!\S)", re.I
 )
 MAIN = {"article", "main"}
 PUNCTUATION = re.compile(r"[.,;:!?。，،]")
@@ -59,8 +66,12 @@ MARK_LENGTH = 20
 Path = tuple[str, ...]
 
 
-def text_nodes(page: str) -> Iterator[tuple[Path, bool, str, bool]]:
-    """Text nodes in page order: (tag path, stands apart, text, begins a new block)."""
+def text_nodes(page: str, forms_apart: bool = True) -> Iterator[tuple[Path, bool, str, bool]]:
+    """Text nodes in page order: (tag path, stands apart, text, begins a new block).
+
+    The page's first article or main element does not stand apart because of a form or a name around it.
+    """
+    seen_main = False
     tags: list[str] = []
     names: list[str] = []
     apart: list[bool] = []
@@ -93,10 +104,13 @@ def text_nodes(page: str) -> Iterator[tuple[Path, bool, str, bool]]:
         name = " ".join(value for _, value in named)
         kind = " ".join(value for is_id, value in named if not is_id)  # an id sets one element apart from its like
         inside = bool(apart and apart[-1])
+        if tag in MAIN and not seen_main:
+            seen_main, inside = True, bool(APART - {"form"} & set(tags))
         page_header = tag == "header" and not MAIN & set(tags)
         tags.append(tag)
         names.append(f"{tag}.{kind}" if kind else tag)
-        apart.append(inside or tag in APART or page_header or bool(APART_NAME.search(name) and tag not in ("html", "body")))
+        by_tag = page_header or tag in APART and (forms_apart or tag != "form")
+        apart.append(inside or by_tag or bool(APART_NAME.search(name) and tag not in ("html", "body")))
 
 
 def content_paths(nodes: list[tuple[Path, bool, str]]) -> set[Path]:
@@ -137,6 +151,8 @@ def content_paths(nodes: list[tuple[Path, bool, str]]) -> set[Path]:
 def main_text(page: str) -> str:
     """The content nodes' text, white space folded, blocks joined by one space."""
     nodes = list(text_nodes(page))
+    if all(apart or not text.strip() for _, apart, text, _ in nodes):
+        nodes = list(text_nodes(page, forms_apart=False))  # a form around the whole page
     chosen = content_paths([(p, apart, t) for p, apart, t, _ in nodes if t.strip()])
     parts = []
     for path, apart, text, new_block in nodes:

@@ -92,7 +92,9 @@ def _best_of(k: int):
             for start in range(0, len(asked), 256):
                 some = asked[start : start + 256]
                 # Rounding makes equal vectors tie, so that the stable sort prefers smaller ids.
-                rough = np.round(some @ stored.T, 12)
+                rough = some @ stored.T
+                largest = np.abs(rough).max(axis=1, keepdims=True)
+                rough = np.round(rough / np.where(largest > 0, largest, 1), 12)
                 top = np.argsort(-rough, axis=1, kind="stable")[:, :k]
                 out["query"].append(np.repeat(names[start : start + 256], top.shape[1]))
                 out["id"].append(ids[top].ravel())

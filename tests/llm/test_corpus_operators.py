@@ -186,6 +186,15 @@ def test_one_long_vector_hides_no_others(spark):
     assert hits / 6000 >= 0.9
 
 
+def test_very_short_vectors(spark):
+    vectors = np.random.default_rng(11).normal(size=(1000, 24)) * 1e-8
+    found, hits = nearest_of_every_tenth(spark, vectors), 0
+    for query in range(0, 1000, 10):
+        best = [b for b in np.argsort(-(vectors @ vectors[query])) if b != query][:20]
+        hits += len(found[query] & set(best))
+    assert hits / 2000 >= 0.9
+
+
 def test_small_tables_give_all_other_vectors(spark):
     vectors = np.random.default_rng(10).normal(size=(15, 64))
     assert nearest_of_every_tenth(spark, vectors) == {q: set(range(15)) - {q} for q in (0, 10)}

@@ -108,6 +108,22 @@ def test_short_sections_of_an_article_are_kept():
     assert page_text.main_text(parts) == f"{long} {short}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body><div class='has-sidebar'><article>{}</article></div></body>",
+        "<body><article class='post comments-open'>{}</article><div id='comments'><article>Nice!</article></div></body>",
+        "<body class=x><form action='/'><div>{}</div></form></body>",
+        "<body><form><nav>Menu</nav><main>{}</main></form></body>",
+        "<body><div class='share-prices'>{}</div><div class='site-footer'>Imprint, and more.</div></body>",
+        "<body><div class='sidebar-wrapper'><article>{}</article></div></body>",
+    ],
+)
+def test_articles_stay_whole_whatever_is_around_them(page):
+    text = "<p title=it's>First, a sentence.</p><p>Second, another one.</p>"
+    assert page_text.main_text(page.format(text)) == "First, a sentence. Second, another one."
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     draw = random.Random(2)
