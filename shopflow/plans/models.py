@@ -60,10 +60,18 @@ def user_segments_kmeans(events: DataFrame, k: int = 4, seed: int = SEED) -> Dat
 
 # Visit purchase propensity.
 def visit_features(events: DataFrame) -> DataFrame:
-    """One row per visit: behaviour before any purchase is known, and whether it purchased."""
-    ts = event_timestamp(events)
-    rows = events.where(F.col("user_session").isNotNull()).withColumn("ts", ts)
-    et = F.col("event_type")
+    """One row per visit: what happened before its first purchase, and whether it has one.
+
+    In a visit with a purchase, events at or after it, or without a readable time, are not counted.
+    """
+    rows = events.where(F.col("user_session").isNotNull()).withColumn("ts", event_timestamp(events))
+    purchases = rows.where("event_type = 'purchase'").groupBy("user_session").agg(
+        F.min("ts").alias("first_purchase"), F.lit(True).alias("has_purchase")
+    )
+    rows = rows.join(purchases, "user_session", "left")
+    before = F.col("has_purchase").isNull() | (F.col("ts") < F.col("first_purchase"))
+    kind = F.col("event_type")
+    et = F.when(before | (kind == "purchase"), kind)
     visits = rows.groupBy("user_session").agg(
         F.min("ts").alias("first_time"),
         F.max(F.when(et != "purchase", F.col("ts"))).alias("last_browse"),

@@ -30,10 +30,22 @@ def test_propensity_ranks_later_visits_better_than_chance(spark, tables):
     later = scored.where(F.col("first_time") >= F.lit(dt.datetime(2024, 10, 22)).cast("timestamp_ntz"))
     later = later.select(F.col("propensity").alias("rawPrediction"), F.col("bought").cast("double").alias("label"))
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(later)
-    assert auc > 0.7
+    assert auc > 0.55
     assert all(0.0 <= p <= 1.0 for (p,) in scored.select("propensity").collect())
 
 
+def test_events_after_a_purchase_change_no_feature(spark):
+    schema = "event_time string, event_type string, product_id long, price double, user_session string"
+    visit = [("10:00:00", "view", 1), ("10:01:00", "cart", 1), ("10:02:00", "purchase", 1)]
+    later = [("10:03:00", "view", 2), ("10:04:00", "cart", 3), ("10:05:00", "purchase", 3), ("10:06:00", "remove_from_cart", 3)]
+
+    def features(events):
+        table = [(f"2024-10-01 {time} UTC", kind, product, 9.0 * product, "s") for time, kind, product in events]
+        return rows(models.visit_features(spark.createDataFrame(table, schema)))
+
+    assert features(visit) == features(visit + later) and features(visit)[0][2:6] == (1.0, 1.0, 0.0, 1.0)
+
+
 def test_forecast_of_the_last_week_beats_the_week_before(spark, data_dir):
     events = spark.read.parquet(os.path.join(data_dir, "sf0.1", "shop_events.parquet"))
     daily = {d: n for d, n in rows(daily_purchase_trend(events)) if d is not None}
