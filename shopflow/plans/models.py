@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.functions import day_label, event_timestamp, hour_of_day, seconds_between
+from shopflow.operators.ranking import count_by, top_k
 from shopflow.plans.analyses import daily_purchase_trend
 from shopflow.plans.buyers import user_rfm
 from shopflow.plans.sequences import product_next_view_transitions
+from shopflow.sources.tables import shared_work_dir
 
 SEED = 42
 
@@ -165,31 +167,58 @@ def daily_purchase_forecast(events: DataFrame, horizon_days: int = 14) -> DataFr
 
 # Product recommendations.
 def product_recommendations(events: DataFrame, k: int = 10) -> DataFrame:
-    """``(user_id, rank, product_id, score)``: up to ``k`` products per user, not yet bought.
+    """``(user_id, rank, product_id, score)``: ``k`` products per user, not yet bought; fewer only if no more are left.
 
-    Suggested are the products most often looked at, carted or bought right before or after the
-    last product the user touched; ``score`` counts these moves. A user who bought b products reads the first
-    k + b of that list, which always leaves k if there are as many. Users whose last product nobody
-    combined with another get none.
+    First come the products most often looked at, carted or bought right before or after the last product the user
+    touched; ``score`` counts these moves. Users for whom these don't suffice get the neighbours of their other
+    products next, then the most popular products, both with a score of 0. Lists are read k + b places deep for a user
+    who bought b products, which leaves k if there are as many.
     """
-    rows = events.where(F.col("event_type").isin("view", "cart", "purchase") & F.col("product_id").isNotNull())
+    shared_work_dir(events.sparkSession)  # makes sure a checkpoint folder is set
+    is_touched = F.col("event_type").isin("view", "cart", "purchase") & F.col("product_id").isNotNull()
+    rows = events.where(is_touched)
     moves = product_next_view_transitions(rows)
     both = moves.unionByName(
         moves.select(F.col("to_product").alias("from_product"), F.col("from_product").alias("to_product"), "transitions")
     )
     near = both.groupBy("from_product", "to_product").agg(F.sum("transitions").cast("double").alias("score"))
     order = Window.partitionBy("from_product").orderBy(F.desc("score"), "to_product")
-    near = near.withColumn("place", F.row_number().over(order))
+    near = near.withColumn("place", F.row_number().over(order)).checkpoint()
 
     is_bought = F.col("event_type") == "purchase"
     bought = rows.where(is_bought).select("user_id", F.col("product_id").alias("to_product")).distinct()
-    latest = F.max(F.struct(event_timestamp(rows).alias("ts"), "product_id"))["product_id"]
-    last = rows.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(latest.alias("from_product"))
-    counts = bought.groupBy("user_id").agg(F.count("*").alias("b"))
-    places = F.sequence(F.lit(1), F.lit(k) + F.coalesce("b", F.lit(0)).cast("int"))
-    wanted = last.join(counts, "user_id", "left").select("user_id", "from_product", F.explode(places).alias("place"))
-    found = wanted.join(near, ["from_product", "place"]).join(bought, ["user_id", "to_product"], "left_anti")
-    ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy("place")))
-    return ranked.where(F.col("rank") <= k).select(
+    latest = F.max(F.when(is_touched, F.struct(event_timestamp(events).alias("ts"), "product_id")))["product_id"]
+    users = events.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(latest.alias("from_product"))
+    users = users.join(bought.groupBy("user_id").agg(F.count("*").alias("b")), "user_id", "left").na.fill(0, ["b"])
+
+    def places(depth: int) -> Column:
+        return F.explode(F.sequence(F.lit(1), (F.lit(depth) + F.col("b")).cast("int"))).alias("place")
+
+    def suggested(found: DataFrame, source: int, position: Column, score: Column) -> DataFrame:
+        place = F.struct(F.lit(source).alias("source"), position.cast("double").alias("position"))
+        return found.select("user_id", "to_product", place.alias("place"), score.alias("score"))
+
+    by_last = users.select("user_id", "from_product", places(k)).join(near, ["from_product", "place"])
+    by_last = suggested(by_last, 0, F.col("place"), F.col("score")).join(bought, ["user_id", "to_product"], "left_anti")
+    by_last = by_last.checkpoint()
+    found = by_last.groupBy("user_id").agg(F.count("*").alias("found"))
+    short = users.join(found, "user_id", "left").where(F.coalesce("found", F.lit(0)) < k).select("user_id", "b").checkpoint()
+
+    touched = rows.select("user_id", F.col("product_id").alias("from_product")).join(short, "user_id", "left_semi")
+    by_others = touched.distinct().join(near.where(F.col("place") <= k), "from_product")
+    by_others = by_others.groupBy("user_id", "to_product").agg(F.sum("score").alias("moves"))
+    # No user needs more of the popular products than these, so only they are numbered.
+    depth = 2 * k + (short.agg(F.max("b")).first()[0] or 0)
+    popular = top_k(count_by(rows, "product_id", "n", "to_product"), "n", "to_product", depth)
+    popular = popular.withColumn("place", F.row_number().over(Window.orderBy(F.desc("n"), "to_product")))
+    by_popularity = short.select("user_id", places(2 * k)).join(popular, "place")
+    none = F.lit(0.0)
+    more = suggested(by_others, 1, -F.col("moves"), none).unionByName(
+        suggested(by_popularity, 2, F.col("place"), none)
+    )
+    every = by_last.unionByName(more.join(bought, ["user_id", "to_product"], "left_anti"))
+    every = every.groupBy("user_id", "to_product").agg(F.min("place").alias("place"), F.max("score").alias("score"))
+    best = Window.partitionBy("user_id").orderBy("place", "to_product")
+    return every.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "user_id", "rank", F.col("to_product").alias("product_id"), "score"
     )

@@ -1,20 +1,24 @@
 """Continuously maintained analyses of the event feed (a folder receiving Parquet files).
 
-Aggregations run in complete output mode: the state holds one row per group (event
-type, day, hour and product, or visit), late rows update groups already published, and each
-micro-batch replaces the published table with the full current result. Nothing is dropped for
-lateness. Re-running a micro-batch after a failure rewrites the same table, so publishing is
-idempotent.
+Counts per event type and per day run in complete output mode: the state holds one row per group
+and each micro-batch replaces the published table. Results with many groups (hourly rankings, visits)
+are kept by day, and a micro-batch replaces only the days it touches. Late rows update what is
+already published; nothing is dropped for lateness. Re-running a micro-batch after a failure writes
+the same rows again, so publishing is idempotent.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import os
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.functions import day_label, parse_event_time, utc_instant
+from shopflow.functions import day_label, parse_event_time, seconds_between
 from shopflow.operators.ranking import top_k_per_group
+from shopflow.plans.sequences import GAP_SECONDS
 from shopflow.schema import RAW_EVENT_SCHEMA
 
 
@@ -99,9 +103,31 @@ def stream_daily_purchase_trend(
     return spark.read.parquet(output_path)
 
 
-def _to_utc_wall_clock(instant: Column) -> Column:
-    epoch = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+def _keep_days_current(
+    feed: DataFrame,
+    counts_of: Callable[[DataFrame], DataFrame],
+    result_of: Callable[[DataFrame], DataFrame],
+    output_path: str,
+    checkpoint_path: str,
+) -> None:
+    """Keeps a table partitioned by ``day`` equal to ``result_of`` the counts of all batches.
+
+    ``counts_of`` a batch are stored by day in ``<checkpoint>/counts/batch=<n>``. Then only the days that the batch
+    touches are derived again, from the counts of all batches, and replaced in the output. So the work of a batch
+    doesn't grow with the history, late rows count however late they are, and a retried batch replaces its own counts.
+    """
+    counts_path = os.path.join(checkpoint_path, "counts")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark, counts = batch.sparkSession, counts_of(batch)
+        batch_path = os.path.join(counts_path, f"batch={batch_id}")
+        counts.repartition("day").write.mode("overwrite").partitionBy("day").parquet(batch_path)
+        days = [day for (day,) in spark.read.schema(counts.schema).parquet(batch_path).select("day").distinct().collect()]
+        stored = spark.read.schema(counts.schema).parquet(counts_path).where(F.col("day").isin(days))
+        result = result_of(stored).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        result.partitionBy("day").parquet(output_path)
+
+    _run(feed, publish, os.path.join(checkpoint_path, "progress"), "append")
 
 
 def stream_hourly_top_products(
@@ -114,57 +140,73 @@ def stream_hourly_top_products(
 ) -> DataFrame:
     """Top ``k`` purchased products per UTC hour window, ties by product id.
 
-    The stream keeps purchase counts per (hour, product) for the whole feed, so late rows always
-    count, and each batch republishes the full ranking.
+    Purchases are counted per hour and product in each batch; late rows always count. A batch ranks only the days anew
+    that it has purchases of.
     """
-    feed = read_feed(spark, feed_path, files_per_batch)
-    ts = parse_event_time(F.col("event_time"))
-    purchases = feed.where(
-        (F.col("event_type") == "purchase") & F.col("product_id").isNotNull() & ts.isNotNull()
-    ).select(utc_instant(ts).alias("at"), "product_id")
-    counts = purchases.groupBy(F.window("at", "1 hour").alias("w"), "product_id").agg(
-        F.count(F.lit(1)).alias("purchases")
-    )
 
-    def ranked(batch: DataFrame) -> DataFrame:
-        flat = batch.select(
-            _to_utc_wall_clock(F.col("w.start")).alias("window_start"),
-            _to_utc_wall_clock(F.col("w.end")).alias("window_end"),
-            "product_id",
-            "purchases",
-        )
-        top = top_k_per_group(flat, ["window_start", "window_end"], "purchases", "product_id", k)
-        return top.select("window_start", "window_end", F.col("rank").cast("int"), "product_id", "purchases")
+    def purchases_of(batch: DataFrame) -> DataFrame:
+        ts = parse_event_time(F.col("event_time"))
+        is_counted = (F.col("event_type") == "purchase") & F.col("product_id").isNotNull() & ts.isNotNull()
+        hour = F.timestamp_add("HOUR", F.hour(ts), F.to_date(ts).cast(T.TimestampNTZType()))
+        keys = [day_label(ts).alias("day"), hour.alias("window_start"), "product_id"]
+        return batch.where(is_counted).groupBy(*keys).agg(F.count(F.lit(1)).alias("purchases"))
 
-    _run(counts, lambda batch, _epoch: ranked(batch).write.mode("overwrite").parquet(output_path), checkpoint_path)
+    def ranked(counts: DataFrame) -> DataFrame:
+        counts = counts.groupBy("day", "window_start", "product_id").agg(F.sum("purchases").alias("purchases"))
+        top = top_k_per_group(counts, ["day", "window_start"], "purchases", "product_id", k)
+        end = F.timestamp_add("HOUR", F.lit(1), F.col("window_start"))
+        return top.withColumn("window_end", end).withColumn("rank", F.col("rank").cast("int"))
+
+    _keep_days_current(read_feed(spark, feed_path, files_per_batch), purchases_of, ranked, output_path, checkpoint_path)
     return spark.read.schema(TOP_PRODUCTS_SCHEMA).parquet(output_path).select(*TOP_PRODUCTS_SCHEMA.names)
 
 
+def _merged_visits(parts: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """Visits put together from parts that don't overlap and lie at most ``gap_seconds`` apart."""
+    in_order = Window.partitionBy(*keys).orderBy("visit_start")
+    pause = seconds_between(F.lag("visit_end").over(in_order), F.col("visit_start"))
+    parts = parts.withColumn("is_new", F.coalesce(pause > gap_seconds, F.lit(True)).cast("int"))
+    parts = parts.withColumn("visit", F.sum("is_new").over(in_order))
+    return parts.groupBy(*keys, "visit").agg(
+        F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"), F.sum("events").alias("events")
+    ).drop("visit")
+
+
 def stream_session_windows(
     spark: SparkSession,
     feed_path: str,
     output_path: str,
     checkpoint_path: str,
-    gap: str = "30 minutes",
+    gap_seconds: int = GAP_SECONDS,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Visits per user from event times with an inactivity ``gap`` (events exactly the gap
-    apart share a visit).
+    """Visits per user from event times with an inactivity gap (events exactly the gap apart share a visit).
 
-    Every visit stays in the state, so late rows can extend or merge visits already published, and
-    each batch republishes all visits.
+    The published table holds the visits within each day; a batch replaces the days that it touches, so late rows can
+    extend or merge visits. :func:`read_visits` joins those that go on past midnight. Times are whole seconds and
+    equal times are counted first, so one user has at most 86,400 rows in a day, however busy.
     """
-    feed = read_feed(spark, feed_path, files_per_batch)
-    ts = parse_event_time(F.col("event_time"))
-    timed = feed.where(F.col("user_id").isNotNull() & ts.isNotNull()).select(
-        "user_id", ts.alias("ts"), utc_instant(ts).alias("at")
-    )
-    visits = timed.groupBy("user_id", F.session_window("at", gap).alias("s")).agg(
-        F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"), F.count(F.lit(1)).alias("events")
-    ).select("user_id", "visit_start", "visit_end", "events")
 
-    _run(visits, _publish(output_path), checkpoint_path)
-    return spark.read.schema(VISITS_SCHEMA).parquet(output_path).select(*VISITS_SCHEMA.names)
+    def times_of(batch: DataFrame) -> DataFrame:
+        ts = parse_event_time(F.col("event_time"))
+        keys = [day_label(ts).alias("day"), "user_id", ts.alias("ts")]
+        return batch.where(F.col("user_id").isNotNull() & ts.isNotNull()).groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("events")
+        )
+
+    def visits_of(times: DataFrame) -> DataFrame:
+        times = times.groupBy("day", "user_id", "ts").agg(F.sum("events").alias("events"))
+        moments = times.withColumn("visit_end", F.col("ts")).withColumnRenamed("ts", "visit_start")
+        return _merged_visits(moments, ["day", "user_id"], gap_seconds)
+
+    _keep_days_current(read_feed(spark, feed_path, files_per_batch), times_of, visits_of, output_path, checkpoint_path)
+    return read_visits(spark, output_path, gap_seconds)
+
+
+def read_visits(spark: SparkSession, output_path: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """The visits published by :func:`stream_session_windows`, whole across midnight."""
+    parts = spark.read.schema(VISITS_SCHEMA).parquet(output_path)
+    return _merged_visits(parts, ["user_id"], gap_seconds).select(*VISITS_SCHEMA.names)
 
 
 # DuckDB statements of the final results over a table named shop_events, used in tests.

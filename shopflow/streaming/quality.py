@@ -36,30 +36,33 @@ def stream_dedup_events(
     batch is deduplicated within itself, then anti-joined with the rows already published whose
     event time is at or after the watermark (or who have no parseable time); a row behind the
     watermark is still published, only its comparison is limited to its own batch, so no row is
-    ever lost. The published table is the state: batch ``n`` writes ``<output>/batch=<n>`` and
-    a progress row, both replaced if the batch is retried.
+    ever lost. Rows are compared by a digest of all their columns, so of those published only the
+    digests and times are read. The published table is the state: batch ``n`` writes
+    ``<output>/batch=<n>`` and a progress row, both replaced if the batch is retried.
     """
     data_path = os.path.join(output_path, "rows")
     progress_path = os.path.join(output_path, "_progress")
     feed = read_feed(spark, feed_path, files_per_batch)
     stored_schema = T.StructType(
         list(RAW_EVENT_SCHEMA.fields)
-        + [T.StructField("event_ts", T.TimestampNTZType()), T.StructField("batch", T.LongType())]
+        + [
+            T.StructField("event_ts", T.TimestampNTZType()),
+            T.StructField("digest", T.BinaryType()),
+            T.StructField("batch", T.LongType()),
+        ]
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         seen = _progress_before(spark, progress_path, batch_id)
-        rows = batch.dropDuplicates(EVENT_COLUMNS).withColumn(
-            "event_ts", parse_event_time(F.col("event_time"))
-        )
+        rows = batch.withColumn("event_ts", parse_event_time(F.col("event_time"))).withColumn("digest", _row_digest())
+        rows = rows.dropDuplicates(["digest"])
         if seen is not None:
             watermark = _moment(seen - dt.timedelta(seconds=delay_seconds))
             published = spark.read.schema(stored_schema).parquet(data_path).where(
                 (F.col("batch") < batch_id)
                 & (F.col("event_ts").isNull() | (F.col("event_ts") >= watermark))
             )
-            same = [rows[c].eqNullSafe(published[c]) for c in EVENT_COLUMNS]
-            rows = rows.join(published, same, "left_anti")
+            rows = rows.join(published.select("digest"), "digest", "left_anti").select(*rows.columns)
         rows.write.mode("overwrite").parquet(os.path.join(data_path, f"batch={batch_id}"))
         _note_progress(batch, parse_event_time(F.col("event_time")), seen, progress_path, batch_id)
 
@@ -76,6 +79,17 @@ def stream_dedup_events(
         return spark.createDataFrame([], RAW_EVENT_SCHEMA)
 
 
+def _row_digest() -> Column:
+    """SHA-256 of an event row, the same for rows that are equal in all columns (NULL equal to NULL, -0.0 to 0.0)."""
+    values = [
+        F.when(F.col(f.name) == 0, F.lit(0.0)).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.DoubleType)
+        else F.col(f.name)
+        for f in RAW_EVENT_SCHEMA.fields
+    ]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+
+
 _PROGRESS_SCHEMA = T.StructType(
     [T.StructField("batch", T.LongType()), T.StructField("max_event_time", T.TimestampNTZType())]
 )

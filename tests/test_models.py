@@ -74,8 +74,30 @@ def test_recommendations_are_ranked_and_not_yet_bought(spark, tables):
     for user, rank, product, score in recs:
         per_user.setdefault(user, []).append((rank, product, score))
         assert (user, product) not in bought
+    assert set(per_user) == {u for (u,) in events.where("user_id IS NOT NULL").select("user_id").distinct().collect()}
     for items in per_user.values():
         items.sort()
-        assert [r for r, _, _ in items] == list(range(1, len(items) + 1)) and len(items) <= 10
+        assert [r for r, _, _ in items] == list(range(1, 11)) and len({p for _, p, _ in items}) == 10
         assert all(a[2] >= b[2] for a, b in zip(items, items[1:]))
     assert len({product for _, _, product, _ in recs}) > 1000  # not only the popular ones
+
+
+def test_short_recommendations_are_filled_up(spark):
+    schema = "event_time string, event_type string, product_id long, user_id long, user_session string"
+    table = [
+        # Made-up visits: user 1 moves between products 1 and 2, and 3 and 4; users 2 and 3 are alone with theirs.
+        *[(f"2024-10-01 10:0{p}:00 UTC", "view", p, 1, f"s{(p - 1) // 2}") for p in (1, 2, 3, 4)],
+        ("2024-10-01 11:00:00 UTC", "purchase", 3, 1, "s5"),
+        ("2024-10-01 11:00:00 UTC", "purchase", 5, 2, "s6"),
+        ("2024-10-01 11:00:00 UTC", "remove_from_cart", None, 3, "s7"),
+    ]
+    events = spark.createDataFrame(table, schema)
+    recs = sorted(rows(models.product_recommendations(events, k=3)))
+    # User 1 last touched product 3, next to 4; then come neighbours of the other products.
+    assert recs == [
+        (1, 1, 4, 1.0), (1, 2, 1, 0.0), (1, 3, 2, 0.0),
+        (2, 1, 3, 0.0), (2, 2, 1, 0.0), (2, 3, 2, 0.0),
+        (3, 1, 3, 0.0), (3, 2, 1, 0.0), (3, 3, 2, 0.0),
+    ]
+    assert models.product_recommendations(events, k=9).count() == 4 + 4 + 5
+    assert models.product_recommendations(events.limit(0)).count() == 0
