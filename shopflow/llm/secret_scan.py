@@ -2,8 +2,9 @@ r"""Secrets in texts, also inside encoded layers.
 
 A worklist starts with the text itself. Each entry is scanned for secrets, then unwrapped: URL
 and Unicode escapes are decoded over the whole entry; base64 runs, also wrapped ones, are decoded and, where
-they hold gzip, zlib or bzip2 data, decompressed. Every new layer joins the worklist, until nothing new
-appears. Layers already seen at the same place are skipped, so texts that decode into themselves end too. Offsets
+they hold gzip, zlib or bzip2 data, decompressed. Texts may be UTF-8 or UTF-16, and the files of zip and tar archives
+are read as well; compressed files within a tar archive stay closed. Every new layer joins the worklist, until
+nothing new appears. Layers already seen at the same place are skipped, so texts that decode into themselves end too. Offsets
 are mapped back through all layers to the characters of the original text.
 
 Kinds: ``assign`` (a value of 8 or more characters given to a password, secret, token or API
@@ -17,7 +18,9 @@ import base64
 import binascii
 import bz2
 import codecs
+import io
 import re
+import zipfile
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
@@ -41,9 +44,20 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPES = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+JOINT = re.compile(r"[+/_-]")
 CONTROL = re.compile(r"[\x00-\x08\x0B\x0C\x0E-\x1F\x7F]")
 WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[A-Za-z0-9+/_-]++)+={0,2}")
 LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
+#: The first bytes of compressed data, and what unfolds it.
+UNFOLDERS = {
+    b"\x1f\x8b": partial(zlib.decompressobj, wbits=47),
+    b"\x78\x01": zlib.decompressobj,
+    b"\x78\x5e": zlib.decompressobj,
+    b"\x78\x9c": zlib.decompressobj,
+    b"\x78\xda": zlib.decompressobj,
+    b"BZh": bz2.BZ2Decompressor,
+}
+ZIP = b"PK\x03\x04"
 #: Compressed data is unfolded and scanned in pieces of so many bytes, which overlap by so many characters.
 PIECE_BYTES, OVERLAP = 64 << 20, 1 << 20
 #: A piece that ends like this may cut an encoded run that the overlap doesn't hold; such runs are reported.
@@ -107,44 +121,100 @@ def _unescaped(text: str, pattern: re.Pattern, characters: Callable) -> tuple[st
     return "".join(parts), lambda start, end: (source(start), source(end))
 
 
-def _unfolded(data: bytes) -> Iterator[tuple[bytes, bool]]:
-    """The data, unfolded if it is compressed, in pieces; each with whether it is the last."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        unfold = zlib.decompressobj(wbits=47)
-    elif data[:3] == b"BZh":
-        unfold = bz2.BZ2Decompressor()
-    else:
-        yield data, True
-        return
-    try:
-        piece = unfold.decompress(data, PIECE_BYTES)
-    except (zlib.error, OSError):
-        yield data, True
+def _unfolded(data: bytes) -> Iterator[bytes]:
+    """The data in pieces; if it is compressed, unfolded, all of its streams one after the other."""
+    make = next((make for start, make in UNFOLDERS.items() if data.startswith(start)), None)
+    is_plain = True
+    while make and data:
+        unfold = make()
+        try:
+            piece = unfold.decompress(data, PIECE_BYTES)
+        except (zlib.error, OSError):
+            break  # not compressed after all, or padding behind the last stream
+        is_plain = False
+        while piece:
+            yield piece
+            piece = b"" if unfold.eof else unfold.decompress(getattr(unfold, "unconsumed_tail", b""), PIECE_BYTES)
+        data = unfold.unused_data
+    if is_plain:
+        yield data
+
+
+def _contents(data: bytes) -> Iterator[Iterator[bytes]]:
+    """The files of a zip archive, or the data itself, each in pieces."""
+    if not data.startswith(ZIP):
+        yield _unfolded(data)
         return
-    while piece and not unfold.eof:
-        following = unfold.decompress(getattr(unfold, "unconsumed_tail", b""), PIECE_BYTES)
-        if not following:
-            break
-        yield piece, False
-        piece = following
-    yield piece, True
+    with zipfile.ZipFile(io.BytesIO(data)) as archive:
+        for file in archive.infolist():
+            with archive.open(file) as content:
+                yield iter(partial(content.read, PIECE_BYTES), b"")
 
 
-def _decoded(run: str) -> Iterator[str | None]:
-    """The text in a base64 run, in overlapping pieces if it is large; None stands for a cut run in it."""
+def _encoding(start: bytes) -> str:
+    """How text that begins with these bytes is encoded; every second byte of UTF-16 is mostly zero."""
+    if start[:2] in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE):
+        return "utf-16"
+    for first, name in ((1, "utf-16-le"), (0, "utf-16-be")):
+        half = start[first:64:2]
+        if 2 * half.count(0) > len(half) and start[1 - first : 64 : 2].count(0) == 0:
+            return name
+    return "utf-8"
+
+
+def _bytes_of(run: str) -> bytes:
     run = "".join(run.split()).rstrip("=").translate({45: 43, 95: 47})
-    decoder, kept = codecs.getincrementaldecoder("utf-8")(), ""
+    return base64.b64decode(run + "=" * (-len(run) % 4))
+
+
+def _decoded(run: str) -> Iterator[str | None]:
+    """The texts in a base64 run, in overlapping pieces if they are large; None stands for a part that stays closed."""
     try:
-        for data, is_last in _unfolded(base64.b64decode(run + "=" * (-len(run) % 4))):
-            piece = kept + decoder.decode(data, is_last)
-            if not piece or CONTROL.search(piece):
-                return
-            yield piece
-            kept = piece[-OVERLAP:]
-            if not is_last and CUT_RUN.fullmatch(kept):
-                yield None
-    except (binascii.Error, UnicodeDecodeError, zlib.error, OSError):
+        for content in _contents(_bytes_of(run)):
+            decoder, kept = None, ""
+            for data in content:
+                if decoder is None:
+                    is_archive = data[257:262] == b"ustar"
+                    decoder = codecs.getincrementaldecoder("utf-8" if is_archive else _encoding(data))(
+                        "replace" if is_archive else "strict"
+                    )
+                elif CUT_RUN.fullmatch(kept):
+                    yield None
+                piece = kept + decoder.decode(data)
+                if is_archive:  # its files are stored as they are, between headers
+                    piece = CONTROL.sub("\n", piece)
+                if not piece or CONTROL.search(piece):
+                    break
+                yield piece
+                kept = piece[-OVERLAP:]
+    except (binascii.Error, UnicodeDecodeError, zlib.error, OSError, EOFError):
         return
+    except (zipfile.BadZipFile, RuntimeError):  # damaged, or locked by a password
+        yield None
+
+
+def _begins_data(run: str) -> bool:
+    """Whether the 16 characters are the start of encoded text or of compressed data."""
+    data = _bytes_of(run)
+    if data.startswith((*UNFOLDERS, ZIP)):
+        return True
+    encoding = _encoding(data)
+    try:
+        text = codecs.getincrementaldecoder(encoding)().decode(data)
+    except UnicodeDecodeError:
+        return False
+    # A start a few bytes too early would turn UTF-16 round and show as a strange first letter.
+    return not CONTROL.search(text) and not (encoding.startswith("utf-16-") and text[0] > "\xff")
+
+
+def _unbroken_runs(text: str) -> Iterator[tuple[int, int]]:
+    """Base64 runs, also without what stands before a slash, hyphen, underscore or plus if data begins after it."""
+    for match in BASE64.finditer(text):
+        start, end = match.span()
+        yield start, end
+        for mark in JOINT.finditer(text, start, end - 16):
+            if _begins_data(text[mark.end() : mark.end() + 16]):
+                yield mark.end(), end
 
 
 def _wrapped_runs(text: str) -> Iterator[tuple[int, int]]:
@@ -170,7 +240,7 @@ def _layers(text: str) -> Iterator[tuple[str | None, ToOuter]]:
         yield layer
     if "\\" in text and (layer := _unescaped(text, UNICODE_ESCAPES, _unicode_characters)):
         yield layer
-    runs = [*_wrapped_runs(text), *(match.span() for match in BASE64.finditer(text))]
+    runs = {*_wrapped_runs(text), *_unbroken_runs(text)}
     opened = 0
     for start, end in sorted(runs, key=lambda span: (span[0], -span[1])):
         if start >= opened:

@@ -1,9 +1,14 @@
 """Operators that read one text at a time. All texts here are made up for the tests."""
 
 import base64
+import bz2
 import gzip
+import io
 import random
 import re
+import tarfile
+import zipfile
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +78,54 @@ def test_secrets_in_wrapped_and_in_large_layers():
     assert secret_scan.all_secrets(large) == ({("assign", 0, len(large)): True}, 0)
 
 
+def archived(kind, secret):
+    """An archive of two files, the second one holding the secret."""
+    file = io.BytesIO()
+    if kind == "zip":
+        with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as archive:
+            archive.writestr("a.txt", "Nothing here.")
+            archive.writestr("b.txt", secret)
+    else:
+        with tarfile.open(fileobj=file, mode="w:gz") as archive:
+            for name, content in (("a.bin", bytes(range(256))), ("b.txt", secret)):
+                entry = tarfile.TarInfo(name)
+                entry.size = len(content)
+                archive.addfile(entry, io.BytesIO(content))
+    return file.getvalue()
+
+
+@pytest.mark.parametrize("before", ["", "/", "blob_", "data-", "a/b-c+d_e/"])
+@pytest.mark.parametrize("form", ["plain", "utf-16", "utf-16-le", "utf-16-be", "gzip", "two gzip", "bz2", "zlib", "zip", "tar"])
+def test_secrets_in_every_wrapping(before, form):
+    secret = "password = correct-horse-battery"  # made up for the test
+    data = secret.encode()
+    if form.startswith("utf"):
+        data = secret.encode(form)
+    elif form == "two gzip":
+        data = gzip.compress(b"First part. ") + gzip.compress(data)
+    elif form in ("gzip", "bz2", "zlib"):
+        data = {"gzip": gzip, "bz2": bz2, "zlib": zlib}[form].compress(data)
+    elif form in ("zip", "tar"):
+        data = archived(form, data)
+    text = before + base64.b64encode(data).decode()
+    spans, unopened = secret_scan.all_secrets(text)
+    assert list(spans) == [("assign", len(before), len(text))] and unopened == 0
+
+
+def test_direct_secrets_are_what_plain_patterns_find():
+    assign = re.compile(
+        r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
+    )
+    draw = random.Random(3)
+    pieces = ["password", "Token", "api_key", "=", ": ", "'", "AKIA", "ABCD1234EFGH", "0123456789abcdef", "G", " ", "-", "\u017f"]
+    for _ in range(20_000):
+        text = "".join(draw.choice(pieces) for _ in range(draw.randint(0, 12)))
+        expected = [("assign", *m.span()) for m in assign.finditer(text) if len(m[2]) >= 8]
+        expected += [("access", *m.span()) for m in re.finditer(r"AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+        expected += [("hex", *m.span()) for m in re.finditer(r"[0-9a-f]+", text) if len(m[0]) >= 32]
+        assert secret_scan.direct_secrets(text) == expected, text
+
+
 def test_unwrapping_ends_on_texts_that_decode_into_themselves():
     text = "token = abcdefgh1"
     for _ in range(5):
