@@ -49,12 +49,9 @@ CONTROL = re.compile(r"[\x00-\x08\x0B\x0C\x0E-\x1F\x7F]")
 WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[A-Za-z0-9+/_-]++)+={0,2}")
 LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
 #: The first bytes of compressed data, and what unfolds it.
-UNFOLDERS = {
-    b"\x1f\x8b": partial(zlib.decompressobj, wbits=47),
-    b"\x78\x01": zlib.decompressobj,
-    b"\x78\x5e": zlib.decompressobj,
-    b"\x78\x9c": zlib.decompressobj,
-    b"\x78\xda": zlib.decompressobj,
+ZLIB = (b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
+UNFOLDERS = dict.fromkeys(ZLIB, zlib.decompressobj) | {
+    b"\x1f\x8b\x08": partial(zlib.decompressobj, wbits=31),
     b"BZh": bz2.BZ2Decompressor,
 }
 ZIP = b"PK\x03\x04"
@@ -193,10 +190,15 @@ def _decoded(run: str) -> Iterator[str | None]:
         yield None
 
 
-def _begins_data(run: str) -> bool:
-    """Whether the 16 characters are the start of encoded text or of compressed data."""
-    data = _bytes_of(run)
-    if data.startswith((*UNFOLDERS, ZIP)):
+def _begins_data(text: str, start: int, end: int) -> bool:
+    """Whether encoded text or compressed data seems to begin at ``start``, by its first bytes alone."""
+    data = _bytes_of(text[start : min(end, start + 64)])
+    if data.startswith(ZLIB):  # two bytes say little
+        try:
+            return bool(zlib.decompressobj().decompress(_bytes_of(text[start : min(end, start + 4096)])))
+        except zlib.error:
+            pass
+    elif data.startswith((*UNFOLDERS, ZIP)):
         return True
     encoding = _encoding(data)
     try:
@@ -213,7 +215,7 @@ def _unbroken_runs(text: str) -> Iterator[tuple[int, int]]:
         start, end = match.span()
         yield start, end
         for mark in JOINT.finditer(text, start, end - 16):
-            if _begins_data(text[mark.end() : mark.end() + 16]):
+            if _begins_data(text, mark.end(), end):
                 yield mark.end(), end
 
 
