@@ -160,7 +160,7 @@ def _encoding(start: bytes) -> str:
 
 
 def _bytes_of(run: str) -> bytes:
-    run = "".join(run.split()).rstrip("=").translate({45: 43, 95: 47})
+    run = "".join(run.split()).rstrip("=").replace("-", "+").replace("_", "/")
     return base64.b64decode(run + "=" * (-len(run) % 4))
 
 
@@ -192,10 +192,14 @@ def _decoded(run: str) -> Iterator[str | None]:
 
 def _begins_data(text: str, start: int, end: int) -> bool:
     """Whether encoded text or compressed data seems to begin at ``start``, by its first bytes alone."""
-    data = _bytes_of(text[start : min(end, start + 64)])
+
+    def first_bytes(characters: int) -> bytes:
+        return _bytes_of(text[start : start + min(end - start, characters) // 4 * 4])
+
+    data = first_bytes(64)
     if data.startswith(ZLIB):  # two bytes say little
         try:
-            return bool(zlib.decompressobj().decompress(_bytes_of(text[start : min(end, start + 4096)])))
+            return bool(zlib.decompressobj().decompress(first_bytes(4096)))
         except zlib.error:
             pass
     elif data.startswith((*UNFOLDERS, ZIP)):

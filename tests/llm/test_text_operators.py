@@ -126,6 +126,13 @@ def test_direct_secrets_are_what_plain_patterns_find():
         assert secret_scan.direct_secrets(text) == expected, text
 
 
+def test_runs_of_any_length_and_padding_are_read():
+    draw = random.Random(5)
+    for _ in range(20_000):
+        text = "".join(draw.choice("aZ4/-_+= eHicg") for _ in range(draw.randint(16, 90)))
+        assert secret_scan.all_secrets(text) == ({}, 0)
+
+
 def test_unwrapping_ends_on_texts_that_decode_into_themselves():
     text = "token = abcdefgh1"
     for _ in range(5):
