@@ -54,8 +54,8 @@ def stream_dedup_events(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         seen = _progress_before(spark, progress_path, batch_id)
-        rows = batch.withColumn("event_ts", parse_event_time(F.col("event_time"))).withColumn("digest", _row_digest())
-        rows = rows.dropDuplicates(["digest"])
+        rows = batch.select(EVENT_COLUMNS).distinct()
+        rows = rows.withColumn("event_ts", parse_event_time(F.col("event_time"))).withColumn("digest", _row_digest())
         if seen is not None:
             watermark = _moment(seen - dt.timedelta(seconds=delay_seconds))
             published = spark.read.schema(stored_schema).parquet(data_path).where(
