@@ -4,7 +4,7 @@ A plain ``lag`` or running sum over ``Window.partitionBy(key)`` sends every row
 task, so a hot user or product (a crawler, a best seller) becomes one huge task. Here each key's
 rows are also split by a coarse, order-preserving bucket (for example the hour of the event):
 
-1. the rows are exchanged once on (key, bucket); rows with equal order values are merged with a
+1. the rows are exchanged once on (key, bucket), to more tasks the more rows there are; rows with equal order values are merged with a
    count, and one sort feeds all window functions: the previous row's values and a running
    count of segment starts, plus each bucket's first and last values and its total of starts;
 2. the first row of each bucket carries that summary; a window over these summary rows per key
@@ -20,6 +20,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.operators.spread import tasks_for
+
 BUCKET = "_bucket"
 
 # is_start(prev, cur) -> BOOLEAN Column; prev(c) and cur(c) give the previous and current row's
@@ -59,7 +61,7 @@ def ordered_segments(
     rows = (
         df.select(*keys, *order)
         .withColumn(BUCKET, bucket)
-        .repartition(*[F.col(c) for c in part])
+        .repartition(tasks_for(df), *[F.col(c) for c in part])
         .groupBy(*part, *order)
         .agg(F.count(F.lit(1)).alias(weight_col))
     )
