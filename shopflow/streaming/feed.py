@@ -162,9 +162,10 @@ def stream_hourly_top_products(
 
 
 def _merged_visits(parts: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
-    """Visits put together from parts that don't overlap and lie at most ``gap_seconds`` apart."""
-    in_order = Window.partitionBy(*keys).orderBy("visit_start")
-    pause = seconds_between(F.lag("visit_end").over(in_order), F.col("visit_start"))
+    """Visits put together from parts that overlap or lie at most ``gap_seconds`` apart."""
+    in_order = Window.partitionBy(*keys).orderBy("visit_start", "visit_end")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    pause = seconds_between(F.max("visit_end").over(earlier), F.col("visit_start"))
     parts = parts.withColumn("is_new", F.coalesce(pause > gap_seconds, F.lit(True)).cast("int"))
     parts = parts.withColumn("visit", F.sum("is_new").over(in_order))
     return parts.groupBy(*keys, "visit").agg(
@@ -184,22 +185,22 @@ def stream_session_windows(
 
     The published table holds the visits within each day; a batch replaces the days that it touches, so late rows can
     extend or merge visits. :func:`read_visits` joins those that go on past midnight. Times are whole seconds and
-    equal times are counted first, so one user has at most 86,400 rows in a day, however busy.
+    equal times are counted first, so one user has at most 86,400 rows in a day, however busy. Each batch is stored as
+    the visits that its own events make; these are put together with those of other batches, not the events again.
     """
 
-    def times_of(batch: DataFrame) -> DataFrame:
+    def visits_in(batch: DataFrame) -> DataFrame:
         ts = parse_event_time(F.col("event_time"))
         keys = [day_label(ts).alias("day"), "user_id", ts.alias("ts")]
-        return batch.where(F.col("user_id").isNotNull() & ts.isNotNull()).groupBy(*keys).agg(
+        times = batch.where(F.col("user_id").isNotNull() & ts.isNotNull()).groupBy(*keys).agg(
             F.count(F.lit(1)).alias("events")
         )
+        return merged(times.withColumn("visit_end", F.col("ts")).withColumnRenamed("ts", "visit_start"))
 
-    def visits_of(times: DataFrame) -> DataFrame:
-        times = times.groupBy("day", "user_id", "ts").agg(F.sum("events").alias("events"))
-        moments = times.withColumn("visit_end", F.col("ts")).withColumnRenamed("ts", "visit_start")
-        return _merged_visits(moments, ["day", "user_id"], gap_seconds)
+    def merged(parts: DataFrame) -> DataFrame:
+        return _merged_visits(parts, ["day", "user_id"], gap_seconds)
 
-    _keep_days_current(read_feed(spark, feed_path, files_per_batch), times_of, visits_of, output_path, checkpoint_path)
+    _keep_days_current(read_feed(spark, feed_path, files_per_batch), visits_in, merged, output_path, checkpoint_path)
     return read_visits(spark, output_path, gap_seconds)
 
 
