@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from shopflow.functions import day_label, event_timestamp, hour_of_day, seconds_between
 from shopflow.operators.ranking import count_by, top_k
+from shopflow.operators.spread import tasks_for
 from shopflow.plans.analyses import daily_purchase_trend
 from shopflow.plans.buyers import user_rfm
 from shopflow.plans.sequences import product_next_view_transitions
@@ -66,7 +67,11 @@ def visit_features(events: DataFrame) -> DataFrame:
 
     In a visit with a purchase, events at or after it, or without a readable time, are not counted.
     """
-    rows = events.where(F.col("user_session").isNotNull()).withColumn("ts", event_timestamp(events))
+    rows = events.where(F.col("user_session").isNotNull()).select(
+        "user_session", event_timestamp(events).alias("ts"), "event_type", "product_id", "price"
+    )
+    # Both the join and the counts below find the rows of a visit in one place.
+    rows = rows.repartition(tasks_for(events), "user_session")
     purchases = rows.where("event_type = 'purchase'").groupBy("user_session").agg(
         F.min("ts").alias("first_purchase"), F.lit(True).alias("has_purchase")
     )
