@@ -1,7 +1,7 @@
 """Activity profiles of the event table: by day, type, hour and weekday; data-quality profiles.
 
-Every job here is one or two hash aggregations with map-side partial aggregation, so a hot key
-(one product or user holding a large share of rows) costs one partial row per input partition.
+Every job here is one or two hash aggregations. All but the merging of equal rows aggregate each input
+partition first, so a hot key (one product or user holding a large share of rows) costs one row of each.
 Days and hours come from the exported time text only when it is exactly
 ``yyyy-MM-dd HH:mm:ss UTC`` naming a real moment (see :mod:`shopflow.functions.event_time`).
 """
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions import day_label, event_timestamp, hour_of_day, iso_weekday
+from shopflow.operators.spread import tasks_for
 from shopflow.plans.analyses import EVENT_DAY_DUCKDB as _DAY
 from shopflow.plans.analyses import EVENT_TS_DUCKDB as _TS
 from shopflow.schema import EVENT_COLUMNS
@@ -177,7 +178,9 @@ def weekday_hour_purchase_matrix(events: DataFrame) -> DataFrame:
 
 def dedup_events(events: DataFrame) -> DataFrame:
     """Each distinct row once, nine columns unchanged, with ``copies``; NULL equals NULL."""
-    return events.groupBy(*EVENT_COLUMNS).agg(_count().alias("copies"))
+    # Most rows are distinct, so counting within each scanned part first would only hold all of its rows in memory.
+    dealt = events.repartition(tasks_for(events), *EVENT_COLUMNS)
+    return dealt.groupBy(*EVENT_COLUMNS).agg(_count().alias("copies"))
 
 
 # DuckDB statements of the same results over a table named shop_events, used in tests.
