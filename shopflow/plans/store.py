@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.functions import day_label, event_timestamp
+from shopflow.operators.spread import tasks_for
 from shopflow.plans.analyses import EVENT_DAY_DUCKDB
 
 
@@ -22,6 +23,17 @@ def rebalance_event_store(
     return spark.read.parquet(output_path)
 
 
+def dealt_by_day(dated: DataFrame, day: str, num_tasks: int | None = None) -> DataFrame:
+    """``dated`` range-partitioned on (``day``, row hash), to be written in one folder per day.
+
+    A day holding a large share of the data spans many tasks, small days share one, and each task writes files for one
+    or two days. Writers sort a task's rows by folder, so by default there are more tasks the more rows there are.
+    """
+    spread = F.xxhash64(*[F.col(c) for c in dated.columns if c != day])
+    n = num_tasks or tasks_for(dated, least=max(1, dated.rdd.getNumPartitions()))
+    return dated.repartitionByRange(n, F.col(day).asc_nulls_first(), spread)
+
+
 def write_events_by_day(
     spark: SparkSession, events: DataFrame, output_path: str, num_files: int | None = None
 ) -> DataFrame:
@@ -29,21 +41,11 @@ def write_events_by_day(
     text does not parse, stored in Spark's default partition) and return ``(event_date, rows)``
     per stored partition.
 
-    Rows are range-partitioned on (event_date, row hash) into ``num_files`` tasks (by default
-    as many as the scan has splits, so file sizes follow the input's): a day holding a large
-    share of the data spans many tasks, small days share one, and each task writes files for
-    one or two days. The whole store is replaced. Day filters on the stored table prune other
-    days' folders.
+    ``num_files`` tasks write the rows (see :func:`dealt_by_day`). The whole store is replaced. Day filters on the
+    stored table prune other days' folders.
     """
-    n = num_files or max(1, events.rdd.getNumPartitions())
     dated = events.withColumn("event_date", day_label(event_timestamp(events)))
-    spread = F.xxhash64(*[F.col(c) for c in events.columns])
-    (
-        dated.repartitionByRange(n, F.col("event_date").asc_nulls_first(), spread)
-        .write.mode("overwrite")
-        .partitionBy("event_date")
-        .parquet(output_path)
-    )
+    dealt_by_day(dated, "event_date", num_files).write.mode("overwrite").partitionBy("event_date").parquet(output_path)
     stored_schema = T.StructType(
         list(events.schema.fields) + [T.StructField("event_date", T.StringType())]
     )
