@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions import day_label, event_timestamp
+from shopflow.operators.spread import tasks_for
 from shopflow.plans.analyses import EVENT_TS_DUCKDB
 from shopflow.plans.ingest import typed_events
 from shopflow.schema import EVENT_COLUMNS
@@ -58,8 +59,8 @@ def clean_events(spark: SparkSession, events: DataFrame, events_path: str, rejec
         time.alias("event_time"), event_type.alias("event_type"), "product_id", "category_id", "category_code",
         folded_text("brand").alias("brand"), "price", "user_id", "user_session",
     )
-    # Equal rows are merged before the joins, which leaves less to shuffle.
-    filled = kept.distinct()
+    # Dealt by product once, the rows stay where they are for both joins and for merging equal ones.
+    filled = kept.repartition(tasks_for(events), "product_id")
     for column in ("brand", "category_code"):
         filled = filled.join(_most_frequent(kept, column), "product_id", "left")
         filled = filled.withColumn(column, F.coalesce(column, f"usual_{column}"))
