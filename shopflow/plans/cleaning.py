@@ -12,6 +12,7 @@ from shopflow.functions import day_label, event_timestamp
 from shopflow.operators.spread import tasks_for
 from shopflow.plans.analyses import EVENT_TS_DUCKDB
 from shopflow.plans.ingest import typed_events
+from shopflow.plans.store import dealt_by_day
 from shopflow.schema import EVENT_COLUMNS
 from shopflow.sources.csv_events import read_raw_events
 
@@ -73,7 +74,7 @@ def clean_events(spark: SparkSession, events: DataFrame, events_path: str, rejec
 def write_day_store(events: DataFrame, store_path: str) -> None:
     """Store typed events in one folder per UTC day of their time."""
     dated = typed_events(events).withColumn("event_date", day_label(F.col("event_time")))
-    dated.write.mode("overwrite").partitionBy("event_date").parquet(store_path)
+    dealt_by_day(dated, "event_date").write.mode("overwrite").partitionBy("event_date").parquet(store_path)
 
 
 def read_day_store(spark: SparkSession, store_path: str) -> DataFrame:
