@@ -4,13 +4,17 @@ A plain ``lag`` or running sum over ``Window.partitionBy(key)`` sends every row
 task, so a hot user or product (a crawler, a best seller) becomes one huge task. Here each key's
 rows are also split by a coarse, order-preserving bucket (for example the hour of the event):
 
-1. the rows are exchanged once on (key, bucket), to more tasks the more rows there are; rows with equal order values are merged with a
-   count, and one sort feeds all window functions: the previous row's values and a running
-   count of segment starts, plus each bucket's first and last values and its total of starts;
+1. the rows are exchanged once on (key, bucket), to more tasks the more rows there are; rows with
+   equal order values are merged with a count, and one sort feeds all window functions: the
+   previous row's values and a running count of segment starts, plus each bucket's first and last
+   values and its total of starts;
 2. the first row of each bucket carries that summary; a window over these summary rows per key
    (a key has at most one per bucket, so this stays small) decides whether each bucket's first
    row starts a segment and how many starts come before the bucket;
 3. the summaries are joined back on (key, bucket), which the rows are already partitioned by.
+
+Key and bucket are held in one struct, which is never NULL itself. So the join compares it plainly and finds the rows
+where they are; with nullable columns it would exchange and sort all rows again, in about as many tasks as cores.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 from shopflow.operators.spread import tasks_for
 
 BUCKET = "_bucket"
+PLACE = "_place"
 
 # is_start(prev, cur) -> BOOLEAN Column; prev(c) and cur(c) give the previous and current row's
 # value of carried column c. prev(c) is NULL on a key's first row.
@@ -57,15 +62,15 @@ def ordered_segments(
     order expression (a parsed time) is evaluated once per row instead of twice.
     """
     carry = list(carry or order)
-    part = [*keys, BUCKET]
     rows = (
         df.select(*keys, *order)
         .withColumn(BUCKET, bucket)
-        .repartition(tasks_for(df), *[F.col(c) for c in part])
-        .groupBy(*part, *order)
+        .select(F.struct(*keys, BUCKET).alias(PLACE), *order)
+        .repartition(tasks_for(df), PLACE)
+        .groupBy(PLACE, *order)
         .agg(F.count(F.lit(1)).alias(weight_col))
     )
-    within = Window.partitionBy(*part).orderBy(*order)
+    within = Window.partitionBy(PLACE).orderBy(*order)
     whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_first", F.row_number().over(within) == 1)
@@ -89,12 +94,12 @@ def ordered_segments(
     rows = rows.where(F.col(order[0]).isNotNull())
 
     summary = rows.where(F.col("_first")).select(
-        *part,
+        PLACE,
         F.struct(*[F.col(f"_head_{c}").alias(c) for c in carry]).alias("_head"),
         F.struct(*[F.col(f"_tail_{c}").alias(c) for c in carry]).alias("_tail"),
         "_inner_total",
     )
-    by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
+    by_bucket = Window.partitionBy(*[F.col(PLACE)[c] for c in keys]).orderBy(F.col(PLACE)[BUCKET])
     summary = summary.withColumn("_prev_tail", F.lag("_tail").over(by_bucket))
     if next_prefix is not None:
         summary = summary.withColumn("_next_head", F.lead("_head").over(by_bucket))
@@ -104,7 +109,7 @@ def ordered_segments(
     )
     earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
-        *part,
+        PLACE,
         "_prev_tail",
         *(["_next_head"] if next_prefix is not None else []),
         "_head_start",
@@ -113,13 +118,7 @@ def ordered_segments(
         ),
     )
 
-    # A null-safe condition keeps Catalyst from inferring "bucket IS NOT NULL" and pushing it into
-    # the scan, which would parse the order expression again and stop both branches from
-    # sharing one exchange.
-    r, b = rows.alias("_r"), summary.alias("_s")
-    joined = r.join(b, [r[c].eqNullSafe(b[c]) for c in part]).select(
-        "_r.*", *[F.col(f"_s.{c}") for c in summary.columns if c not in part]
-    )
+    joined = rows.join(summary, PLACE)
     for c in carry:
         joined = joined.withColumn(
             f"{prev_prefix}{c}",
@@ -135,5 +134,5 @@ def ordered_segments(
     )
     nexts = [f"{next_prefix}{c}" for c in carry] if next_prefix is not None else []
     return joined.select(
-        *keys, *order, weight_col, *[f"{prev_prefix}{c}" for c in carry], *nexts, number_col
+        *[F.col(PLACE)[c].alias(c) for c in keys], *order, weight_col, *[f"{prev_prefix}{c}" for c in carry], *nexts, number_col
     )

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopflow.operators import spread
+from shopflow.operators.sequence import ordered_segments
 from shopflow.plans import activity, cleaning, models, sequences, store
 from shopflow.schema import RAW_EVENT_SCHEMA
 from shopflow.streaming.feed import _merged_visits
@@ -35,6 +36,20 @@ def test_rows_are_dealt_to_tasks_by_their_number(events, small_tasks, plan):
     assert f", {ROWS // 50}), REPARTITION_BY_NUM" in physical
 
 
+@pytest.mark.parametrize("plan", [sequences.sessionize_by_gap, sequences.price_change_history])
+def test_ordered_rows_are_not_dealt_again_for_the_summaries(spark, events, small_tasks, monkeypatch, plan):
+    numbered = []
+    monkeypatch.setattr(sequences, "ordered_segments", lambda *a, **b: numbered.append(ordered_segments(*a, **b)) or numbered[0])
+    plan(events)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        parts = numbered[0].select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert parts > ROWS // 50 // 2
+
+
 def _rows_per_file(spark, path):
     return [n for (n,) in spark.read.parquet(path).groupBy(F.input_file_name()).count().select("count").collect()]
 
