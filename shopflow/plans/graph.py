@@ -46,7 +46,7 @@ def pagerank(
     within ``relative_error`` (relative) of the exact PageRank.
     """
     shared_work_dir(spark)  # makes sure a checkpoint folder is set
-    edges = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    edges = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")).checkpoint()
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     moves = edges.join(out_weight, "src").select(
         "src", "dst", (F.col("weight") / F.col("out_w")).alias("p"), F.lit(False).alias("self")
