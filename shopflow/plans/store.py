@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from shopflow.functions import day_label, event_timestamp
 from shopflow.operators.spread import tasks_for
 from shopflow.plans.analyses import EVENT_DAY_DUCKDB
+from shopflow.sources.tables import fresh_run_dir
 
 
 def rebalance_event_store(
@@ -16,13 +17,32 @@ def rebalance_event_store(
 ) -> DataFrame:
     """Rewrite ``events`` into ``num_files`` Parquet files of near-equal row counts.
 
-    A round-robin repartition spreads rows evenly whatever their keys; the output is replaced.
+    A round-robin repartition spreads rows evenly whatever their keys; the output is replaced. As one task writes a
+    file, a larger table is first dealt to several pieces for each file. These are stored column by column in the
+    shared checkpoint folder, so a task reads several times fewer bytes than if it fetched its rows from a shuffle.
     Returns the rewritten table read back (same multiset of rows).
     """
-    events.repartition(num_files).write.mode("overwrite").parquet(output_path)
+    pieces_per_file = -(-tasks_for(events, least=num_files) // num_files)
+    if pieces_per_file == 1:
+        spread_out = events.repartition(num_files)
+    else:
+        spread_out = _even_pieces(spark, events, num_files * pieces_per_file).coalesce(num_files)
+    spread_out.write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
 
 
+def _even_pieces(spark: SparkSession, events: DataFrame, num_pieces: int) -> DataFrame:
+    """``events`` stored anew and read in ``num_pieces`` parts that hold about the same number of rows each."""
+    staged = fresh_run_dir(spark, "event-pieces")
+    events.repartition(num_pieces).write.parquet(staged)
+    # Opening a file counts as much as a full part here, so each file is a part of its own. The setting is kept to a
+    # session of its own.
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    reader.conf.set("spark.sql.files.openCostInBytes", "1g")
+    return reader.read.schema(events.schema).parquet(staged)
+
+
 def dealt_by_day(dated: DataFrame, day: str, num_tasks: int | None = None) -> DataFrame:
     """``dated`` range-partitioned on (``day``, row hash), to be written in one folder per day.
 

@@ -63,6 +63,16 @@ def test_day_folders_are_written_by_small_tasks(spark, events, small_tasks, scra
         assert sum(counts) == ROWS and max(counts) <= 150
 
 
+def test_rebalanced_files_are_put_together_from_small_pieces(spark, events, small_tasks, scratch):
+    pieces = store._even_pieces(spark, events, 40).groupBy(F.spark_partition_id()).count().collect()
+    assert len(pieces) == 40 and max(n for _, n in pieces) <= 75
+    distinct = events.withColumn("price", F.monotonically_increasing_id().cast("double"))
+    written = store.rebalance_event_store(spark, distinct, f"{scratch}/even", num_files=4)
+    counts = _rows_per_file(spark, f"{scratch}/even")
+    assert len(counts) == 4 and max(counts) - min(counts) <= 20
+    assert written.exceptAll(distinct).isEmpty() and distinct.exceptAll(written).isEmpty()
+
+
 def test_visits_of_batches_that_overlap_become_one(spark):
     parts = spark.sql("""
         SELECT 1L AS user_id, CAST(a AS TIMESTAMP_NTZ) AS visit_start, CAST(b AS TIMESTAMP_NTZ) AS visit_end, 2L AS events
