@@ -193,7 +193,11 @@ def product_recommendations(events: DataFrame, k: int = 10) -> DataFrame:
     is_bought = F.col("event_type") == "purchase"
     bought = rows.where(is_bought).select("user_id", F.col("product_id").alias("to_product")).distinct()
     latest = F.max(F.when(is_touched, F.struct(event_timestamp(events).alias("ts"), "product_id")))["product_id"]
-    users = events.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(latest.alias("from_product"))
+    # A user has about as many suggestions as events, so steps over either are dealt to this many tasks.
+    n_tasks = tasks_for(events)
+    seen = events.select("user_id", "event_type", "product_id", "event_time").where(F.col("user_id").isNotNull())
+    seen = seen.repartition(n_tasks, "user_id", "product_id")
+    users = seen.groupBy("user_id").agg(latest.alias("from_product"))
     users = users.join(bought.groupBy("user_id").agg(F.count("*").alias("b")), "user_id", "left").na.fill(0, ["b"])
 
     def places(depth: int) -> Column:
@@ -204,7 +208,8 @@ def product_recommendations(events: DataFrame, k: int = 10) -> DataFrame:
         return found.select("user_id", "to_product", place.alias("place"), score.alias("score"))
 
     by_last = users.select("user_id", "from_product", places(k)).join(near, ["from_product", "place"])
-    by_last = suggested(by_last, 0, F.col("place"), F.col("score")).join(bought, ["user_id", "to_product"], "left_anti")
+    by_last = suggested(by_last, 0, F.col("place"), F.col("score")).repartition(n_tasks, "user_id", "to_product")
+    by_last = by_last.join(bought, ["user_id", "to_product"], "left_anti")
     by_last = by_last.checkpoint()
     found = by_last.groupBy("user_id").agg(F.count("*").alias("found"))
     short = users.join(found, "user_id", "left").where(F.coalesce("found", F.lit(0)) < k).select("user_id", "b").checkpoint()
@@ -222,7 +227,7 @@ def product_recommendations(events: DataFrame, k: int = 10) -> DataFrame:
         suggested(by_popularity, 2, F.col("place"), none)
     )
     every = by_last.unionByName(more.join(bought, ["user_id", "to_product"], "left_anti"))
-    every = every.groupBy("user_id", "to_product").agg(F.min("place").alias("place"), F.max("score").alias("score"))
+    every = every.repartition(n_tasks, "user_id").groupBy("user_id", "to_product").agg(F.min("place").alias("place"), F.max("score").alias("score"))
     best = Window.partitionBy("user_id").orderBy("place", "to_product")
     return every.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "user_id", "rank", F.col("to_product").alias("product_id"), "score"
